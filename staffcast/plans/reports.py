@@ -144,3 +144,31 @@ def pay_change_by_level_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return proc.pay_change_by_level(
         read_table(spark, base_dir, "business_processes"), read_table(spark, base_dir, "employees")
     )
+
+
+def _history(spark: SparkSession, base_dir: str) -> DataFrame:
+    from staffcast.operators.series import prepare_series
+
+    return prepare_series(_fact(spark, base_dir))
+
+
+def prepare_series_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _history(spark, base_dir)
+
+
+def seasonal_profiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from staffcast.operators.series import seasonal_profiles
+
+    return seasonal_profiles(_history(spark, base_dir))
+
+
+def forecast_origin_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from staffcast.operators.series import forecast_origin
+
+    return forecast_origin(_history(spark, base_dir))
+
+
+def forecast_calendar_weights_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from staffcast.operators.series import forecast_calendar_weights
+
+    return forecast_calendar_weights(_history(spark, base_dir))
