@@ -266,3 +266,33 @@ def _normal_quantile(p: float) -> float:
             ((((b[0] * r + b[1]) * r + b[2]) * r + b[3]) * r + b[4]) * r + 1)
     e = 0.5 * math.erfc(-x / math.sqrt(2)) - p
     return x - e * math.sqrt(2 * math.pi) * math.exp(x * x / 2)
+
+
+# Reference SQL for the closed-form order (0, 1, 0) over the prepared history
+# (DuckDB dialect): the mean and population variance of the differenced series.
+FIT_ARIMA_SQL = """
+WITH r AS (
+  SELECT management_level AS segment, date, sum(is_active) AS active,
+         sum(coalesce(is_terminated, 0)) AS terminated
+  FROM weekly_headcount WHERE date IS NOT NULL AND management_level IS NOT NULL GROUP BY 1, 2),
+v AS (
+  SELECT segment, date,
+         CASE WHEN active = 0 THEN NULL ELSE round_even(terminated / active * 100, 3) END AS value
+  FROM r),
+p AS (
+  SELECT segment, date, ln(value) AS lv, lag(ln(value)) OVER (PARTITION BY segment ORDER BY date) AS ll,
+         row_number() OVER (PARTITION BY segment ORDER BY date) AS rn,
+         count(*) OVER (PARTITION BY segment) AS cnt
+  FROM v WHERE value > 0),
+k AS (SELECT segment, date, lv - ll AS z FROM p WHERE rn > 1 AND rn < cnt),
+x AS (SELECT segment, z - lag(z) OVER (PARTITION BY segment ORDER BY date) AS x FROM k),
+s AS (SELECT segment, CAST(count(x) AS INTEGER) AS n_obs, avg(x) AS mu, var_pop(x) AS sigma2
+      FROM x GROUP BY segment)
+SELECT segment, 0 AS p, 1 AS d, 0 AS q, n_obs,
+       CASE WHEN ok THEN mu END AS mu, CASE WHEN ok THEN sigma2 END AS sigma2,
+       CASE WHEN ok THEN []::DOUBLE[] END AS ar, CASE WHEN ok THEN []::DOUBLE[] END AS ma,
+       CASE WHEN ok THEN -n_obs / 2 * (ln(2 * pi() * sigma2) + 1) END AS loglik,
+       CASE WHEN ok THEN n_obs * (ln(2 * pi() * sigma2) + 1) + 4 END AS aic,
+       CASE WHEN ok THEN 'ok' ELSE 'failed' END AS status
+FROM (SELECT *, n_obs >= 2 AND sigma2 > 0 AS ok FROM s)
+"""

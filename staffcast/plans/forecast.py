@@ -137,6 +137,17 @@ def corrected_r2(history: DataFrame, fitted: DataFrame, best: DataFrame) -> Data
     return _r2(pairs)
 
 
+def shifted_inverse(dated: DataFrame) -> DataFrame:
+    """Row j of each segment (ordered by date) gets ``exp(weight[j+1] + forecast[j+2])``.
+
+    The forecast two rows ahead counts as 0 past the end; the last row has no
+    next weight and is dropped.
+    """
+    w = Window.partitionBy("segment").orderBy("date")
+    pred = F.exp(F.lead("weight", 1).over(w) + F.coalesce(F.lead("forecast", 2).over(w), F.lit(0.0)))
+    return dated.withColumn("predicted_value", pred).where(F.col("predicted_value").isNotNull())
+
+
 def inverse_forecast(run: ForecastRun) -> DataFrame:
     """Forecasts dated on matched future Mondays and turned back into metric values.
 
@@ -147,9 +158,7 @@ def inverse_forecast(run: ForecastRun) -> DataFrame:
     """
     cal = forecast_calendar_weights(run.history, run.horizon)
     dated = cal.join(run.forecast.select("segment", "step", "forecast"), ["segment", "step"], "left")
-    w = Window.partitionBy("segment").orderBy("date")
-    pred = F.exp(F.lead("weight", 1).over(w) + F.coalesce(F.lead("forecast", 2).over(w), F.lit(0.0)))
-    out = dated.withColumn("predicted_value", pred).where(F.col("predicted_value").isNotNull())
+    out = shifted_inverse(dated)
     actual = run.history.select("segment", "date", F.col("value").alias(run.metric))
     return out.join(actual, ["segment", "date"], "left").select(
         "segment", "step", "date", "week_num", "month_num", "quarter_num", "weight", "forecast",
