@@ -80,7 +80,7 @@ def parse_date_text(text: Column, formats=UPLOAD_DATE_FORMATS) -> Column:
     rolling them over.
     """
     t = F.trim(text)
-    return F.coalesce(*[F.try_to_date(t, F.lit(fmt)) for fmt in formats])
+    return F.coalesce(*[F.try_to_date(t, fmt) for fmt in formats])
 
 
 def parse_flag(text: Column) -> Column:

@@ -223,7 +223,7 @@ def roster_change_history(employees: DataFrame) -> DataFrame:
 
 def roster_validation(employees: DataFrame) -> DataFrame:
     """One row per roster row and broken rule, to quarantine before building headcount."""
-    latest = F.max("updated_at").over(Window.partitionBy("employee_id"))
+    latest = F.col("_latest")
     rules = F.array(
         F.when(F.col("hire_date").isNull(), F.lit("null_hire_date")),
         F.when(F.col("termination_date") < F.col("hire_date"), F.lit("termination_before_hire")),
@@ -237,7 +237,8 @@ def roster_validation(employees: DataFrame) -> DataFrame:
         F.when(F.col("updated_at") < latest, F.lit("stale_version")),
     )
     return (
-        employees.select("employee_id", "updated_at", F.explode(rules).alias("rule"))
+        employees.withColumn("_latest", F.max("updated_at").over(Window.partitionBy("employee_id")))
+        .select("employee_id", "updated_at", F.explode(rules).alias("rule"))
         .where(F.col("rule").isNotNull())
     )
 
