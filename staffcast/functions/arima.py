@@ -128,6 +128,17 @@ def _system(ar: np.ndarray, ma: np.ndarray):
     return T, Q, P0
 
 
+def _tmul(phi: np.ndarray, M: np.ndarray) -> np.ndarray:
+    """``T @ M`` for the companion transition matrix, in O(r^2) per batch row.
+
+    Row i of ``T @ M`` is ``phi[i] * M[0] + M[i + 1]`` (the last row has no
+    shifted term).
+    """
+    out = phi[:, :, None] * M[:, 0:1, :]
+    out[:, :-1, :] += M[:, 1:, :]
+    return out
+
+
 def kalman(ar: np.ndarray, ma: np.ndarray, x: np.ndarray, keep_path: bool = False):
     """Run the filter for a batch of ARMA parameter sets over one series.
 
@@ -140,7 +151,7 @@ def kalman(ar: np.ndarray, ma: np.ndarray, x: np.ndarray, keep_path: bool = Fals
     with np.errstate(all="ignore"):
         T, Q, P = _system(ar, ma)
         r = T.shape[1]
-        Tt = T.transpose(0, 2, 1)
+        phi = T[:, :, 0].copy()
         a = np.zeros((b, r, 2))
         obs = np.stack([x, np.ones(n)], axis=1)
         slog = np.zeros(b)
@@ -153,15 +164,16 @@ def kalman(ar: np.ndarray, ma: np.ndarray, x: np.ndarray, keep_path: bool = Fals
             if keep_path:
                 path[t] = a[:, 0, :]
             v = obs[t][None, :] - a[:, 0, :]
-            tpz = np.matmul(T, P[:, :, 0:1])[:, :, 0]
+            TP = _tmul(phi, P)
+            tpz = TP[:, :, 0]
             inv_f = 1.0 / F
             k = tpz * inv_f[:, None]
             slog += np.log(F)
             syy += v[:, 0] * v[:, 0] * inv_f
             s1y += v[:, 0] * v[:, 1] * inv_f
             s11 += v[:, 1] * v[:, 1] * inv_f
-            a = np.matmul(T, a) + k[:, :, None] * v[:, None, :]
-            P = np.matmul(np.matmul(T, P), Tt) + Q - k[:, :, None] * tpz[:, None, :]
+            a = _tmul(phi, a) + k[:, :, None] * v[:, None, :]
+            P = _tmul(phi, TP.transpose(0, 2, 1)) + Q - k[:, :, None] * tpz[:, None, :]
         if keep_path:
             path[n] = a[:, 0, :]
         mu = s1y / s11
@@ -202,17 +214,75 @@ def _objective(u, ps, qs, kp, kq, x):
     return np.where(np.isfinite(f), f, np.inf)
 
 
-def _bfgs_batch(x, ps, qs, max_iter=80, ftol=1e-10, gtol=1e-6):
-    """Minimize the negative mean log-likelihood for several orders at once."""
+def _to_unconstrained(coeffs: np.ndarray, sign: float) -> np.ndarray | None:
+    """Coefficients -> unconstrained parameters, shrinking toward 0 until admissible."""
+    a = sign * np.asarray(coeffs, dtype=float)
+    for _ in range(30):
+        r = coeffs_to_pacf(a)
+        if r is not None and np.all(np.abs(r) < 0.97):
+            return np.arctanh(r)
+        a = a * 0.8
+    return None
+
+
+def hannan_rissanen(x: np.ndarray, p: int, q: int) -> np.ndarray:
+    """Starting values by the Hannan-Rissanen two-step regression, in unconstrained form.
+
+    A long autoregression estimates the innovations; regressing the series
+    on its own lags and the lagged innovations gives ARMA coefficients,
+    which are shrunk into the admissible region when needed.
+    """
+    n = x.size
+    xc = x - x.mean()
+    zeros = np.zeros(p + q)
+    e = np.zeros(n)
+    lead = 0
+    if q > 0:
+        m = int(min(max(p + q + 2, round(math.log(max(n, 2)) ** 2)), n // 3))
+        if m < 1 or n - m < p + q + 5:
+            return zeros
+        X = np.column_stack([xc[m - i - 1 : n - i - 1] for i in range(m)])
+        beta = np.linalg.lstsq(X, xc[m:], rcond=None)[0]
+        e[m:] = xc[m:] - X @ beta
+        lead = m
+    start = lead + max(p, q)
+    if n - start < p + q + 2:
+        return zeros
+    cols = [xc[start - i - 1 : n - i - 1] for i in range(p)] + [e[start - j - 1 : n - j - 1] for j in range(q)]
+    coef = np.linalg.lstsq(np.column_stack(cols), xc[start:], rcond=None)[0]
+    u_ar = _to_unconstrained(coef[:p], 1.0) if p else np.zeros(0)
+    u_ma = _to_unconstrained(coef[p:], -1.0) if q else np.zeros(0)
+    if u_ar is None or u_ma is None:
+        return zeros
+    return np.concatenate([u_ar, u_ma])
+
+
+_LS_STEPS = np.array([1.0, 0.5, 0.2, 0.05, 0.01, 0.001])
+
+
+def _bfgs_batch(x, ps, qs, max_iter=60, ftol=1e-9, gtol=1e-5):
+    """Minimize the negative mean log-likelihood for several orders at once.
+
+    Each iteration costs two filter passes over the batch: one for the
+    finite-difference gradient and one evaluating several step lengths along
+    every search direction together.
+    """
     m = ps.size
     kp, kq = int(ps.max(initial=0)), int(qs.max(initial=0))
     K = kp + kq
     mask = np.zeros((m, K), dtype=bool)
+    U = np.zeros((m, K))
     for i in range(m):
         mask[i, : ps[i]] = True
         mask[i, kp : kp + qs[i]] = True
-    U = np.zeros((m, K))
+        u0 = hannan_rissanen(x, int(ps[i]), int(qs[i]))
+        U[i, : ps[i]] = u0[: ps[i]]
+        U[i, kp : kp + qs[i]] = u0[ps[i] :]
     f = _objective(U, ps, qs, kp, kq, x)
+    bad_start = ~np.isfinite(f)
+    if bad_start.any():
+        U[bad_start] = 0.0
+        f[bad_start] = _objective(U[bad_start], ps[bad_start], qs[bad_start], kp, kq, x)
 
     def grad(idx, Uc, fc):
         rows, dims = np.nonzero(mask[idx])
@@ -230,7 +300,9 @@ def _bfgs_batch(x, ps, qs, max_iter=80, ftol=1e-10, gtol=1e-6):
     G = np.zeros((m, K))
     if active.size:
         G[active] = grad(active, U[active], f[active])
-    H = np.repeat(np.eye(K)[None], m, axis=0) * (mask[:, :, None] & mask[:, None, :])
+    eye = np.eye(K)[None]
+    H = np.repeat(eye, m, axis=0) * (mask[:, :, None] & mask[:, None, :])
+    n_steps = _LS_STEPS.size
     for _ in range(max_iter):
         if active.size == 0:
             break
@@ -239,53 +311,43 @@ def _bfgs_batch(x, ps, qs, max_iter=80, ftol=1e-10, gtol=1e-6):
         slope = np.einsum("bi,bi->b", g, d)
         reset = ~(slope < 0)
         if reset.any():
-            H[active[reset]] = np.eye(K)[None] * (mask[active[reset]][:, :, None] & mask[active[reset]][:, None, :])
+            H[active[reset]] = eye * (mask[active[reset]][:, :, None] & mask[active[reset]][:, None, :])
             d[reset] = -g[reset]
             slope[reset] = -np.einsum("bi,bi->b", g[reset], g[reset])
-        step = np.ones(active.size)
-        big = np.abs(d).max(axis=1) * step > 2.0
-        step[big] = 2.0 / np.abs(d[big]).max(axis=1)
-        f_new = np.full(active.size, np.inf)
-        U_new = U[active].copy()
-        pending = np.arange(active.size)
-        for _ls in range(30):
-            if pending.size == 0:
-                break
-            idx = active[pending]
-            cand = U[idx] + step[pending, None] * d[pending]
-            fc = _objective(cand, ps[idx], qs[idx], kp, kq, x)
-            ok = fc <= f[idx] + 1e-4 * step[pending] * slope[pending]
-            f_new[pending[ok]] = fc[ok]
-            U_new[pending[ok]] = cand[ok]
-            pending = pending[~ok]
-            step[pending] *= 0.5
-        moved = np.isfinite(f_new)
-        done = active[~moved]
+        base = np.ones(active.size)
+        big = np.abs(d).max(axis=1) > 2.0
+        base[big] = 2.0 / np.abs(d[big]).max(axis=1)
+        alphas = base[:, None] * _LS_STEPS[None, :]
+        cand = U[active][:, None, :] + alphas[:, :, None] * d[:, None, :]
+        rep = np.repeat(active, n_steps)
+        fc = _objective(cand.reshape(-1, K), ps[rep], qs[rep], kp, kq, x).reshape(active.size, n_steps)
+        armijo = fc <= f[active][:, None] + 1e-4 * alphas * slope[:, None]
+        first_ok = np.where(armijo.any(axis=1), armijo.argmax(axis=1), -1)
+        best = fc.argmin(axis=1)
+        pick = np.where(first_ok >= 0, first_ok, best)
+        f_pick = fc[np.arange(active.size), pick]
+        moved = f_pick < f[active]
         keep = active[moved]
         if keep.size == 0:
-            active = keep
             break
-        s = U_new[moved] - U[keep]
+        U_new = cand[np.arange(active.size), pick][moved]
+        s_vec = U_new - U[keep]
         f_old = f[keep]
-        U[keep] = U_new[moved]
-        f[keep] = f_new[moved]
+        U[keep] = U_new
+        f[keep] = f_pick[moved]
         g_new = grad(keep, U[keep], f[keep])
         y = g_new - G[keep]
         G[keep] = g_new
-        sy = np.einsum("bi,bi->b", s, y)
+        sy = np.einsum("bi,bi->b", s_vec, y)
         upd = sy > 1e-12
         if upd.any():
             Hk = H[keep[upd]]
-            su, yu, rho = s[upd], y[upd], 1.0 / sy[upd]
-            I = np.eye(K)[None]
-            V = I - rho[:, None, None] * su[:, :, None] * yu[:, None, :]
+            su, yu, rho = s_vec[upd], y[upd], 1.0 / sy[upd]
+            V = eye - rho[:, None, None] * su[:, :, None] * yu[:, None, :]
             Hk = np.matmul(np.matmul(V, Hk), V.transpose(0, 2, 1)) + rho[:, None, None] * su[:, :, None] * su[:, None, :]
             H[keep[upd]] = Hk * (mask[keep[upd]][:, :, None] & mask[keep[upd]][:, None, :])
-        conv = (np.abs(f_old - f[keep]) <= ftol * (1.0 + np.abs(f[keep]))) | (
-            np.abs(g_new).max(axis=1) <= gtol
-        )
+        conv = (np.abs(f_old - f[keep]) <= ftol * (1.0 + np.abs(f[keep]))) | (np.abs(g_new).max(axis=1) <= gtol)
         active = keep[~conv]
-        del done
     return U, f, kp, kq
 
 
