@@ -113,13 +113,19 @@ def fit_models(
     """
     spark = history.sparkSession
     orders = [tuple(int(v) for v in o) for o in orders]
-    slots = task_slots(spark)
     if n_slices is None:
-        n_slices = max(1, min(len(orders), 8))
+        n_slices = max(1, min(len(orders), 16))
     slices = _slices(orders, n_slices)
-    arrays = series_arrays(history).select("segment", "z")
+    # The per-segment series table is tiny (segments x weeks values); writing
+    # it to the shared checkpoint folder lets the unit count and the range
+    # sampling below read it instead of recomputing the rates from the fact.
+    work_dir(spark)
+    arrays = series_arrays(history).select("segment", "z").checkpoint(eager=True)
     units = arrays.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(len(slices) - 1))))
-    units = units.repartition(partitions or max(slots * 2, 1), "segment", "slice")
+    if partitions is None:
+        # One task per (segment, slice): heavy series never queue behind each other.
+        partitions = max(arrays.count() * len(slices), 1)
+    units = units.repartitionByRange(partitions, "segment", "slice")
     field_names = [f.name for f in MODEL_FIELDS]
 
     def fit_partition(batches):
