@@ -22,20 +22,38 @@ HISTORY_COLUMNS = [
 ]
 
 
-def prepare_history(rates: DataFrame, metric: str = "turnover_rate") -> DataFrame:
+def prepare_history(rates: DataFrame, metric: str = "turnover_rate", nonpositive: str = "drop") -> DataFrame:
     """Turn a (segment, date, metric) table into the model-ready history.
 
-    Rows with a null or non-positive metric are dropped (their log is
-    undefined), the rest are ordered by date, the log difference to the
-    preceding row is taken, and the first and last rows of each segment are
-    dropped. Seasonal means of the log metric per ISO week, month and quarter
-    are attached with windows (no self-joins), and ``weight`` is their mean.
+    Rows with a null metric are dropped. A zero or negative metric has no
+    log; ``nonpositive`` decides: ``"drop"`` (default) leaves the week out,
+    ``"floor"`` replaces it by half the segment's smallest positive value,
+    and ``"error"`` fails the job. The rest are ordered by date, the log
+    difference to the preceding row is taken, and the first and last rows of
+    each segment are dropped. Seasonal means of the log metric per ISO week,
+    month and quarter are attached with windows (no self-joins), and
+    ``weight`` is their mean.
     """
     if metric not in METRICS:
         raise ValueError(f"metric must be one of {METRICS}")
-    base = rates.select("segment", "date", F.col(metric).cast("double").alias("value")).where(
-        F.col("value").isNotNull() & (F.col("value") > 0)
-    )
+    value = F.col(metric).cast("double")
+    base = rates.select("segment", "date", value.alias("value")).where(F.col("value").isNotNull())
+    if nonpositive == "drop":
+        base = base.where(F.col("value") > 0)
+    elif nonpositive == "floor":
+        floor = 0.5 * F.min(F.when(F.col("value") > 0, F.col("value"))).over(Window.partitionBy("segment"))
+        base = base.withColumn("value", F.when(F.col("value") > 0, F.col("value")).otherwise(floor)).where(
+            F.col("value").isNotNull()
+        )
+    elif nonpositive == "error":
+        base = base.withColumn(
+            "value",
+            F.when(F.col("value") > 0, F.col("value")).otherwise(
+                F.raise_error(F.concat(F.lit("non-positive metric in segment "), F.col("segment")))
+            ).cast("double"),
+        )
+    else:
+        raise ValueError("nonpositive must be 'drop', 'floor' or 'error'")
     w = Window.partitionBy("segment").orderBy("date")
     w_all = Window.partitionBy("segment")
     series = (
@@ -55,9 +73,11 @@ def prepare_history(rates: DataFrame, metric: str = "turnover_rate") -> DataFram
     return series.select(*HISTORY_COLUMNS)
 
 
-def prepare_series(fact: DataFrame, variable: str = "management_level", metric: str = "turnover_rate") -> DataFrame:
+def prepare_series(
+    fact: DataFrame, variable: str = "management_level", metric: str = "turnover_rate", nonpositive: str = "drop"
+) -> DataFrame:
     """Weekly rates of one segment column turned into each segment's prepared history."""
-    return prepare_history(turnover_rates(fact, variable), metric)
+    return prepare_history(turnover_rates(fact, variable), metric, nonpositive)
 
 
 def seasonal_profiles(history: DataFrame) -> DataFrame:

@@ -63,3 +63,13 @@ def test_segments_are_isolated(spark):
     both = series.prepare_history(a.unionByName(b)).where("segment = 'A'").orderBy("date").collect()
     alone = series.prepare_history(a).orderBy("date").collect()
     assert [r.asDict() for r in both] == [r.asDict() for r in alone]
+
+
+def test_nonpositive_policies(spark):
+    rows = [("A", dt.date(2019, 1, 14) + dt.timedelta(days=7 * i), 10, 0, v)
+            for i, v in enumerate([1.0, 0.0, 4.0, 2.0, 3.0, 5.0])]
+    df = spark.createDataFrame(rows, "segment string, date date, active long, terminated long, turnover_rate double")
+    floored = series.prepare_history(df, nonpositive="floor").orderBy("date").collect()
+    assert [r.value for r in floored] == [0.5, 4.0, 2.0, 3.0]
+    with pytest.raises(Exception):
+        series.prepare_history(df, nonpositive="error").collect()
