@@ -260,29 +260,67 @@ def hannan_rissanen(x: np.ndarray, p: int, q: int) -> np.ndarray:
 _LS_STEPS = np.array([1.0, 0.5, 0.2, 0.05, 0.01, 0.001])
 
 
-def _bfgs_batch(x, ps, qs, max_iter=60, ftol=1e-9, gtol=1e-5):
-    """Minimize the negative mean log-likelihood for several orders at once.
+def _css_objective(u, ps, qs, kp, kq, x):
+    """Conditional sum of squares (log of the mean squared residual), for a cheap first phase.
 
-    Each iteration costs two filter passes over the batch: one for the
+    The autoregressive part is applied to the whole series at once; only the
+    moving-average recursion loops over time, on (batch, q) arrays, so a pass
+    costs a small fraction of a Kalman filter pass.
+    """
+    ar, ma = unpack(u, ps, qs, kp, kq)
+    b, n = u.shape[0], x.size
+    xc = x - x.mean()
+    w = np.repeat(xc[None, :], b, axis=0)
+    for i in range(kp):
+        w[:, i + 1 :] -= ar[:, i : i + 1] * xc[None, : n - i - 1]
+    t0 = kp
+    if kq == 0:
+        e = w[:, t0:]
+    else:
+        e = np.zeros((b, n))
+        rev = ma[:, ::-1]
+        for t in range(t0, n):
+            m = min(kq, t - t0)
+            if m:
+                e[:, t] = w[:, t] - np.einsum("bj,bj->b", rev[:, kq - m :], e[:, t - m : t])
+            else:
+                e[:, t] = w[:, t]
+        e = e[:, t0:]
+    with np.errstate(all="ignore"):
+        f = 0.5 * np.log(np.mean(e * e, axis=1))
+    return np.where(np.isfinite(f), f, np.inf)
+
+
+def _start_values(x, ps, qs, kp, kq):
+    U = np.zeros((ps.size, kp + kq))
+    for i in range(ps.size):
+        u0 = hannan_rissanen(x, int(ps[i]), int(qs[i]))
+        U[i, : ps[i]] = u0[: ps[i]]
+        U[i, kp : kp + qs[i]] = u0[ps[i] :]
+    return U
+
+
+def _bfgs_batch(x, ps, qs, objective=None, U0=None, max_iter=60, ftol=1e-9, gtol=1e-5):
+    """Minimize an objective (default: negative mean log-likelihood) for several orders at once.
+
+    Each iteration costs two passes over the batch: one for the
     finite-difference gradient and one evaluating several step lengths along
     every search direction together.
     """
+    _objective_fn = objective or _objective
     m = ps.size
     kp, kq = int(ps.max(initial=0)), int(qs.max(initial=0))
     K = kp + kq
     mask = np.zeros((m, K), dtype=bool)
-    U = np.zeros((m, K))
     for i in range(m):
         mask[i, : ps[i]] = True
         mask[i, kp : kp + qs[i]] = True
-        u0 = hannan_rissanen(x, int(ps[i]), int(qs[i]))
-        U[i, : ps[i]] = u0[: ps[i]]
-        U[i, kp : kp + qs[i]] = u0[ps[i] :]
-    f = _objective(U, ps, qs, kp, kq, x)
+    U = _start_values(x, ps, qs, kp, kq) if U0 is None else U0.copy()
+    f = _objective_fn(U, ps, qs, kp, kq, x)
     bad_start = ~np.isfinite(f)
     if bad_start.any():
         U[bad_start] = 0.0
-        f[bad_start] = _objective(U[bad_start], ps[bad_start], qs[bad_start], kp, kq, x)
+        f[bad_start] = _objective_fn(U[bad_start], ps[bad_start], qs[bad_start], kp, kq, x)
 
     def grad(idx, Uc, fc):
         rows, dims = np.nonzero(mask[idx])
@@ -290,7 +328,7 @@ def _bfgs_batch(x, ps, qs, max_iter=60, ftol=1e-9, gtol=1e-5):
             return np.zeros((idx.size, K))
         Up = Uc[rows].copy()
         Up[np.arange(rows.size), dims] += _FD_STEP
-        fp = _objective(Up, ps[idx][rows], qs[idx][rows], kp, kq, x)
+        fp = _objective_fn(Up, ps[idx][rows], qs[idx][rows], kp, kq, x)
         g = np.zeros((idx.size, K))
         g[rows, dims] = (fp - fc[rows]) / _FD_STEP
         g[~np.isfinite(g)] = 0.0
@@ -320,7 +358,7 @@ def _bfgs_batch(x, ps, qs, max_iter=60, ftol=1e-9, gtol=1e-5):
         alphas = base[:, None] * _LS_STEPS[None, :]
         cand = U[active][:, None, :] + alphas[:, :, None] * d[:, None, :]
         rep = np.repeat(active, n_steps)
-        fc = _objective(cand.reshape(-1, K), ps[rep], qs[rep], kp, kq, x).reshape(active.size, n_steps)
+        fc = _objective_fn(cand.reshape(-1, K), ps[rep], qs[rep], kp, kq, x).reshape(active.size, n_steps)
         armijo = fc <= f[active][:, None] + 1e-4 * alphas * slope[:, None]
         first_ok = np.where(armijo.any(axis=1), armijo.argmax(axis=1), -1)
         best = fc.argmin(axis=1)
@@ -377,7 +415,9 @@ def fit_orders(z, orders) -> list[ArimaFit]:
             continue
         ps = np.array([g[0] for g in general])
         qs = np.array([g[1] for g in general])
-        U, _, kp, kq = _bfgs_batch(x, ps, qs)
+        # Cheap conditional-sum-of-squares phase, then exact maximum likelihood.
+        U, _, kp, kq = _bfgs_batch(x, ps, qs, objective=_css_objective, max_iter=80, ftol=1e-10)
+        U, _, kp, kq = _bfgs_batch(x, ps, qs, U0=U, max_iter=40)
         ar, ma = unpack(U, ps, qs, kp, kq)
         res = kalman(ar, ma, x)
         for i, (p, q) in enumerate(general):

@@ -113,18 +113,23 @@ def fit_models(
     """
     spark = history.sparkSession
     orders = [tuple(int(v) for v in o) for o in orders]
-    if n_slices is None:
-        n_slices = max(1, min(len(orders), 16))
-    slices = _slices(orders, n_slices)
+    slots = task_slots(spark)
     # The per-segment series table is tiny (segments x weeks values); writing
     # it to the shared checkpoint folder lets the unit count and the range
     # sampling below read it instead of recomputing the rates from the fact.
     work_dir(spark)
     arrays = series_arrays(history).select("segment", "z").checkpoint(eager=True)
+    n_segments = max(arrays.count(), 1)
+    if n_slices is None:
+        # Slice the candidate orders only when there are too few segments to
+        # keep every core busy; many segments are spread whole.
+        n_slices = int(min(len(orders), 16, max(1, math.ceil(4 * slots / n_segments))))
+    slices = _slices(orders, n_slices)
     units = arrays.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(len(slices) - 1))))
     if partitions is None:
-        # One task per (segment, slice): heavy series never queue behind each other.
-        partitions = max(arrays.count() * len(slices), 1)
+        # About one task per (segment, slice) when units are few, so heavy
+        # series never queue behind each other; capped when they are many.
+        partitions = int(min(n_segments * len(slices), slots * 16))
     units = units.repartitionByRange(partitions, "segment", "slice")
     field_names = [f.name for f in MODEL_FIELDS]
 
