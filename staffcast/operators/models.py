@@ -279,7 +279,7 @@ def _normal_quantile(p: float) -> float:
     return x - e * math.sqrt(2 * math.pi) * math.exp(x * x / 2)
 
 
-# Reference SQL for the closed-form order (0, 1, 0) over the prepared history
+# Equivalent SQL for the closed-form order (0, 1, 0) over the prepared history
 # (DuckDB dialect): the mean and population variance of the differenced series.
 FIT_ARIMA_SQL = """
 WITH r AS (

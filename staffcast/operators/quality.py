@@ -107,7 +107,7 @@ def segment_text_variants(fact: DataFrame, columns=SEGMENT_COLUMNS) -> DataFrame
 
 
 def validate_weekly_calendar(fact: DataFrame, variable: str = "management_level") -> DataFrame:
-    """Breaks of the weekly input contract per segment: null dates, non-Mondays and gaps.
+    """Breaks of the weekly input rules per segment: null dates, non-Mondays and gaps.
 
     Rows are first counted per (segment, date), so the gap check is a window
     over at most one row per segment and week.

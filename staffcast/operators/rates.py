@@ -254,7 +254,7 @@ def turnover_by_termination_reason(
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect, tables registered as views under their names)
+# Equivalent SQL (DuckDB dialect, tables registered as views under their names)
 # with each operator's default parameters.
 
 RATE_SELECT = """

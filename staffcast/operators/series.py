@@ -158,7 +158,7 @@ def series_arrays(history: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL for the series operators (DuckDB dialect).
+# Equivalent SQL for the series operators (DuckDB dialect), used to cross-check them.
 
 PREPARE_SERIES_SQL = """
 WITH r AS (

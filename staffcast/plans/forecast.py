@@ -8,7 +8,7 @@ The flow for every segment at once:
 4. forecasts, in-sample predictions and scores from the winning models,
 5. dating, seasonal matching, inversion and assembly with joins and windows.
 
-``forecast_report`` keeps the published report's arithmetic: the first
+``forecast_report`` keeps the classic weekly report's arithmetic: the first
 forecast week is the origin's own week, forecast weeks whose calendar triple
 never occurs in the history are dropped, the inverse adds the next row's
 seasonal weight to the forecast two rows ahead, and R-squared pairs each
@@ -86,7 +86,7 @@ def _fact_rates(fact: DataFrame, variable: str) -> DataFrame:
 
 
 def shifted_r2(history: DataFrame, fitted: DataFrame) -> DataFrame:
-    """R-squared with the published pairing: y[i] against round(y[i+1] * exp(P[i+2]), 3).
+    """R-squared with the shifted pairing: y[i] against round(y[i+1] * exp(P[i+2]), 3).
 
     ``P`` are the one-step predictions at positions 1..n. With a constant
     actual series the score is 1 for a perfect match and 0 otherwise, and it

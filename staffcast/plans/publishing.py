@@ -281,5 +281,5 @@ def curated_fact(spark: SparkSession, base_dir: str) -> DataFrame:
     return curated_headcount(read_table(spark, base_dir, "weekly_headcount"))
 
 
-# Reference SQL (DuckDB dialect) for the loading job.
+# Equivalent SQL (DuckDB dialect) for the loading job, used to cross-check it.
 LOAD_WEEKLY_HEADCOUNT_SQL = f"SELECT {', '.join(REPORTING_COLUMNS)} FROM weekly_headcount"

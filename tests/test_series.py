@@ -21,7 +21,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_series_job_matches_reference_sql(spark, sf_dir, duck, job, sql):
+def test_series_job_matches_equivalent_sql(spark, sf_dir, duck, job, sql):
     assert_same_rows(job(spark, sf_dir), duck.sql(sql).df())
 
 
