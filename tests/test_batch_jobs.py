@@ -97,11 +97,11 @@ def test_approval_latency_quantiles_rank_error(spark, sf_dir, duck):
 def test_quality_profile(spark, sf_dir, duck):
     rows = {r.column_name: r for r in reports.headcount_quality_profile_job(spark, sf_dir).collect()}
     assert len(rows) == 17
-    n_null_dates = duck.execute("SELECT count(*) FROM weekly_headcount WHERE date IS NULL").fetchone()[0]
+    n_null_dates = duck.execute("SELECT count(*) FROM weekly_headcount WHERE date IS NULL").fetchall()[0][0]
     assert rows["date"].nulls == n_null_dates
-    not_monday = duck.execute("SELECT count(*) FROM weekly_headcount WHERE isodow(date) <> 1").fetchone()[0]
+    not_monday = duck.execute("SELECT count(*) FROM weekly_headcount WHERE isodow(date) <> 1").fetchall()[0][0]
     assert rows["date"].rule_breaks == not_monday
-    spaces = duck.execute("SELECT count(*) FROM weekly_headcount WHERE management_level <> trim(management_level)").fetchone()[0]
+    spaces = duck.execute("SELECT count(*) FROM weekly_headcount WHERE management_level <> trim(management_level)").fetchall()[0][0]
     assert rows["management_level"].rule_breaks == spaces
-    distinct_cc = duck.execute("SELECT count(DISTINCT cost_center) FROM weekly_headcount").fetchone()[0]
+    distinct_cc = duck.execute("SELECT count(DISTINCT cost_center) FROM weekly_headcount").fetchall()[0][0]
     assert rows["cost_center"].distinct_values == distinct_cc
