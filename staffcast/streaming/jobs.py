@@ -94,13 +94,15 @@ def stream_turnover_rates_on_time(
 
     A row is too late when it was loaded at or after midnight starting day
     ``date + 7 + lateness_days``. Each micro-batch writes its partial sums
-    under its batch id (replaced on replay), and the weeks whose lateness has
-    passed by the batch's latest load time are published as closed. The
+    under its batch id (replaced on replay), advances the stream clock (the
+    latest load time seen), and publishes the weeks whose deadline passed
+    since the previous clock as closed, reading only their partials. The
     final table sums the partials.
     """
     spark = source.sparkSession
     partials = f"{out_dir}/partials"
     closed = f"{out_dir}/closed_weeks"
+    clock = f"{out_dir}/_clock"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col(variable).isNotNull() & F.col("date").isNotNull())
@@ -115,16 +117,29 @@ def stream_turnover_rates_on_time(
             F.max("loaded_at").alias("max_loaded_at"),
         )
         store.replace_partitions(part.withColumn("batch_id", F.lit(batch_id)), partials, ["batch_id"])
-        totals = _sum_partials(spark.read.parquet(partials).where(F.col("batch_id") <= batch_id))
-        # The stream's clock: the latest load time seen so far (one scalar).
-        now = (
-            spark.read.parquet(partials).where(F.col("batch_id") <= batch_id)
-            .agg(F.max("max_loaded_at").alias("now")).first()["now"]
-        )
+        # The stream's clock is the latest load time seen; it is kept per batch
+        # so that a replayed batch finds the same previous value.
+        before = store.read_table_at(spark, clock)
+        prev = None
+        if before is not None:
+            prev = before.where(F.col("batch_id") < batch_id).agg(F.max("now").alias("now")).first()["now"]
+        seen = part.agg(F.max("max_loaded_at").alias("now")).first()["now"]
+        now = max([t for t in (prev, seen) if t is not None], default=None)
         if now is None:
             return
-        closing = totals.where(F.date_add("date", 7 + lateness_days).cast("timestamp_ntz") <= F.lit(now))
-        store.replace_partitions(closing.withColumn("closed_in_batch", F.lit(batch_id)), closed, ["closed_in_batch"])
+        spark.createDataFrame([(batch_id, now)], "batch_id long, now timestamp_ntz").write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("batch_id").parquet(clock)
+        # Weeks whose deadline passed between the previous clock and now close in this batch;
+        # only their partial sums are read.
+        deadline = F.date_add("date", 7 + lateness_days).cast("timestamp_ntz")
+        window = deadline <= F.lit(now)
+        if prev is not None:
+            window = window & (deadline > F.lit(prev))
+        upto = spark.read.parquet(partials).where((F.col("batch_id") <= batch_id) & window)
+        store.replace_partitions(
+            _sum_partials(upto).withColumn("closed_in_batch", F.lit(batch_id)), closed, ["closed_in_batch"]
+        )
 
     _run(
         source.writeStream.foreachBatch(apply).option("checkpointLocation", f"{out_dir}/_checkpoint"),

@@ -57,3 +57,21 @@ def test_stream_processes_restart_adds_nothing(spark, small_dir, tmp_path):
     _land(procs, landing, "export_2")  # the same processes exported again
     got = streams.stream_business_processes(streams.file_stream(spark, landing + "/*", "business_processes"), out)
     assert got.count() == procs.select("process_id").distinct().count()
+
+
+def test_on_time_weeks_close_once(spark, small_dir, tmp_path):
+    fact = read_table(spark, small_dir, "weekly_headcount")
+    landing = str(tmp_path / "landing")
+    out = str(tmp_path / "out")
+    years = sorted(r.y for r in fact.select(F.year("loaded_at").alias("y")).distinct().collect())
+    for y in years:
+        _land(fact.where(F.year("loaded_at") == y), landing, f"load_{y}")
+    src = streams.file_stream(spark, landing + "/*", "weekly_headcount", max_files_per_trigger=1)
+    final = streams.stream_turnover_rates_on_time(src, out)
+    closed = spark.read.parquet(out + "/closed_weeks")
+    # Every closed week is closed once, and a closed week's figures are final.
+    assert closed.groupBy("segment", "date").count().where("count > 1").count() == 0
+    joined = closed.join(final, ["segment", "date"]).where(
+        (closed.active != final.active) | (closed.terminated != final.terminated)
+    )
+    assert joined.count() == 0
