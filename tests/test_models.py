@@ -135,3 +135,41 @@ def test_shifted_r2_hand_case(spark):
 
 def test_fit_arima_matches_closed_form_sql(spark, sf_dir, duck):
     assert_same_rows(fc.fit_arima_job(spark, sf_dir), duck.sql(M.FIT_ARIMA_SQL).df())
+
+
+def _dense_moments(ar, ma, sigma2, n):
+    """Autocovariances from psi-weights and the dense covariance of n + extra points."""
+    m = 4000
+    psi = np.zeros(m)
+    psi[0] = 1.0
+    for j in range(1, m):
+        psi[j] = (ma[j - 1] if j - 1 < len(ma) else 0.0) + sum(
+            ar[i] * psi[j - 1 - i] for i in range(len(ar)) if j - 1 - i >= 0
+        )
+    gamma = np.array([sigma2 * np.dot(psi[: m - h], psi[h:]) for h in range(n)])
+    idx = np.arange(n)
+    return gamma[np.abs(idx[:, None] - idx[None, :])]
+
+
+def test_filter_agrees_with_dense_gaussian_calculation():
+    x = _simulate(0.5, 0.3, n=80, seed=4)[:60] + 0.2
+    fit = arima.ArimaFit(2, 0, 1, x.size, "ok", 0.2, 1.3, [0.4, 0.2], [0.35])
+    n, h = x.size, 5
+    S = _dense_moments(fit.ar, fit.ma, fit.sigma2, n + h)
+    dev = x - fit.mu
+    Snn = S[:n, :n]
+    sign, logdet = np.linalg.slogdet(Snn)
+    dense_ll = -0.5 * (n * math.log(2 * math.pi) + logdet + dev @ np.linalg.solve(Snn, dev))
+    assert arima.exact_loglik(x, 2, 0, 1, fit.mu, fit.sigma2, fit.ar, fit.ma) == pytest.approx(dense_ll, rel=1e-8)
+    # One-step predictions: E[x_t | x_<t] from the dense covariance.
+    preds = arima.one_step_predictions(x, fit)
+    for t in (1, 7, 30, n - 1):
+        want = fit.mu + S[t, :t] @ np.linalg.solve(S[:t, :t], dev[:t])
+        assert preds[t - 1] == pytest.approx(want, abs=1e-8)
+    # h-step forecasts and their mean squared errors.
+    mean, se, _, _ = arima.forecast(x, fit, h)
+    for k in range(h):
+        row = S[n + k, :n]
+        assert mean[k] == pytest.approx(fit.mu + row @ np.linalg.solve(Snn, dev), abs=1e-8)
+        mse = S[n + k, n + k] - row @ np.linalg.solve(Snn, row)
+        assert se[k] == pytest.approx(math.sqrt(mse), rel=1e-6)
