@@ -40,6 +40,7 @@ def process_attributes_asof(processes: DataFrame, fact: DataFrame) -> DataFrame:
         "employee_id",
         F.col("date").alias("_d"),
         F.lit(0).alias("_kind"),
+        F.col("id").alias("_tie"),
         F.struct(F.col("date").alias("asof_date"), *attrs).alias("_h"),
         F.lit(None).cast("bigint").alias("process_id"),
         F.lit(None).cast("string").alias("process_type"),
@@ -49,6 +50,7 @@ def process_attributes_asof(processes: DataFrame, fact: DataFrame) -> DataFrame:
         "employee_id",
         F.col("effective_date").alias("_d"),
         F.lit(1).alias("_kind"),
+        F.lit(None).cast("bigint").alias("_tie"),
         F.lit(None).cast(hist.schema["_h"].dataType).alias("_h"),
         "process_id",
         "process_type",
@@ -56,7 +58,7 @@ def process_attributes_asof(processes: DataFrame, fact: DataFrame) -> DataFrame:
     )
     w = (
         Window.partitionBy("employee_id")
-        .orderBy("_d", "_kind")
+        .orderBy("_d", "_kind", F.asc_nulls_last("_tie"))
         .rowsBetween(Window.unboundedPreceding, 0)
     )
     both = hist.unionByName(procs).withColumn("_m", F.last("_h", ignorenulls=True).over(w))

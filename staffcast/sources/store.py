@@ -74,13 +74,26 @@ def merge_latest(
     staged = batch.withColumn(partition_col, partition_expr)
     existing = read_table_at(spark, path)
     if existing is not None:
-        touched = staged.select(partition_col).distinct()
-        old = existing.join(touched, existing[partition_col].eqNullSafe(touched[partition_col]), "left_semi")
+        old = existing.where(partition_filter(staged, partition_col))
         staged = staged.unionByName(old.select(*staged.columns))
     merged = latest_version(staged, key, order_col).checkpoint(eager=True)
     replace_partitions(merged, path, [partition_col])
 
 
+def partition_filter(df: DataFrame, partition_col: str) -> Column:
+    """A filter on ``partition_col`` selecting exactly the partition values present in ``df``.
+
+    Partition values are weeks or hash buckets, so the distinct list is small
+    whatever the data volume; a literal list lets the reader prune folders.
+    """
+    values = [r[0] for r in df.select(partition_col).distinct().collect()]
+    present = [v for v in values if v is not None]
+    cond = F.col(partition_col).isin(present) if present else F.lit(False)
+    if len(present) < len(values):
+        cond = cond | F.col(partition_col).isNull()
+    return cond
+
+
 def applied_loads(spark: SparkSession, path: str) -> set[str]:
     log = read_table_at(spark, path + LOG_SUFFIX)
     if log is None:

@@ -70,8 +70,8 @@ def stream_turnover_rates(
             batch.unpersist()
             return
         store.merge_latest(batch, curated, "id", "loaded_at", "week", F.col("date"))
-        weeks = batch.select(F.col("date").alias("week")).where(F.col("week").isNotNull()).distinct()
-        current = spark.read.parquet(curated).join(weeks, "week", "left_semi").drop("week")
+        weeks = batch.select(F.col("date").alias("week")).where(F.col("week").isNotNull())
+        current = spark.read.parquet(curated).where(store.partition_filter(weeks, "week")).drop("week")
         fresh = turnover_rates(current, variable).withColumn("week", F.col("date"))
         store.replace_partitions(fresh, published, ["week"])
         batch.unpersist()
