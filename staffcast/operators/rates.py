@@ -382,3 +382,44 @@ SELECT segment, year_num, termination_reason, terminations,
        round_even(terminations / sum(terminations) OVER (PARTITION BY segment, year_num), 4) AS share
 FROM t
 """
+
+
+def headcount_movement(fact: DataFrame, variable: str = "management_level") -> DataFrame:
+    """Weekly headcount, hires, leavers and net change per segment, from the curated fact.
+
+    Each employee-week counts once in its latest load. ``headcount`` counts
+    distinct active employees, ``hires`` distinct active employees hired
+    within the week (date to date + 6), ``leavers`` distinct employees
+    terminating that week, and ``net_change`` the change of headcount from
+    the segment's previous week (NULL on its first week). Distinct counts
+    are taken after one aggregation per (segment, week, employee).
+    """
+    cur = curated_headcount(fact).where(F.col(variable).isNotNull() & F.col("date").isNotNull())
+    per_employee = cur.groupBy(F.col(variable).alias("segment"), "date", "employee_id").agg(
+        F.max((F.col("is_active") == 1).cast("int")).alias("a"),
+        F.max(
+            ((F.col("is_active") == 1) & F.col("hire_date").between(F.col("date"), F.date_add("date", 6))).cast("int")
+        ).alias("h"),
+        F.max((F.col("is_terminated") == 1).cast("int")).alias("t"),
+    )
+    weekly = per_employee.groupBy("segment", "date").agg(
+        F.coalesce(F.sum("a"), F.lit(0)).cast("bigint").alias("headcount"),
+        F.coalesce(F.sum("h"), F.lit(0)).cast("bigint").alias("hires"),
+        F.coalesce(F.sum("t"), F.lit(0)).cast("bigint").alias("leavers"),
+    )
+    w = Window.partitionBy("segment").orderBy("date")
+    return weekly.withColumn("net_change", (F.col("headcount") - F.lag("headcount").over(w)).cast("bigint"))
+
+
+HEADCOUNT_MOVEMENT_SQL = """
+WITH cur AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY loaded_at DESC) AS rn
+                 FROM weekly_headcount) WHERE rn = 1 AND date IS NOT NULL AND management_level IS NOT NULL),
+w AS (
+  SELECT management_level AS segment, date,
+         count(DISTINCT CASE WHEN is_active = 1 THEN employee_id END) AS headcount,
+         count(DISTINCT CASE WHEN is_active = 1 AND hire_date BETWEEN date AND date + 6 THEN employee_id END) AS hires,
+         count(DISTINCT CASE WHEN is_terminated = 1 THEN employee_id END) AS leavers
+  FROM cur GROUP BY 1, 2)
+SELECT *, headcount - lag(headcount) OVER (PARTITION BY segment ORDER BY date) AS net_change FROM w
+"""

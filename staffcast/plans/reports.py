@@ -172,3 +172,7 @@ def forecast_calendar_weights_job(spark: SparkSession, base_dir: str) -> DataFra
     from staffcast.operators.series import forecast_calendar_weights
 
     return forecast_calendar_weights(_history(spark, base_dir))
+
+
+def headcount_movement_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rates.headcount_movement(_fact(spark, base_dir))

@@ -38,6 +38,7 @@ CASES = [
     (reports.process_volume_job, proc.PROCESS_VOLUME_SQL),
     (reports.transfer_flows_job, proc.TRANSFER_FLOWS_SQL),
     (reports.pay_change_by_level_job, proc.PAY_CHANGE_BY_LEVEL_SQL),
+    (reports.headcount_movement_job, rates.HEADCOUNT_MOVEMENT_SQL),
 ]
 
 
