@@ -2,8 +2,9 @@
 
 Every table written here lives under the shared work folder named by
 ``spark.checkpoint.dir`` (or a path the caller passes), and every write is
-rerunnable: partitions are replaced, never appended twice, and merges are
-idempotent.
+rerunnable without deleting earlier files: published tables move to a new
+snapshot, splits to a new version, ingestion appends only unseen lines, and
+merges are idempotent.
 """
 
 from __future__ import annotations
@@ -70,43 +71,47 @@ def load_weekly_headcount_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def publish_turnover_rates(
-    fact: DataFrame, path: str, variable: str = "management_level", table: str | None = None
+    fact: DataFrame, root: str, name: str, variable: str = "management_level"
 ) -> DataFrame:
-    """Publish the weekly rates of one segment column to a reporting table.
+    """Publish the weekly rates of one segment column to the reporting table ``name``.
 
-    The table is partitioned by the segment column's name, so a rerun for the
-    same column replaces exactly its rows and other columns' rows stay. The
-    published rows are read back and returned.
+    The table holds the rates of several segment columns, told apart by
+    ``segment_column``. Publishing a column replaces exactly that column's
+    rows: a new snapshot keeps the other columns' rows and adds the fresh
+    ones, and the table is pointed at it, so a rerun never duplicates rows.
+    The published rows are read back from the table and returned.
     """
     spark = fact.sparkSession
     out = turnover_rates(fact, variable).withColumn("segment_column", F.lit(variable))
-    store.replace_partitions(out, path, ["segment_column"])
-    if table:
-        store.register(spark, table, path, partitioned=True)
-    return spark.read.parquet(path).where(F.col("segment_column") == variable).select(*RATE_COLUMNS)
+    store.publish_snapshot(spark, name, root, out, keep=F.col("segment_column") != variable)
+    return spark.table(name).where(F.col("segment_column") == variable).select(*RATE_COLUMNS)
 
 
 def publish_turnover_rates_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    path = f"{tables_root(spark)}/published_turnover_rates"
+    root = f"{tables_root(spark)}/published_turnover_rates"
     return publish_turnover_rates(
-        read_table(spark, base_dir, "weekly_headcount"), path, table=store.table_name_for(path, "turnover_rates")
+        read_table(spark, base_dir, "weekly_headcount"), root, store.table_name_for(root, "turnover_rates")
     )
 
 
-def split_segments(rates: DataFrame, path: str) -> DataFrame:
+def split_segments(rates: DataFrame, root: str) -> DataFrame:
     """Write a rate table as one dataset per segment value and read it back.
 
-    The output is partitioned by segment; rewriting replaces the previous
-    output, and a reader filtering on one segment touches only its folder.
+    Each write goes to a new version folder under ``root``, partitioned by
+    segment; readers use the newest version, so a rewrite replaces the
+    earlier output without appending to it, and a reader filtering on one
+    segment touches only that segment's folder.
     """
-    rates.repartition("segment").write.mode("overwrite").partitionBy("segment").parquet(path)
-    return read_segments(rates.sparkSession, path)
+    path = store.new_version_path(root)
+    rates.repartition("segment").write.mode("errorifexists").partitionBy("segment").parquet(path)
+    return read_segments(rates.sparkSession, root)
 
 
-def read_segments(spark: SparkSession, path: str, segment: str | None = None) -> DataFrame:
+def read_segments(spark: SparkSession, root: str, segment: str | None = None) -> DataFrame:
+    """Read the newest split of a rate table, optionally one segment only."""
     # Partition values are kept as text exactly as stored (no type inference).
     spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
-    df = spark.read.parquet(path)
+    df = spark.read.parquet(store.latest_version_path(spark, root))
     if segment is not None:
         df = df.where(F.col("segment") == segment)
     return df.select(*RATE_COLUMNS)
@@ -122,8 +127,8 @@ def split_segments_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def export_forecast_report(report: DataFrame, path: str, fmt: str = "csv") -> DataFrame:
-    """Export a report as files with one folder per segment (``feature``); reruns replace it."""
-    writer = report.repartition("feature").write.mode("overwrite").partitionBy("feature")
+    """Export a report as files with one folder per segment (``feature``) at a new path."""
+    writer = report.repartition("feature").write.mode("errorifexists").partitionBy("feature")
     if fmt == "csv":
         writer = writer.option("header", "true")
     writer.format(fmt).save(path)
@@ -171,20 +176,19 @@ def publish_forecast_report_job(spark: SparkSession, base_dir: str) -> DataFrame
 def ingest_uploads(lines: DataFrame, curated_path: str, quarantine_path: str) -> DataFrame:
     """Parse upload lines, add valid ones to the curated table and bad ones to quarantine.
 
-    Both tables are partitioned by source file and written with partition
-    replacement, so ingesting a file again replaces its lines instead of
-    adding them twice. Returns every parsed line with its error.
+    Both tables are partitioned by source file and only lines whose
+    ``upload_line_id`` is not there yet are appended, so ingesting a file
+    again adds nothing. Returns every parsed line with its error.
     """
     parsed = parse_uploads(lines).checkpoint(eager=True)
-    store.replace_partitions(parsed.where(F.col("error").isNull()).drop("error"), curated_path, ["source_file"])
-    store.replace_partitions(parsed.where(F.col("error").isNotNull()), quarantine_path, ["source_file"])
+    store.append_new(parsed.where(F.col("error").isNull()).drop("error"), curated_path, "upload_line_id", "source_file")
+    store.append_new(parsed.where(F.col("error").isNotNull()), quarantine_path, "upload_line_id", "source_file")
     return parsed.select(*PARSED_COLUMNS)
 
 
 def ingest_headcount_uploads_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    root = tables_root(spark)
     lines = read_table(spark, base_dir, "headcount_uploads")
-    return ingest_uploads(lines, f"{root}/upload_headcount", f"{root}/upload_quarantine")
+    return ingest_uploads(lines, scratch_path(spark, "upload_headcount"), scratch_path(spark, "upload_quarantine"))
 
 
 def consolidated_turnover_rates_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -260,21 +264,21 @@ def roster_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quarantine(failures: DataFrame, path: str) -> DataFrame:
-    """Write failing records to a quarantine table (replacing the previous run) and read them back."""
-    failures.write.mode("overwrite").parquet(path)
+    """Write failing records to a new quarantine table at ``path`` and read them back."""
+    failures.write.mode("errorifexists").parquet(path)
     return failures.sparkSession.read.parquet(path)
 
 
 def roster_validation_job(spark: SparkSession, base_dir: str) -> DataFrame:
     failures = ros.roster_validation(read_table(spark, base_dir, "employees"))
-    return quarantine(failures, f"{tables_root(spark)}/roster_quarantine")
+    return quarantine(failures, scratch_path(spark, "roster_quarantine"))
 
 
 def process_validation_job(spark: SparkSession, base_dir: str) -> DataFrame:
     failures = proc.process_validation(
         read_table(spark, base_dir, "business_processes"), read_table(spark, base_dir, "employees")
     )
-    return quarantine(failures, f"{tables_root(spark)}/process_quarantine")
+    return quarantine(failures, scratch_path(spark, "process_quarantine"))
 
 
 def curated_fact(spark: SparkSession, base_dir: str) -> DataFrame:

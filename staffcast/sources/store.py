@@ -11,13 +11,22 @@ Without a transactional table format, the safe Spark idioms are used:
   restarted job skips finished loads and safely re-applies an interrupted one
   (merges are idempotent).
 
+* **snapshot**: a published table is rewritten into a new folder (rows of
+  the current snapshot that are kept, plus the new rows) and the catalog name
+  is pointed at it, so readers switch atomically and no earlier file is
+  deleted;
+* **append-new**: rows whose key already exists are skipped, so a rerun adds
+  nothing.
+
 Tables can also be registered in the session catalog so that SQL users and
 dashboards read them by name.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -120,3 +129,61 @@ def table_name_for(path: str, prefix: str) -> str:
     import hashlib
 
     return f"{prefix}_{hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:10]}"
+
+
+def new_version_path(root: str) -> str:
+    """A fresh folder under ``root``; names sort by creation time."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{root.rstrip('/')}/v{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_version_path(spark: SparkSession, root: str) -> str | None:
+    """The newest version folder under ``root`` (see :func:`new_version_path`)."""
+    jvm = spark.sparkContext._jvm
+    hroot = jvm.org.apache.hadoop.fs.Path(root)
+    fs = hroot.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hroot):
+        return None
+    names = [st.getPath().getName() for st in fs.listStatus(hroot) if st.isDirectory()]
+    names = sorted(n for n in names if n.startswith("v"))
+    return f"{root.rstrip('/')}/{names[-1]}" if names else None
+
+
+def publish_snapshot(
+    spark: SparkSession, name: str, root: str, new_rows: DataFrame, keep: Column | None = None,
+    partition_cols: Sequence[str] = (),
+) -> str:
+    """Publish ``new_rows`` to the catalog table ``name`` as a new snapshot folder.
+
+    Rows of the current snapshot matching ``keep`` are carried over; the
+    rest are replaced by ``new_rows``. The table name is then pointed at the
+    new folder (an external table, so dropping the old definition removes
+    metadata only). Returns the new folder.
+    """
+    rows = new_rows
+    if keep is not None and spark.catalog.tableExists(name):
+        current = spark.table(name)
+        rows = current.where(keep).select(*new_rows.columns).unionByName(new_rows)
+    path = new_version_path(root)
+    writer = rows.write.mode("errorifexists")
+    if partition_cols:
+        writer = writer.partitionBy(*partition_cols)
+    writer.parquet(path)
+    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+    spark.sql(f"CREATE TABLE `{name}` USING parquet LOCATION '{path}'")
+    if partition_cols:
+        spark.sql(f"ALTER TABLE `{name}` RECOVER PARTITIONS")
+    return path
+
+
+def append_new(df: DataFrame, path: str, key: str, partition_col: str) -> None:
+    """Append the rows of ``df`` whose ``key`` is not yet in the table at ``path``.
+
+    Only the partitions that ``df`` touches are read for the check.
+    """
+    spark = df.sparkSession
+    existing = read_table_at(spark, path)
+    if existing is not None:
+        seen = existing.where(partition_filter(df, partition_col)).select(key)
+        df = df.join(seen, key, "left_anti")
+    df.write.mode("append").partitionBy(partition_col).parquet(path)

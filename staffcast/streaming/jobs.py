@@ -5,9 +5,10 @@ each (the file source records processed files in its checkpoint). Sinks are
 exactly-once in one of two ways:
 
 * Spark's own file sink with its commit log (process exports), or
-* ``foreachBatch`` writes that are idempotent per micro-batch: partitions are
-  replaced rather than appended, and merges keep the latest version, so a
-  batch replayed after a crash leaves the same tables.
+* ``foreachBatch`` writes that are idempotent per micro-batch: partials are
+  written under the batch id, merges keep the latest version, and ingestion
+  appends only unseen lines, so a batch replayed after a crash leaves the
+  same tables.
 
 Every query runs with a checkpoint location; restarting with the same
 checkpoint and output paths resumes where the last run stopped.
@@ -163,8 +164,8 @@ def _sum_partials(partials: DataFrame) -> DataFrame:
 def stream_headcount_uploads(source: DataFrame, out_dir: str, available_now: bool = True) -> DataFrame:
     """Ingest upload files as they land: valid lines to the curated table, bad lines to quarantine.
 
-    Each file is processed once by the file source; writes replace the
-    partitions of the files in the batch, so a replayed batch adds nothing.
+    Each file is processed once by the file source; only lines whose id is
+    not stored yet are appended, so a replayed batch adds nothing.
     Returns every processed line with its parse error, read back from both tables.
     """
     spark = source.sparkSession

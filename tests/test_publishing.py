@@ -33,12 +33,12 @@ def test_job_matches_equivalent_sql(spark, sf_dir, duck, job, sql):
 
 def test_publish_rerun_replaces_only_its_column(spark, small_dir, tmp_path):
     fact = read_table(spark, small_dir, "weekly_headcount")
-    path = str(tmp_path / "rates")
-    first = pub.publish_turnover_rates(fact, path, "management_level").count()
-    pub.publish_turnover_rates(fact, path, "time_type")
-    again = pub.publish_turnover_rates(fact, path, "management_level").count()
+    root, name = str(tmp_path / "rates"), "published_rates_test"
+    first = pub.publish_turnover_rates(fact, root, name, "management_level").count()
+    pub.publish_turnover_rates(fact, root, name, "time_type")
+    again = pub.publish_turnover_rates(fact, root, name, "management_level").count()
     assert first == again
-    stored = spark.read.parquet(path)
+    stored = spark.table(name)
     assert stored.where("segment_column = 'management_level'").count() == first
     assert stored.where("segment_column = 'time_type'").count() > 0
 
