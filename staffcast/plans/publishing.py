@@ -32,6 +32,7 @@ from staffcast.sources.tables import (
 )
 
 RATE_COLUMNS = ["segment", "date", "active", "terminated", "turnover_rate"]
+RATE_SCHEMA = "segment STRING, date DATE, active BIGINT, terminated BIGINT, turnover_rate DOUBLE"
 
 
 def tables_root(spark: SparkSession) -> str:
@@ -109,9 +110,9 @@ def split_segments(rates: DataFrame, root: str) -> DataFrame:
 
 def read_segments(spark: SparkSession, root: str, segment: str | None = None) -> DataFrame:
     """Read the newest split of a rate table, optionally one segment only."""
-    # Partition values are kept as text exactly as stored (no type inference).
-    spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
-    df = spark.read.parquet(store.latest_version_path(spark, root))
+    # The declared schema types the partition column as text, so values such
+    # as "007" come back exactly as stored instead of being inferred as numbers.
+    df = spark.read.schema(RATE_SCHEMA).parquet(store.latest_version_path(spark, root))
     if segment is not None:
         df = df.where(F.col("segment") == segment)
     return df.select(*RATE_COLUMNS)
@@ -132,14 +133,10 @@ def export_forecast_report(report: DataFrame, path: str, fmt: str = "csv") -> Da
     if fmt == "csv":
         writer = writer.option("header", "true")
     writer.format(fmt).save(path)
-    spark = report.sparkSession
-    reader = spark.read.format(fmt)
+    # Reading with the report's own schema keeps the segment folder names as text.
+    reader = report.sparkSession.read.format(fmt).schema(report.schema)
     if fmt == "csv":
-        fields = [f for f in report.schema.fields if f.name != "feature"]
-        from pyspark.sql.types import StructType
-
-        reader = reader.option("header", "true").schema(StructType(fields))
-    spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
+        reader = reader.option("header", "true")
     return reader.load(path).select(*report.columns)
 
 
@@ -155,11 +152,11 @@ def publish_forecast_report(report: DataFrame, path: str, table: str | None = No
     """
     spark = report.sparkSession
     run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    report.withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy("run_id").parquet(path)
+    stamped = report.withColumn("run_id", F.lit(run_id))
+    stamped.write.mode("append").partitionBy("run_id").parquet(path)
     if table:
         store.register(spark, table, path, partitioned=True)
-    spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
-    return spark.read.parquet(path).where(F.col("run_id") == run_id)
+    return spark.read.schema(stamped.schema).parquet(path).where(F.col("run_id") == run_id)
 
 
 def publish_forecast_report_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -55,6 +55,45 @@ def test_split_segments_keeps_text_and_prunes(spark, small_dir, tmp_path):
     assert "PartitionFilters" in plan and "Director" in plan
 
 
+def _odd_report(spark):
+    # Made-up report rows: segment names that look like numbers, carry spaces,
+    # slashes or nothing at all, and measures with nulls and inexact decimals.
+    rows = [
+        ("007", dt.date(2024, 1, 1), 0.1 + 0.2, None, "1.11", "2024-06-03"),
+        ("007", dt.date(2024, 1, 8), 1e-12, 3.0, "1.11", "2024-06-03"),
+        (" Hourly employee ", dt.date(2024, 1, 1), 2.5, 2.25, "1.0", "2024-06-03"),
+        ("a/b", dt.date(2024, 1, 1), -0.0, None, None, "2024-06-03"),
+        (None, dt.date(2024, 1, 15), 12345.678901234567, 1.0, "1.77", "2024-06-03"),
+    ]
+    schema = "feature STRING, date DATE, predicted DOUBLE, actual DOUBLE, version STRING, run_date STRING"
+    return spark.createDataFrame(rows, schema)
+
+
+def _exact_rows(df):
+    return sorted(repr(tuple(r)) for r in df.collect())
+
+
+@pytest.mark.parametrize("fmt", ["csv", "parquet"])
+def test_report_export_round_trip(spark, tmp_path, fmt):
+    report = _odd_report(spark)
+    back = pub.export_forecast_report(report, str(tmp_path / f"export_{fmt}"), fmt)
+    assert back.schema == report.schema
+    assert _exact_rows(back) == _exact_rows(report)
+    assert back.where(F.col("feature") == "007").count() == 2
+
+
+def test_report_publish_appends_one_run_per_call(spark, tmp_path):
+    report = _odd_report(spark)
+    path = str(tmp_path / "published")
+    first = pub.publish_forecast_report(report, path)
+    second = pub.publish_forecast_report(report, path)
+    for run in (first, second):
+        assert _exact_rows(run.drop("run_id")) == _exact_rows(report)
+    runs = {r.run_id for r in spark.read.parquet(path).select("run_id").distinct().collect()}
+    assert len(runs) == 2
+    assert spark.read.parquet(path).count() == 2 * report.count()
+
+
 def test_merge_is_order_independent_and_resumable(spark, small_dir, tmp_path):
     fact = read_table(spark, small_dir, "weekly_headcount")
     expected = sorted(map(tuple, curation.curated_headcount(fact).collect()))
