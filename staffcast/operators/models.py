@@ -155,6 +155,27 @@ def rank_models(models: DataFrame) -> DataFrame:
     )
 
 
+# Checkpointed leaderboards of the running application, keyed by the
+# application, the fingerprint of the fitted series and the candidate orders.
+_BOARDS: dict[tuple, DataFrame] = {}
+
+
+def series_fingerprint(history: DataFrame) -> tuple[int, int, int]:
+    """Row count and two order-independent hash sums of the values the fits read.
+
+    Fits depend only on each segment's log differences in position order, so
+    equal fingerprints mean equal leaderboards. The sums are taken as decimals,
+    so they cannot overflow, and the two hash functions are independent.
+    """
+    cols = ["segment", "pos", "log_diff"]
+    row = history.select(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("h1"),
+        F.sum(F.hash(*cols).cast("decimal(38,0)")).alias("h2"),
+    ).first()
+    return int(row.n), int(row.h1 or 0), int(row.h2 or 0)
+
+
 def search_arima(
     history: DataFrame,
     orders: Sequence[tuple[int, int, int]] = DEFAULT_ORDERS,
@@ -164,12 +185,23 @@ def search_arima(
 
     The leaderboard is checkpointed to the shared work folder so that the
     forecast, scoring and labelling steps reuse the fits instead of refitting,
-    and so a lost executor does not trigger a new search.
+    and so a lost executor does not trigger a new search. Reports built in the
+    same application from the same series (the plain and the corrected report,
+    the backtest's scores) read the checkpoint of the first search.
     """
-    board = rank_models(fit_models(history, orders))
-    if checkpoint:
-        work_dir(history.sparkSession)
-        board = board.checkpoint(eager=True)
+    if not checkpoint:
+        return rank_models(fit_models(history, orders))
+    spark = history.sparkSession
+    key = (
+        spark.sparkContext.applicationId,
+        series_fingerprint(history),
+        tuple(tuple(int(v) for v in o) for o in orders),
+    )
+    board = _BOARDS.get(key)
+    if board is None:
+        work_dir(spark)
+        board = rank_models(fit_models(history, orders)).checkpoint(eager=True)
+        _BOARDS[key] = board
     return board
 
 

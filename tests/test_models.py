@@ -98,6 +98,24 @@ def test_hand_worked_aic_and_best_model(spark):
     assert [(b.p, b.d, b.q, b.version) for b in best] == [(0, 0, 0, "1.0")]
 
 
+def test_equal_series_share_one_search(spark):
+    values = [1, 2, 4, 2, 8, 1, 3, 5]
+    orders = [(0, 0, 0), (0, 1, 0), (1, 1, 0)]
+    first = M.search_arima(series.prepare_history(_rates(spark, values)), orders)
+    again = M.search_arima(series.prepare_history(_rates(spark, values)), orders)
+    assert again is first
+    # The last week is trimmed from the fitted series, so changing it changes nothing.
+    last = M.search_arima(series.prepare_history(_rates(spark, values[:-1] + [4])), orders)
+    assert last is first
+    changed = M.search_arima(series.prepare_history(_rates(spark, values[:3] + [6] + values[4:])), orders)
+    assert changed is not first
+    fewer = M.search_arima(series.prepare_history(_rates(spark, values)), orders[:2])
+    assert fewer is not first and fewer.count() == 2
+    assert M.series_fingerprint(series.prepare_history(_rates(spark, values, "B"))) != M.series_fingerprint(
+        series.prepare_history(_rates(spark, values))
+    )
+
+
 def test_grid_has_65_candidates_and_failures_keep_rows(spark):
     history = series.prepare_history(
         _rates(spark, [1, 2, 4, 2, 8, 1]).unionByName(_rates(spark, list(range(1, 40)), "B"))
