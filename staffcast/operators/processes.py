@@ -33,10 +33,13 @@ def process_attributes_asof(processes: DataFrame, fact: DataFrame) -> DataFrame:
     processes of one employee are ordered by date (a week before a process on
     the same day), and each process takes the last history row seen so far.
     The window is partitioned by employee, so no partition grows with the
-    size of the fact, and no pairs of rows are ever generated.
+    size of the fact, and no pairs of rows are ever generated. A missing
+    employee id matches nothing, as in a keyed join: such history weeks are
+    dropped before the window and such processes bypass it with empty
+    attributes, so null ids never gather in one window partition.
     """
     attrs = ["management_level", "cost_center", "location"]
-    hist = curated_headcount(fact).where(F.col("date").isNotNull()).select(
+    hist = curated_headcount(fact).where(F.col("date").isNotNull() & F.col("employee_id").isNotNull()).select(
         "employee_id",
         F.col("date").alias("_d"),
         F.lit(0).alias("_kind"),
@@ -46,7 +49,8 @@ def process_attributes_asof(processes: DataFrame, fact: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("process_type"),
         F.lit(None).cast("date").alias("effective_date"),
     )
-    procs = distinct_processes(processes).select(
+    all_procs = distinct_processes(processes)
+    procs = all_procs.where(F.col("employee_id").isNotNull()).select(
         "employee_id",
         F.col("effective_date").alias("_d"),
         F.lit(1).alias("_kind"),
@@ -62,11 +66,17 @@ def process_attributes_asof(processes: DataFrame, fact: DataFrame) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, 0)
     )
     both = hist.unionByName(procs).withColumn("_m", F.last("_h", ignorenulls=True).over(w))
-    return both.where(F.col("_kind") == 1).select(
+    matched = both.where(F.col("_kind") == 1).select(
         "process_id", "employee_id", "process_type", "effective_date",
         F.col("_m.asof_date").alias("asof_date"),
         *[F.col(f"_m.{a}").alias(a) for a in attrs],
     )
+    unkeyed = all_procs.where(F.col("employee_id").isNull()).select(
+        "process_id", "employee_id", "process_type", "effective_date",
+        F.lit(None).cast("date").alias("asof_date"),
+        *[F.lit(None).cast(hist.schema["_h"].dataType[a].dataType).alias(a) for a in attrs],
+    )
+    return matched.unionByName(unkeyed)
 
 
 def process_validation(processes: DataFrame, employees: DataFrame) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+import duckdb
 import pytest
 
 from staffcast.operators import processes as proc
@@ -106,3 +109,40 @@ def test_quality_profile(spark, sf_dir, duck):
     assert rows["management_level"].rule_breaks == spaces
     distinct_cc = duck.execute("SELECT count(DISTINCT cost_center) FROM weekly_headcount").fetchall()[0][0]
     assert rows["cost_center"].distinct_values == distinct_cc
+
+
+def test_asof_attributes_with_missing_ids_match_keyed_join(spark):
+    # Made-up history and processes: a restated week, a missing employee id on
+    # both sides, a process before any history, one for an unknown employee,
+    # one on a week's own date, and an exact repeated export.
+    t1, t2 = dt.datetime(2024, 1, 9, 6), dt.datetime(2024, 1, 16, 6)
+    fact = spark.createDataFrame(
+        [
+            (1, 10, dt.date(2024, 1, 1), t1, "Manager", "CC1", "L1"),
+            (2, 10, dt.date(2024, 1, 8), t1, "Director", "CC1", "L1"),
+            (2, 10, dt.date(2024, 1, 8), t2, "Director", "CC2", "L1"),
+            (3, None, dt.date(2024, 1, 1), t1, "Hourly", "CC9", "L9"),
+            (4, 11, None, t1, "Hourly", "CC3", "L3"),
+        ],
+        "id bigint, employee_id bigint, date date, loaded_at timestamp_ntz, "
+        "management_level string, cost_center string, location string",
+    )
+    procs = spark.createDataFrame(
+        [
+            (100, 10, "Promotion", dt.date(2024, 1, 8)),
+            (101, 10, "Transfer", dt.date(2023, 12, 25)),
+            (102, None, "Transfer", dt.date(2024, 1, 5)),
+            (102, None, "Transfer", dt.date(2024, 1, 5)),
+            (103, 12, "Raise", dt.date(2024, 2, 1)),
+            (104, 11, "Raise", dt.date(2024, 2, 1)),
+        ],
+        "process_id bigint, employee_id bigint, process_type string, effective_date date",
+    )
+    got = proc.process_attributes_asof(procs, fact)
+    con = duckdb.connect()
+    con.register("weekly_headcount", fact.toPandas())
+    con.register("business_processes", procs.toPandas())
+    assert_same_rows(got, con.sql(proc.PROCESS_ATTRIBUTES_ASOF_SQL).df())
+    by_id = {r.process_id: r for r in got.collect()}
+    assert by_id[100].cost_center == "CC2" and by_id[100].asof_date == dt.date(2024, 1, 8)
+    assert by_id[102].asof_date is None and by_id[102].management_level is None
