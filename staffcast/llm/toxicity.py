@@ -28,8 +28,12 @@ cristianos discapacitados homosexuales hombres inmigrantes judíos mujer mujeres
 """.split())
 
 
-def _known(word: str) -> int:
-    return int(np.int64(np.uint64(WordHashes()[word])))
+STEMS = WordHashes(stem=4)
+
+
+def features(text: str | None) -> np.ndarray:
+    """The distinct words of a whole text and the first letters of its longer ones, hashed."""
+    return np.unique(np.concatenate([word_hashes(text), word_hashes(text, STEMS)])).view(np.int64)
 
 
 @dataclass(frozen=True)
@@ -44,12 +48,12 @@ class ToxicityModel:
         """Probability of being toxic for each whole text; null counts as empty."""
         out = []
         for text in texts:
-            found = {self.words[h] for h in set(word_hashes(text).view(np.int64).tolist()) & self.words.keys()}
+            found = {self.words[h] for h in set(features(text).tolist()) & self.words.keys()}
             out.append(1 / (1 + float(np.exp(-np.clip(self.bias + self.weights[list(found)].sum(), -30, 30)))))
         return out
 
 
-def fit(features: np.ndarray, labels: np.ndarray, identity: np.ndarray, penalty: float, ridge: float = 1.0,
+def fit(table: np.ndarray, labels: np.ndarray, identity: np.ndarray, penalty: float, ridge: float = 0.2,
         rounds: int = 25) -> tuple[np.ndarray, float]:
     """Logistic regression by Newton steps with a counterfactual penalty.
 
@@ -57,10 +61,10 @@ def fit(features: np.ndarray, labels: np.ndarray, identity: np.ndarray, penalty:
     one, it is swapped for every other in turn; the mean squared change of the
     score, times ``penalty``, is added to the loss.
     """
-    x = np.column_stack([features, np.ones(len(features))])
+    x = np.column_stack([table, np.ones(len(table))])
     swap = np.zeros((x.shape[1], x.shape[1]))
     if len(identity) > 1:
-        mentions = features[:, identity].sum(axis=0)
+        mentions = table[:, identity].sum(axis=0)
         for i, count in zip(identity, mentions):
             for k in identity:
                 change = np.zeros(x.shape[1])
@@ -94,13 +98,13 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, max_words:
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("text is not null")
 
-    def unique_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def distinct_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             yield pd.DataFrame({"toxic": frame["toxic"],
-                                "words": [np.unique(word_hashes(t)).view(np.int64) for t in frame["text"]]})
+                                "words": [features(t) for t in frame["text"]]})
 
     # The chosen labels are at most max_rows small rows, so they go to every task and no text is shuffled.
-    labelled = texts.join(F.broadcast(chosen), "doc_id").select("toxic", "text").mapInPandas(unique_words, "toxic int, words array<long>")
+    labelled = texts.join(F.broadcast(chosen), "doc_id").select("toxic", "text").mapInPandas(distinct_words, "toxic int, words array<long>")
     labelled = labelled.persist()
     totals = labelled.agg(F.count("*"), F.sum("toxic")).first()
     rows, bad = totals[0], totals[1] or 0
@@ -111,15 +115,15 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, max_words:
     surplus = F.col("t") - F.col("n") * bad / rows
     telling = surplus * surplus / (F.col("n") * (1 - F.col("n") / (rows + 1)))
     words = [r["word"] for r in counts.orderBy(telling.desc(), "word").limit(max_words).collect()]
-    terms = list(dict.fromkeys(map(_known, IDENTITY_TERMS)))
+    terms = list(dict.fromkeys(word_hashes(" ".join(IDENTITY_TERMS)).view(np.int64).tolist()))
     words = [*terms, *(w for w in words if w not in set(terms))]
-    features = labelled.select("toxic", F.array_intersect("words", F.array(*map(F.lit, words))).alias("words")).toPandas()
+    known = labelled.select("toxic", F.array_intersect("words", F.array(*map(F.lit, words))).alias("words")).toPandas()
     labelled.unpersist()
     place = {w: i for i, w in enumerate(words)}
     table = np.zeros((rows, len(words)))
-    for i, found in enumerate(features["words"]):
+    for i, found in enumerate(known["words"]):
         table[i, [place[w] for w in found]] = 1
-    weights, bias = fit(table, features["toxic"].to_numpy(float), np.arange(len(terms)), penalty)
+    weights, bias = fit(table, known["toxic"].to_numpy(float), np.arange(len(terms)), penalty)
     return ToxicityModel(place, weights, bias)
 
 

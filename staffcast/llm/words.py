@@ -19,16 +19,19 @@ al como con del el ella era es esta este las lo los más no para pero por se sin
 class WordHashes(dict):
     """Maps a run of non-space characters to a hash of its letters and digits in lower case.
 
-    0 stands for none. The lowest bit tells common words from others. Up to
-    ``limit`` entries are remembered.
+    0 stands for none. The lowest bit tells common words from others. With
+    ``stem``, only words longer than that count, by their first ``stem``
+    letters. Up to ``limit`` entries are remembered.
     """
 
-    def __init__(self, limit: int = 400_000):
+    def __init__(self, stem: int = 0, limit: int = 300_000):
         super().__init__()
-        self.limit = limit
+        self.stem, self.limit = stem, limit
 
     def __missing__(self, token: str) -> int:
         word = "".join(filter(str.isalnum, token.lower()))
+        if self.stem:
+            word = word[:self.stem] + "*" if len(word) > self.stem else ""
         value = (xxhash.xxh3_64_intdigest(word) | 1) ^ (word not in COMMON_WORDS) if word else 0
         if len(token) <= 64:
             if len(self) >= self.limit:
@@ -40,11 +43,11 @@ class WordHashes(dict):
 HASHES = WordHashes()
 
 
-def word_hashes(text: str | None) -> np.ndarray:
+def word_hashes(text: str | None, hashes: WordHashes = HASHES) -> np.ndarray:
     """Hashes of a text's words in order; empty for null."""
     if not text:
         return np.empty(0, np.uint64)
-    found = np.fromiter(map(HASHES.__getitem__, text.split()), np.uint64)
+    found = np.fromiter(map(hashes.__getitem__, text.split()), np.uint64)
     return found[found != 0]
 
 
