@@ -122,7 +122,7 @@ def main_text(html: str | None, window: int = 3, surge: int = 80) -> str:
     sums = [sum(lengths[i:i + window]) for i in range(len(lengths))]
     stretches, start = [], None
     for i, total in enumerate([*sums, 0]):
-        if start is None and total >= surge:
+        if start is None and total >= surge and lengths[i]:
             start = i
         elif start is not None and total == 0:
             stretches.append((start, i))

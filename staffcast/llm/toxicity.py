@@ -116,7 +116,9 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, max_words:
     telling = surplus * surplus / (F.col("n") * (1 - F.col("n") / (rows + 1)))
     words = [r["word"] for r in counts.orderBy(telling.desc(), "word").limit(max_words).collect()]
     terms = list(dict.fromkeys(word_hashes(" ".join(IDENTITY_TERMS)).view(np.int64).tolist()))
-    words = [*terms, *(w for w in words if w not in set(terms))]
+    # The terms' first letters would let their groups in by a side door.
+    mentions = set(features(" ".join(IDENTITY_TERMS)).tolist())
+    words = [*terms, *(w for w in words if w not in mentions)]
     known = labelled.select("toxic", F.array_intersect("words", F.array(*map(F.lit, words))).alias("words")).toPandas()
     labelled.unpersist()
     place = {w: i for i, w in enumerate(words)}
