@@ -30,7 +30,7 @@ import numpy as np
 
 LOG_2PI = math.log(2.0 * math.pi)
 Z_95 = 1.959964
-_U_BOUND = 7.5
+_U_BOUND = 5.5
 _FD_STEP = 1e-6
 
 
@@ -109,21 +109,30 @@ def unpack(u: np.ndarray, ps: np.ndarray, qs: np.ndarray, kp: int, kq: int):
 
 
 def _system(ar: np.ndarray, ma: np.ndarray):
-    b = ar.shape[0]
+    """Transition, noise and stationary start covariance for a batch of ARMA parameters.
+
+    The covariance is the sum of all T^k Q T'^k. Doubling the number of terms
+    each time adds only positive semidefinite parts, so it stays accurate close
+    to a unit root, where solving the linear equation doesn't.
+    """
+    b, dtype = ar.shape[0], ar.dtype
     r = max(ar.shape[1], ma.shape[1] + 1, 1)
-    phi = np.zeros((b, r))
+    phi = np.zeros((b, r), dtype)
     phi[:, : ar.shape[1]] = ar
-    theta = np.zeros((b, r - 1))
+    theta = np.zeros((b, r - 1), dtype)
     theta[:, : ma.shape[1]] = ma
-    T = np.zeros((b, r, r))
+    T = np.zeros((b, r, r), dtype)
     T[:, :, 0] = phi
     if r > 1:
         T[:, np.arange(r - 1), np.arange(1, r)] = 1.0
-    R = np.concatenate([np.ones((b, 1)), theta], axis=1)
+    R = np.concatenate([np.ones((b, 1), dtype), theta], axis=1)
     Q = R[:, :, None] * R[:, None, :]
-    TT = (T[:, :, None, :, None] * T[:, None, :, None, :]).reshape(b, r * r, r * r)
-    A = np.eye(r * r)[None] - TT
-    P0 = np.linalg.solve(A, Q.reshape(b, r * r, 1)).reshape(b, r, r)
+    P0, power = Q, T
+    for _ in range(60):
+        P0 = P0 + power @ P0 @ power.transpose(0, 2, 1)
+        power = power @ power
+        if not np.abs(power).max() > 1e-20:
+            break
     P0 = 0.5 * (P0 + P0.transpose(0, 2, 1))
     return T, Q, P0
 
@@ -152,12 +161,9 @@ def kalman(ar: np.ndarray, ma: np.ndarray, x: np.ndarray, keep_path: bool = Fals
         T, Q, P = _system(ar, ma)
         r = T.shape[1]
         phi = T[:, :, 0].copy()
-        a = np.zeros((b, r, 2))
+        a = np.zeros((b, r, 2), ar.dtype)
         obs = np.stack([x, np.ones(n)], axis=1)
-        slog = np.zeros(b)
-        syy = np.zeros(b)
-        s1y = np.zeros(b)
-        s11 = np.zeros(b)
+        slog, syy, s1y, s11 = np.zeros((4, b), ar.dtype)
         path = np.empty((n + 1, b, 2)) if keep_path else None
         for t in range(n):
             F = P[:, 0, 0]
@@ -263,7 +269,8 @@ _LS_STEPS = np.array([1.0, 0.5, 0.2, 0.05, 0.01, 0.001])
 def _css_objective(u, ps, qs, kp, kq, x):
     """Conditional sum of squares (log of the mean squared residual), for a cheap first phase.
 
-    The autoregressive part is applied to the whole series at once; only the
+    Each order conditions on its own first p values, so its result doesn't
+    depend on the batch. The autoregressive part is applied to the whole series at once; only the
     moving-average recursion loops over time, on (batch, q) arrays, so a pass
     costs a small fraction of a Kalman filter pass.
     """
@@ -273,21 +280,14 @@ def _css_objective(u, ps, qs, kp, kq, x):
     w = np.repeat(xc[None, :], b, axis=0)
     for i in range(kp):
         w[:, i + 1 :] -= ar[:, i : i + 1] * xc[None, : n - i - 1]
-    t0 = kp
-    if kq == 0:
-        e = w[:, t0:]
-    else:
-        e = np.zeros((b, n))
+    e = w * (np.arange(n) >= ps[:, None])
+    if kq:
         rev = ma[:, ::-1]
-        for t in range(t0, n):
-            m = min(kq, t - t0)
-            if m:
-                e[:, t] = w[:, t] - np.einsum("bj,bj->b", rev[:, kq - m :], e[:, t - m : t])
-            else:
-                e[:, t] = w[:, t]
-        e = e[:, t0:]
+        for t in range(1, n):
+            m = min(kq, t)
+            e[:, t] -= (t >= ps) * np.einsum("bj,bj->b", rev[:, kq - m :], e[:, t - m : t])
     with np.errstate(all="ignore"):
-        f = 0.5 * np.log(np.mean(e * e, axis=1))
+        f = 0.5 * np.log(np.sum(e * e, axis=1) / (n - ps))
     return np.where(np.isfinite(f), f, np.inf)
 
 
@@ -389,6 +389,36 @@ def _bfgs_batch(x, ps, qs, objective=None, U0=None, max_iter=60, ftol=1e-9, gtol
     return U, f, kp, kq
 
 
+def _improve_from_nested(x, U, f, ps, qs, kp, kq, rounds=3, max_iter=20):
+    """Restart every order that fits worse than a smaller one nested in it from that one's optimum.
+
+    An order whose added parameters are 0 is the smaller order, so it can't fit
+    worse. Orders that a few rounds leave behind take the nested parameters.
+    """
+    nested = (ps[None, :] <= ps[:, None]) & (qs[None, :] <= qs[:, None])
+    # White noise is nested in every order; its parameters are all 0.
+    noise = _objective(np.zeros((1, U.shape[1])), np.zeros(1, int), np.zeros(1, int), kp, kq, x)[0]
+    for turn in range(rounds + 1):
+        smaller = np.where(nested, f[None, :], np.inf)
+        source = smaller.argmin(axis=1)
+        least = np.minimum(smaller.min(axis=1), noise)
+        behind = np.flatnonzero(~(f <= least + 1e-9) & np.isfinite(least))
+        if not behind.size:
+            break
+        start = np.where((noise <= smaller.min(axis=1))[behind, None], 0.0, U[source[behind]])
+        if turn < rounds:
+            # Widths stay those of the whole batch: the first rows are only there to keep them.
+            top = np.array([ps.argmax(), qs.argmax()])
+            rows = np.concatenate([top, behind])
+            V, g, _, _ = _bfgs_batch(x, ps[rows], qs[rows], U0=np.concatenate([U[top], start]), max_iter=max_iter)
+            V, g = V[2:], g[2:]
+            better = g < f[behind]
+            U[behind[better]], f[behind[better]] = V[better], g[better]
+        else:
+            U[behind], f[behind] = start, least[behind]
+    return U
+
+
 def fit_orders(z, orders) -> list[ArimaFit]:
     """Fit every (p, d, q) in ``orders`` to the series ``z``; failures are recorded."""
     z = np.asarray(z, dtype=float)
@@ -417,9 +447,11 @@ def fit_orders(z, orders) -> list[ArimaFit]:
         qs = np.array([g[1] for g in general])
         # Cheap conditional-sum-of-squares phase, then exact maximum likelihood.
         U, _, kp, kq = _bfgs_batch(x, ps, qs, objective=_css_objective, max_iter=80, ftol=1e-10)
-        U, _, kp, kq = _bfgs_batch(x, ps, qs, U0=U, max_iter=40)
+        U, f, kp, kq = _bfgs_batch(x, ps, qs, U0=U, max_iter=40)
+        U = _improve_from_nested(x, U, f, ps, qs, kp, kq)
         ar, ma = unpack(U, ps, qs, kp, kq)
-        res = kalman(ar, ma, x)
+        # Extended precision for what is reported: near a unit root double precision loses digits.
+        res = kalman(ar.astype(np.longdouble), ma.astype(np.longdouble), x.astype(np.longdouble))
         for i, (p, q) in enumerate(general):
             fit = ArimaFit(p, d, q, n)
             ll = res["loglik"][i]
@@ -437,22 +469,22 @@ def fit_orders(z, orders) -> list[ArimaFit]:
 
 def exact_loglik(z, p, d, q, mu, sigma2, ar, ma) -> float:
     """Exact Gaussian log-likelihood at given parameters (no profiling of mu or sigma2)."""
-    x = difference(z, d) - mu
+    x = difference(z, d).astype(np.longdouble) - mu
     n = x.size
-    ar_a = np.array([list(ar)]) if p else np.zeros((1, 0))
-    ma_a = np.array([list(ma)]) if q else np.zeros((1, 0))
+    ar_a = np.array([list(ar)], np.longdouble) if p else np.zeros((1, 0), np.longdouble)
+    ma_a = np.array([list(ma)], np.longdouble) if q else np.zeros((1, 0), np.longdouble)
     T, Q, P = _system(ar_a, ma_a)
     T, Q, P = T[0], Q[0], P[0]
-    a = np.zeros(T.shape[0])
+    a = np.zeros(T.shape[0], np.longdouble)
     ll = 0.0
     for t in range(n):
         F = P[0, 0] * sigma2
         v = x[t] - a[0]
-        ll += -0.5 * (LOG_2PI + math.log(F) + v * v / F)
+        ll += -0.5 * (LOG_2PI + np.log(F) + v * v / F)
         k = T @ P[:, 0] / P[0, 0]
         a = T @ a + k * v
         P = T @ P @ T.T + Q - np.outer(k, T @ P[:, 0])
-    return ll
+    return float(ll)
 
 
 # --------------------------------------------------------------------------

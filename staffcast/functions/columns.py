@@ -22,7 +22,7 @@ SEGMENT_COLUMNS = (
 )
 
 # Date layouts accepted for week text in spreadsheet uploads.
-UPLOAD_DATE_FORMATS = ("yyyy-MM-dd", "MM/dd/yyyy", "dd.MM.yyyy", "yyyy-MM-dd HH:mm:ss")
+UPLOAD_DATE_FORMATS = ("yyyy-MM-dd", "MM/dd/yyyy", "dd.MM.yyyy", "yyyy-MM-dd' 00:00:00'")
 
 # Flag spellings in uploads (compared after trimming and lower-casing).
 TRUE_FLAGS = ("1", "true", "y", "yes", "1.0")

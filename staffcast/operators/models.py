@@ -90,23 +90,15 @@ def _fit_to_row(segment, fit: arima.ArimaFit) -> dict:
     }
 
 
-def _slices(orders: Sequence[tuple[int, int, int]], n_slices: int) -> list[list[tuple[int, int, int]]]:
-    # Spread the expensive high orders evenly: deal orders round-robin by cost.
-    ranked = sorted(orders, key=lambda o: -(o[0] + o[2]))
-    out = [[] for _ in range(n_slices)]
-    for i, o in enumerate(ranked):
-        out[i % n_slices].append(o)
-    return [s for s in out if s]
-
-
 def fit_models(
     history: DataFrame,
     orders: Sequence[tuple[int, int, int]] = DEFAULT_ORDERS,
-    n_slices: int | None = None,
-    partitions: int | None = None,
 ) -> DataFrame:
     """Fit every candidate order to every segment's log-difference series.
 
+    A segment's orders are fitted together, as larger orders start from the
+    smaller ones nested in them; so the fits don't depend on the cluster.
+
     A failed fit (too few values, a degenerate series, a diverging
     optimizer) yields a row with status ``'failed'`` and null estimates; it
     never removes the segment's other rows.
@@ -119,26 +111,18 @@ def fit_models(
     # sampling below read it instead of recomputing the rates from the fact.
     work_dir(spark)
     arrays = series_arrays(history).select("segment", "z").checkpoint(eager=True)
-    n_segments = max(arrays.count(), 1)
-    if n_slices is None:
-        # Slice the candidate orders only when there are too few segments to
-        # keep every core busy; many segments are spread whole.
-        n_slices = int(min(len(orders), 16, max(1, math.ceil(4 * slots / n_segments))))
-    slices = _slices(orders, n_slices)
-    units = arrays.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(len(slices) - 1))))
-    if partitions is None:
-        # About one task per (segment, slice) when units are few, so heavy
-        # series never queue behind each other; capped when they are many.
-        partitions = int(min(n_segments * len(slices), slots * 16))
-    units = units.repartitionByRange(partitions, "segment", "slice")
+    # One task for each segment while there are few, so that heavy series never
+    # queue behind each other.
+    partitions = int(min(max(arrays.count(), 1), slots * 16))
+    units = arrays.repartitionByRange(partitions, "segment")
     field_names = [f.name for f in MODEL_FIELDS]
 
     def fit_partition(batches):
         for pdf in batches:
             rows = []
-            for seg, z, sl in zip(pdf["segment"], pdf["z"], pdf["slice"]):
+            for seg, z in zip(pdf["segment"], pdf["z"]):
                 series = np.asarray(z if z is not None else [], dtype=float)
-                for fit in arima.fit_orders(series, slices[int(sl)]):
+                for fit in arima.fit_orders(series, orders):
                     rows.append(_fit_to_row(seg, fit))
             yield pd.DataFrame(rows, columns=field_names)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,15 +11,19 @@ from staffcast.functions.columns import SEGMENT_COLUMNS, is_monday
 
 
 def duplicate_headcount_rows(fact: DataFrame) -> DataFrame:
-    """Every row id loaded more than once, with its row and version counts."""
+    """Every row id loaded more than once, with its row and version counts.
+
+    An id has few versions, so its distinct values are gathered in small sets
+    and the fact is grouped once.
+    """
     return (
         fact.groupBy("id")
         .agg(
             F.count("*").cast("bigint").alias("n_rows"),
-            F.countDistinct("loaded_at").cast("bigint").alias("n_versions"),
+            F.size(F.collect_set("loaded_at")).cast("bigint").alias("n_versions"),
             F.min("loaded_at").alias("first_loaded_at"),
             F.max("loaded_at").alias("last_loaded_at"),
-            F.countDistinct("cost_center").cast("bigint").alias("cost_centers"),
+            F.size(F.collect_set("cost_center")).cast("bigint").alias("cost_centers"),
         )
         .where(F.col("n_rows") > 1)
     )
@@ -56,29 +62,20 @@ def _rule_break(name: str):
 def headcount_quality_profile(fact: DataFrame) -> DataFrame:
     """Per column: nulls, distinct non-null values and rows breaking the column's rule.
 
-    All counts come from a single aggregation over the fact; distinct counts
-    are exact. The wide one-row result is turned into one row per column.
+    Each column is counted by itself, reading only that column (and the one its
+    rule compares it with); so distinct counts, which are exact, never repeat
+    the whole rows.
     """
-    aggs = []
-    for i, name in enumerate(fact.columns):
-        c = F.col(name)
-        aggs.append(F.sum(c.isNull().cast("bigint")).alias(f"n{i}"))
-        aggs.append(F.countDistinct(c).alias(f"d{i}"))
-        rb = _rule_break(name)
-        aggs.append((F.sum(rb.cast("bigint")) if rb is not None else F.lit(0)).alias(f"r{i}"))
-    wide = fact.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.coalesce(F.col(f"n{i}"), F.lit(0)).cast("bigint").alias("nulls"),
-                F.col(f"d{i}").cast("bigint").alias("distinct_values"),
-                F.coalesce(F.col(f"r{i}"), F.lit(0)).cast("bigint").alias("rule_breaks"),
-            )
-            for i, name in enumerate(fact.columns)
-        ]
-    )
-    return wide.select(F.explode(rows).alias("r")).select("r.*")
+
+    def profile(name: str) -> DataFrame:
+        broken = _rule_break(name)
+        return fact.agg(
+            F.coalesce(F.sum(F.col(name).isNull().cast("bigint")), F.lit(0)).alias("nulls"),
+            F.countDistinct(name).alias("distinct_values"),
+            F.coalesce(F.sum(F.lit(0) if broken is None else broken.cast("bigint")), F.lit(0)).cast("bigint").alias("rule_breaks"),
+        ).select(F.lit(name).alias("column_name"), "*")
+
+    return reduce(DataFrame.unionByName, map(profile, fact.columns))
 
 
 def segment_text_variants(fact: DataFrame, columns=SEGMENT_COLUMNS) -> DataFrame:

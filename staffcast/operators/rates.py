@@ -64,15 +64,15 @@ def turnover_rates_by_keys(
 ) -> DataFrame:
     """Weekly rates for each combination of several segment columns.
 
-    The segment label joins the key values with ``sep`` in key order. With
-    one key the result equals :func:`turnover_rates`.
+    The segment label joins the key values with ``sep`` in key order; distinct
+    combinations stay apart even if their labels are equal. With one key the result equals :func:`turnover_rates`.
     """
     keys = list(keys)
     cond = F.col("date").isNotNull()
     for k in keys:
         cond = cond & F.col(k).isNotNull()
-    rows = fact.where(cond).select(segment_label(keys, sep).alias("segment"), "date", "is_active", "is_terminated")
-    return with_rate(headcount_totals(rows, ["segment", "date"])).select(*RATE_COLUMNS)
+    totals = headcount_totals(fact.where(cond), [*keys, "date"])
+    return with_rate(totals).withColumn("segment", segment_label(keys, sep)).select(*RATE_COLUMNS)
 
 
 def turnover_rates_all_columns(fact: DataFrame, columns: Sequence[str] = SEGMENT_COLUMNS) -> DataFrame:

@@ -243,6 +243,53 @@ def roster_validation(employees: DataFrame) -> DataFrame:
     )
 
 
+
+def _whole_months(since: Column, until: Column) -> Column:
+    """Whole calendar months between two dates."""
+    months = (F.year(until) - F.year(since)) * 12 + F.month(until) - F.month(since)
+    return months - (F.dayofmonth(until) < F.dayofmonth(since)).cast("int")
+
+
+def retention_curves(
+    employees: DataFrame, variable: str = "management_level", start: str = "2019-01-14", end: str = "2024-12-30"
+) -> DataFrame:
+    """Share of hires still employed after each month of tenure, per value of one roster column.
+
+    An employee is at risk in the months of tenure that fall into the window
+    from ``start`` to ``end``, so current employees count as long as they were
+    seen, and service before the window doesn't. Retention is the running
+    product of the months' survival rates. Only entries and exits are summed
+    per month; employees are not multiplied by their months.
+    """
+    since, until = F.to_date(F.lit(start)), F.to_date(F.lit(end))
+    hire, leave = F.col("hire_date"), F.col("termination_date")
+    rows = current_roster(employees).where(
+        F.col(variable).isNotNull() & hire.isNotNull() & (hire <= until)
+        & (leave.isNull() | ((leave >= hire) & (leave >= since)))
+    )
+    first = _whole_months(hire, F.greatest(hire, since))
+    last = _whole_months(hire, F.least(leave, until))
+    left = F.coalesce(leave <= until, F.lit(False)).cast("bigint")
+    events = F.array(
+        F.struct(first.alias("m"), F.lit(1).alias("entered"), F.lit(0).cast("bigint").alias("leavers")),
+        F.struct(last.alias("m"), F.lit(0).alias("entered"), left.alias("leavers")),
+        F.struct((last + 1).alias("m"), F.lit(-1).alias("entered"), F.lit(0).cast("bigint").alias("leavers")),
+    )
+    changes = rows.select(F.col(variable).alias("segment"), F.explode(events).alias("e")).groupBy(
+        "segment", F.col("e.m").alias("tenure_month")
+    ).agg(F.sum("e.entered").alias("change"), F.sum("e.leavers").alias("leavers"))
+    months = changes.groupBy("segment").agg(F.max("tenure_month").alias("top")).select(
+        "segment", F.explode(F.sequence(F.lit(0), "top")).alias("tenure_month"))
+    so_far = Window.partitionBy("segment").orderBy("tenure_month")
+    filled = months.join(changes, ["segment", "tenure_month"], "left").select(
+        "segment", "tenure_month", F.coalesce("leavers", F.lit(0)).alias("leavers"),
+        F.sum(F.coalesce("change", F.lit(0))).over(so_far).cast("bigint").alias("at_risk"),
+    ).where("at_risk > 0")
+    return filled.select(
+        "segment", "tenure_month", "at_risk", "leavers",
+        F.product(1 - F.col("leavers") / F.col("at_risk")).over(so_far).alias("retention"),
+    )
+
 BUILD_WEEKLY_HEADCOUNT_SQL = """
 WITH r AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY employee_id ORDER BY updated_at DESC) AS rn
@@ -346,3 +393,23 @@ UNION ALL SELECT employee_id, updated_at, 'reason_without_termination' FROM e
   WHERE termination_date IS NULL AND termination_reason IS NOT NULL
 UNION ALL SELECT employee_id, updated_at, 'stale_version' FROM e WHERE updated_at < latest
 """
+
+RETENTION_CURVES_SQL = """
+WITH r AS (
+  SELECT *, greatest(hire_date, DATE '2019-01-14') AS since,
+         least(coalesce(termination_date, DATE '2024-12-30'), DATE '2024-12-30') AS until
+  FROM (SELECT *, row_number() OVER (PARTITION BY employee_id ORDER BY updated_at DESC) AS rn FROM employees)
+  WHERE rn = 1 AND management_level IS NOT NULL AND hire_date <= DATE '2024-12-30'
+    AND (termination_date IS NULL OR (termination_date >= hire_date AND termination_date >= DATE '2019-01-14'))),
+b AS (
+  SELECT management_level AS segment, termination_date <= DATE '2024-12-30' AS gone,
+         (year(since) - year(hire_date)) * 12 + month(since) - month(hire_date) - CASE WHEN day(since) < day(hire_date) THEN 1 ELSE 0 END AS lo,
+         (year(until) - year(hire_date)) * 12 + month(until) - month(hire_date) - CASE WHEN day(until) < day(hire_date) THEN 1 ELSE 0 END AS hi
+  FROM r),
+b2 AS (SELECT segment, gone, hi, unnest(generate_series(lo, hi)) AS m FROM b),
+c AS (
+  SELECT segment, CAST(m AS INTEGER) AS tenure_month, count(*) AS at_risk,
+         CAST(sum(CASE WHEN gone AND m = hi THEN 1 ELSE 0 END) AS BIGINT) AS leavers
+  FROM b2 GROUP BY 1, 2)
+SELECT *, product(1 - leavers / at_risk) OVER (PARTITION BY segment ORDER BY tenure_month) AS retention FROM c
+"""

@@ -73,6 +73,26 @@ def prepare_history(rates: DataFrame, metric: str = "turnover_rate", nonpositive
     return series.select(*HISTORY_COLUMNS)
 
 
+def calendar_weeks(rates: DataFrame, metric: str = "turnover_rate") -> DataFrame:
+    """One row for each segment and week between its first and last: ``value`` and whether it was ``observed``.
+
+    A date that isn't a Monday belongs to the next one; of several dates of one
+    week the one with the most active people counts. A week without a value
+    repeats the last one before it.
+    """
+    monday = F.next_day(F.date_sub("date", 1), "Mon")
+    weeks = rates.where(F.col(metric).isNotNull()).groupBy("segment", monday.alias("date")).agg(
+        F.max_by(F.col(metric).cast("double"), F.struct("active", "date")).alias("value")
+    )
+    span = weeks.groupBy("segment").agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    dates = span.select("segment", F.explode(F.expr("sequence(first, last, interval 7 days)")).alias("date"))
+    so_far = Window.partitionBy("segment").orderBy("date")
+    return dates.join(weeks, ["segment", "date"], "left").select(
+        "segment", "date", F.last("value", ignorenulls=True).over(so_far).alias("value"),
+        F.col("value").isNotNull().alias("observed"),
+    )
+
+
 def prepare_series(
     fact: DataFrame, variable: str = "management_level", metric: str = "turnover_rate", nonpositive: str = "drop"
 ) -> DataFrame:

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from staffcast.functions.columns import calendar_parts, iso_week
 from staffcast.operators import models as M
 from staffcast.operators.series import (
+    calendar_weeks,
     forecast_calendar_weights,
     forecast_origin,
     future_calendar,
@@ -34,6 +35,7 @@ from staffcast.operators.series import (
 )
 from staffcast.operators.rates import turnover_rates, turnover_rates_all_columns
 from staffcast.session import work_dir
+from staffcast.sources.tables import EXTRACT_COLUMNS, REQUIRED_FACT_COLUMNS, read_extract
 
 REPORT_COLUMNS = [
     "date", "year_num", "week_num", "predicted_value", "{metric}", "feature", "version", "aic",
@@ -45,7 +47,10 @@ class ForecastRun:
     """The shared, checkpointed intermediate results of one forecast run.
 
     Building it computes the history and the leaderboard once; every report,
-    score and chart of the run reads from it.
+    score and chart of the run reads from it. With ``every_week`` the history
+    has one row for each calendar week, those at zero included (at half the
+    segment's smallest positive value, as zero has no log); planning needs
+    this, since a model of the other weeks alone forecasts too high.
     """
 
     def __init__(
@@ -55,6 +60,7 @@ class ForecastRun:
         orders: Sequence[tuple[int, int, int]] = M.DEFAULT_ORDERS,
         horizon: int = 52,
         segment: str | None = None,
+        every_week: bool = False,
     ):
         if segment is not None:
             rates = rates.where(F.col("segment") == F.lit(segment))
@@ -62,7 +68,13 @@ class ForecastRun:
         work_dir(spark)
         self.metric = metric
         self.horizon = horizon
-        self.history = prepare_history(rates, metric).checkpoint(eager=True)
+        if every_week:
+            weeks = calendar_weeks(rates, metric).checkpoint(eager=True)
+            self.observed = weeks.where("observed").select("segment", "date", F.col("value").alias(metric))
+            rates = weeks.withColumnRenamed("value", metric)
+        else:
+            self.observed = rates.select("segment", "date", F.col(metric).cast("double").alias(metric))
+        self.history = prepare_history(rates, metric, "floor" if every_week else "drop").checkpoint(eager=True)
         self.board = M.search_arima(self.history, orders)
         self.best = M.best_models(self.board)
         self._forecast = None
@@ -195,6 +207,9 @@ def forecast_report(run: ForecastRun, run_date: dt.date | str | None = None) ->
 def forecast_report_corrected(run: ForecastRun, run_date: dt.date | str | None = None) -> DataFrame:
     """The forecast report with corrected alignment, for planning use.
 
+    The run should have been built with ``every_week``. Weeks that were
+    observed already show their actual value.
+
     * step 1 is the week after the origin;
     * log differences are accumulated: ``exp(log y[T] + sum of forecasts to h)``,
       with the 95% bounds of the accumulated sum giving a prediction interval;
@@ -229,8 +244,7 @@ def forecast_report_corrected(run: ForecastRun, run_date: dt.date | str | None =
     level_se = F.col("stderr_level")
     se = _level_stderr(run)
     j = j.join(se, ["segment", "step"], "left")
-    actual = run.history.select("segment", "date", F.col("value").alias(run.metric))
-    j = j.join(actual, ["segment", "date"], "left")
+    j = j.join(run.observed, ["segment", "date"], "left")
     r2 = corrected_r2(run.history, run.fitted, run.best)
     labels = run.best.select("segment", "version", F.bround("aic", 3).alias("aic"))
     j = j.join(labels, "segment").join(r2.select("segment", "r2_score"), "segment", "left")
@@ -295,32 +309,38 @@ def backtest(
 ) -> DataFrame:
     """Hold out each segment's last ``holdout_weeks`` weeks, fit on the rest, score the forecasts.
 
-    The model is selected and fitted on the training weeks only. Forecast
+    Every calendar week is one step, weeks at zero included. The model is
+    selected and fitted on the training weeks only. Forecast
     log differences are accumulated from the last training value, and each
     held-out week is compared with the forecast for its date. Per segment:
-    the chosen order, training and test sizes, RMSE, MAE, MAPE and R-squared
+    the chosen order, training and test sizes, RMSE, MAE, MAPE (over non-zero weeks) and R-squared
     on the metric scale, and the share of held-out weeks inside the 95% band.
     """
     spark = rates.sparkSession
     work_dir(spark)
-    history = prepare_history(rates, metric)
-    cut = history.groupBy("segment").agg(F.date_sub(F.max("date"), 7 * holdout_weeks).alias("cutoff"))
-    hist = history.join(cut, "segment")
-    train = hist.where(F.col("date") <= F.col("cutoff")).drop("cutoff").checkpoint(eager=True)
-    test = hist.where(F.col("date") > F.col("cutoff")).select("segment", "date", F.col("value").alias("actual"))
+    weeks = calendar_weeks(rates, metric).checkpoint(eager=True)
+    cut = weeks.groupBy("segment").agg(F.date_sub(F.max("date"), 7 * holdout_weeks).alias("cutoff"))
+    split = weeks.join(cut, "segment")
+    known = split.where(F.col("date") <= F.col("cutoff")).withColumnRenamed("value", metric)
+    train = prepare_history(known, metric, "floor").checkpoint(eager=True)
+    test = split.where((F.col("date") > F.col("cutoff")) & F.col("observed")).select(
+        "segment", "date", F.col("value").alias("actual"))
+    steps = holdout_weeks + 1  # the history ends a week before the cutoff
     board = M.search_arima(train, orders)
     best = M.best_models(board)
-    fc = M.forecast_models(train, best, holdout_weeks)
+    fc = M.forecast_models(train, best, steps)
     w = Window.partitionBy("segment").orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
-    origin = forecast_origin(train).select("segment", F.col("date").alias("origin"), F.col("log_value").alias("lo"))
-    integ = _integrated_stderr(train, best, holdout_weeks)
+    origin = forecast_origin(train)
+    dates = future_calendar(origin, steps, start_offset_weeks=1).select("segment", "step", "date")
+    integ = _integrated_stderr(train, best, steps)
     path = (
         fc.withColumn("cum", F.sum("forecast").over(w))
-        .join(origin, "segment")
+        .join(origin.select("segment", F.col("log_value").alias("lo")), "segment")
+        .join(dates, ["segment", "step"])
         .join(integ, ["segment", "step"], "left")
         .select(
             "segment",
-            F.date_add(F.col("origin"), F.col("step") * 7).alias("date"),
+            "date",
             F.exp(F.col("lo") + F.col("cum")).alias("predicted"),
             F.exp(F.col("lo") + F.col("cum") - 1.959964 * F.col("se")).alias("lower"),
             F.exp(F.col("lo") + F.col("cum") + 1.959964 * F.col("se")).alias("upper"),
@@ -331,7 +351,7 @@ def backtest(
         F.count("*").cast("int").alias("n_test"),
         F.sqrt(F.avg((F.col("actual") - F.col("predicted")) ** 2)).alias("rmse"),
         F.avg(F.abs(F.col("actual") - F.col("predicted"))).alias("mae"),
-        F.avg(F.abs(F.col("actual") - F.col("predicted")) / F.col("actual")).alias("mape"),
+        F.avg(F.abs(F.col("actual") - F.col("predicted")) / F.expr("nullif(actual, 0)")).alias("mape"),
         F.sum((F.col("actual") - F.col("predicted")) ** 2).alias("ss_res"),
         (F.var_pop("actual") * F.count("*")).alias("ss_tot"),
         F.avg(F.col("actual").between(F.col("lower"), F.col("upper")).cast("double")).alias("coverage_95"),
@@ -365,16 +385,39 @@ def _rates(spark: SparkSession, base_dir: str, variable: str = "management_level
     return _fact_rates(read_table(spark, base_dir, "weekly_headcount"), variable)
 
 
-def default_run(spark: SparkSession, base_dir: str, orders=M.DEFAULT_ORDERS) -> ForecastRun:
-    return ForecastRun(_rates(spark, base_dir), orders=orders)
+def default_run(
+    spark: SparkSession, base_dir: str, variable: str = "management_level", metric: str = "turnover_rate",
+    feature: str | None = None, every_week: bool = False,
+) -> ForecastRun:
+    """A run over one segment column and metric of a folder's headcount fact, or over one ``feature`` of it."""
+    return ForecastRun(_rates(spark, base_dir, variable), metric, segment=feature, every_week=every_week)
+
+
+def forecast_report_job(
+    spark: SparkSession, base_dir: str, variable: str = "management_level", metric: str = "turnover_rate",
+    feature: str | None = None, run_date: str | None = None,
+) -> DataFrame:
+    return forecast_report(default_run(spark, base_dir, variable, metric, feature), run_date)
 
 
-def forecast_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return forecast_report(default_run(spark, base_dir))
+def forecast_report_corrected_job(
+    spark: SparkSession, base_dir: str, variable: str = "management_level", metric: str = "turnover_rate",
+    feature: str | None = None, run_date: str | None = None,
+) -> DataFrame:
+    run = default_run(spark, base_dir, variable, metric, feature, every_week=True)
+    return forecast_report_corrected(run, run_date)
 
 
-def forecast_report_corrected_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return forecast_report_corrected(default_run(spark, base_dir))
+def forecast_extract(
+    spark: SparkSession, path: str, column_map: dict[str, str] = EXTRACT_COLUMNS, variable: str = "location",
+    feature: str = "Orchard Gate Fulfillment Center", metric: str = "active", run_date: str | None = None,
+) -> DataFrame:
+    """The forecast report of one metric of one segment, straight from a CSV extract.
+
+    ``column_map`` gives the file's name of each headcount column.
+    """
+    fact = read_extract(spark, path, column_map, [variable, *REQUIRED_FACT_COLUMNS])
+    return forecast_report(ForecastRun(turnover_rates(fact, variable), metric, segment=feature), run_date)
 
 
 def forecast_year_overlay_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -428,7 +471,7 @@ def fit_arima_job(spark: SparkSession, base_dir: str, order=(0, 1, 0)) -> DataFr
     from staffcast.sources.tables import read_table
 
     history = prepare_series(read_table(spark, base_dir, "weekly_headcount"))
-    return M.fit_models(history, [tuple(order)], n_slices=1)
+    return M.fit_models(history, [tuple(order)])
 
 
 def arima_order_search_job(spark: SparkSession, base_dir: str) -> DataFrame:

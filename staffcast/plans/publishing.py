@@ -1,26 +1,24 @@
 """Jobs that read, write and maintain tables: loading, publishing, exports, merges, quarantines.
 
-Every table written here lives under the shared work folder named by
-``spark.checkpoint.dir`` (or a path the caller passes), and every write is
-rerunnable without deleting earlier files: published tables move to a new
-snapshot, splits to a new version, ingestion appends only unseen lines, and
-merges are idempotent.
+Jobs keep their tables in a folder of their own for each source (see
+:func:`staffcast.session.tables_root`), and every write is rerunnable without
+deleting earlier files: published and merged tables and splits move to a new
+version, ingestion appends only unseen lines.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffcast.operators import processes as proc
 from staffcast.operators import roster as ros
-from staffcast.operators.curation import curated_headcount
 from staffcast.operators.rates import turnover_rates
 from staffcast.operators.uploads import PARSED_COLUMNS, consolidated_turnover_rates, parse_uploads
 from staffcast.plans import forecast as fc
-from staffcast.session import scratch_path, work_dir
+from staffcast.session import scratch_path, tables_root
 from staffcast.sources import store
 from staffcast.sources.tables import (
     REPORTING_COLUMNS,
@@ -31,14 +29,14 @@ from staffcast.sources.tables import (
     table_path,
 )
 
+# Text keeps its outer spaces; quotes inside it are doubled.
+CSV_OPTIONS = {
+    "header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
 RATE_COLUMNS = ["segment", "date", "active", "terminated", "turnover_rate"]
 RATE_SCHEMA = "segment STRING, date DATE, active BIGINT, terminated BIGINT, turnover_rate DOUBLE"
 
 
-def tables_root(spark: SparkSession) -> str:
-    return f"{work_dir(spark)}/tables"
-
-
 # --------------------------------------------------------------------------
 # Loading the fact from a database table
 
@@ -64,6 +62,8 @@ def register_source_table(spark: SparkSession, base_dir: str, name: str) -> str:
 
 
 def load_weekly_headcount_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    # The catalog table has every declared column, so the files themselves are checked.
+    require_columns(spark.read.parquet(table_path(base_dir, "weekly_headcount")))
     return load_weekly_headcount(spark, register_source_table(spark, base_dir, "weekly_headcount"))
 
 
@@ -89,7 +89,7 @@ def publish_turnover_rates(
 
 
 def publish_turnover_rates_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    root = f"{tables_root(spark)}/published_turnover_rates"
+    root = f"{tables_root(spark, base_dir)}/published_turnover_rates"
     return publish_turnover_rates(
         read_table(spark, base_dir, "weekly_headcount"), root, store.table_name_for(root, "turnover_rates")
     )
@@ -101,26 +101,31 @@ def split_segments(rates: DataFrame, root: str) -> DataFrame:
     Each write goes to a new version folder under ``root``, partitioned by
     segment; readers use the newest version, so a rewrite replaces the
     earlier output without appending to it, and a reader filtering on one
-    segment touches only that segment's folder.
+    segment touches only that segment's folder. Folders are named by a key, as
+    a folder name can't tell an empty text from null.
     """
     path = store.new_version_path(root)
-    rates.repartition("segment").write.mode("errorifexists").partitionBy("segment").parquet(path)
+    keyed = rates.withColumn("segment_key", segment_key(F.col("segment")))
+    keyed.repartition("segment_key").write.mode("errorifexists").partitionBy("segment_key").parquet(path)
     return read_segments(rates.sparkSession, root)
 
 
+def segment_key(segment: Column) -> Column:
+    """The folder key of a segment value: its text after a colon; null stays null."""
+    return F.concat(F.lit(":"), segment)
+
+
 def read_segments(spark: SparkSession, root: str, segment: str | None = None) -> DataFrame:
     """Read the newest split of a rate table, optionally one segment only."""
-    # The declared schema types the partition column as text, so values such
-    # as "007" come back exactly as stored instead of being inferred as numbers.
-    df = spark.read.schema(RATE_SCHEMA).parquet(store.latest_version_path(spark, root))
+    df = spark.read.schema(RATE_SCHEMA + ", segment_key STRING").parquet(store.latest_version_path(spark, root))
     if segment is not None:
-        df = df.where(F.col("segment") == segment)
+        df = df.where(F.col("segment_key") == segment_key(F.lit(segment)))
     return df.select(*RATE_COLUMNS)
 
 
 def split_segments_job(spark: SparkSession, base_dir: str) -> DataFrame:
     rates = turnover_rates(read_table(spark, base_dir, "weekly_headcount"))
-    return split_segments(rates, f"{tables_root(spark)}/rates_by_segment")
+    return split_segments(rates, f"{tables_root(spark, base_dir)}/rates_by_segment")
 
 
 # --------------------------------------------------------------------------
@@ -129,14 +134,14 @@ def split_segments_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def export_forecast_report(report: DataFrame, path: str, fmt: str = "csv") -> DataFrame:
     """Export a report as files with one folder per segment (``feature``) at a new path."""
-    writer = report.repartition("feature").write.mode("errorifexists").partitionBy("feature")
+    keyed = report.withColumn("segment_key", segment_key(F.col("feature")))
+    writer = keyed.repartition("segment_key").write.mode("errorifexists").partitionBy("segment_key")
     if fmt == "csv":
-        writer = writer.option("header", "true")
+        writer = writer.options(**CSV_OPTIONS)
     writer.format(fmt).save(path)
-    # Reading with the report's own schema keeps the segment folder names as text.
-    reader = report.sparkSession.read.format(fmt).schema(report.schema)
+    reader = report.sparkSession.read.format(fmt).schema(keyed.schema)
     if fmt == "csv":
-        reader = reader.option("header", "true")
+        reader = reader.options(**CSV_OPTIONS)
     return reader.load(path).select(*report.columns)
 
 
@@ -160,7 +165,7 @@ def publish_forecast_report(report: DataFrame, path: str, table: str | None = No
 
 
 def publish_forecast_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    path = f"{tables_root(spark)}/published_forecast_report"
+    path = f"{tables_root(spark, base_dir)}/published_forecast_report"
     return publish_forecast_report(
         fc.forecast_report_job(spark, base_dir), path, table=store.table_name_for(path, "forecast_report")
     )
@@ -185,7 +190,8 @@ def ingest_uploads(lines: DataFrame, curated_path: str, quarantine_path: str) ->
 
 def ingest_headcount_uploads_job(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = read_table(spark, base_dir, "headcount_uploads")
-    return ingest_uploads(lines, scratch_path(spark, "upload_headcount"), scratch_path(spark, "upload_quarantine"))
+    root = tables_root(spark, base_dir)
+    return ingest_uploads(lines, f"{root}/upload_headcount", f"{root}/upload_quarantine")
 
 
 def consolidated_turnover_rates_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -198,88 +204,56 @@ def consolidated_turnover_rates_job(spark: SparkSession, base_dir: str) -> DataF
 # Merges of restated loads
 
 
-def merge_headcount_loads(
-    loads: DataFrame, path: str, load_col: F.Column | None = None
-) -> DataFrame:
-    """Apply headcount loads, oldest first, to the curated fact at ``path``.
+def merge_headcount_loads(loads: DataFrame, root: str) -> DataFrame:
+    """Merge headcount loads into the curated fact under ``root`` and return it.
 
-    Loads are identified by ``load_col`` (default: the calendar year in which
-    rows reached the warehouse). Each load is merged by id, the greatest
-    ``loaded_at`` winning, into the week partitions it touches; applied loads
-    are logged, so a restarted job continues with the first unfinished one.
+    One row per ``id`` stays, the version with the greatest ``loaded_at``, even
+    if a restatement changed its date. The loads are read once, whatever their
+    number; pass only the new ones to spare reading old ones again. Loads may
+    come in any order and more than once.
     """
-    spark = loads.sparkSession
-    load_col = load_col if load_col is not None else F.date_format("loaded_at", "yyyy")
-    keyed = loads.withColumn("_load", load_col.cast("string"))
-    ids = sorted(r._load for r in keyed.select("_load").distinct().collect() if r._load is not None)
-    done = store.applied_loads(spark, path)
-    for load_id in ids:
-        if load_id in done:
-            continue
-        batch = keyed.where(F.col("_load") == load_id).drop("_load")
-        store.merge_latest(batch, path, "id", "loaded_at", "week", F.col("date"))
-        store.record_load(spark, path, load_id)
-    return spark.read.parquet(path).drop("week")
+    return store.merge_latest(loads, root, "id", "loaded_at")
 
 
 def merge_headcount_restatements_job(spark: SparkSession, base_dir: str) -> DataFrame:
     fact = read_table(spark, base_dir, "weekly_headcount")
-    out = merge_headcount_loads(fact, scratch_path(spark, "curated_headcount"))
-    return out.select(*fact.columns)
+    return merge_headcount_loads(fact, f"{tables_root(spark, base_dir)}/curated_headcount")
 
 
-def upsert_roster(exports: DataFrame, path: str, buckets: int = 64, export_col: F.Column | None = None) -> DataFrame:
-    """Merge roster exports into the current roster, one row per employee.
+def upsert_roster(exports: DataFrame, root: str) -> DataFrame:
+    """Merge roster exports into the current roster under ``root`` and return it.
 
-    The table is partitioned into hash buckets of employee_id, so an export
-    rewrites only the buckets of the employees it contains. Exports are
-    identified by the day of ``updated_at`` unless ``export_col`` says
-    otherwise; applied exports are logged for restarts.
+    One row per employee stays, the version exported last. Exports may come in
+    any order and more than once.
     """
-    spark = exports.sparkSession
-    export_col = export_col if export_col is not None else F.date_format("updated_at", "yyyy")
-    keyed = exports.withColumn("_export", export_col.cast("string"))
-    ids = sorted(r._export for r in keyed.select("_export").distinct().collect() if r._export is not None)
-    done = store.applied_loads(spark, path)
-    bucket = F.pmod(F.xxhash64("employee_id"), F.lit(buckets)).cast("int")
-    for export_id in ids:
-        if export_id in done:
-            continue
-        batch = keyed.where(F.col("_export") == export_id).drop("_export")
-        store.merge_latest(batch, path, "employee_id", "updated_at", "bucket", bucket)
-        store.record_load(spark, path, export_id)
-    return spark.read.parquet(path).drop("bucket")
+    return store.merge_latest(exports, root, "employee_id", "updated_at")
 
 
 def roster_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    employees = read_table(spark, base_dir, "employees")
-    return upsert_roster(employees, scratch_path(spark, "roster")).select(*employees.columns)
+    return upsert_roster(read_table(spark, base_dir, "employees"), f"{tables_root(spark, base_dir)}/roster")
 
 
 # --------------------------------------------------------------------------
 # Validation with quarantine tables
 
 
-def quarantine(failures: DataFrame, path: str) -> DataFrame:
-    """Write failing records to a new quarantine table at ``path`` and read them back."""
+def quarantine(failures: DataFrame, root: str) -> DataFrame:
+    """Write failing records as the newest version of a quarantine table and read them back."""
+    path = store.new_version_path(root)
     failures.write.mode("errorifexists").parquet(path)
     return failures.sparkSession.read.parquet(path)
 
 
 def roster_validation_job(spark: SparkSession, base_dir: str) -> DataFrame:
     failures = ros.roster_validation(read_table(spark, base_dir, "employees"))
-    return quarantine(failures, scratch_path(spark, "roster_quarantine"))
+    return quarantine(failures, f"{tables_root(spark, base_dir)}/roster_quarantine")
 
 
 def process_validation_job(spark: SparkSession, base_dir: str) -> DataFrame:
     failures = proc.process_validation(
         read_table(spark, base_dir, "business_processes"), read_table(spark, base_dir, "employees")
     )
-    return quarantine(failures, scratch_path(spark, "process_quarantine"))
-
-
-def curated_fact(spark: SparkSession, base_dir: str) -> DataFrame:
-    return curated_headcount(read_table(spark, base_dir, "weekly_headcount"))
+    return quarantine(failures, f"{tables_root(spark, base_dir)}/process_quarantine")
 
 
 # Equivalent SQL (DuckDB dialect) for the loading job, used to cross-check it.

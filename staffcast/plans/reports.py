@@ -176,3 +176,7 @@ def forecast_calendar_weights_job(spark: SparkSession, base_dir: str) -> DataFra
 
 def headcount_movement_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return rates.headcount_movement(_fact(spark, base_dir))
+
+
+def retention_curves_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return roster.retention_curves(read_table(spark, base_dir, "employees"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import hashlib
 import tempfile
 import uuid
 
@@ -45,8 +45,15 @@ def task_slots(spark: SparkSession) -> int:
     return max(int(spark.sparkContext.defaultParallelism), 1)
 
 
-def ensure_dir(path: str) -> str:
-    """Create a local folder if the path is local; remote paths are left to Spark."""
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+def tables_root(spark: SparkSession, source: str) -> str:
+    """Where the tables that jobs keep for one source folder live.
+
+    ``spark.staffcast.tables.dir`` names their root, which outlives the
+    application, so a later run resumes where this one stopped. Without it they
+    live in the work folder and are found again by this application only.
+    """
+    key = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    configured = spark.conf.get("spark.staffcast.tables.dir", None)
+    if configured:
+        return f"{configured.rstrip('/')}/{key}"
+    return f"{work_dir(spark)}/tables/{spark.sparkContext.applicationId}/{key}"

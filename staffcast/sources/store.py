@@ -1,20 +1,12 @@
-"""Partitioned Parquet tables on shared storage: replace, merge and publish.
+"""Parquet tables on shared storage that are merged, published and appended to.
 
 Without a transactional table format, the safe Spark idioms are used:
 
+* **version**: a merged or published table is written whole into a new folder;
+  readers take the newest folder that Spark has finished, so a stop in the
+  middle of a write loses nothing and no earlier file is deleted;
 * **replace**: dynamic partition overwrite, so a write replaces exactly the
   partitions present in the new data and a rerun never appends twice;
-* **merge**: read the touched partitions, union the new rows, keep the latest
-  version per key, checkpoint the result (to cut the read of the files being
-  replaced out of the lineage) and overwrite those partitions;
-* **log**: a small sibling table records which loads were applied, so a
-  restarted job skips finished loads and safely re-applies an interrupted one
-  (merges are idempotent).
-
-* **snapshot**: a published table is rewritten into a new folder (rows of
-  the current snapshot that are kept, plus the new rows) and the catalog name
-  is pointed at it, so readers switch atomically and no earlier file is
-  deleted;
 * **append-new**: rows whose key already exists are skipped, so a rerun adds
   nothing.
 
@@ -35,8 +27,6 @@ from pyspark.sql.utils import AnalysisException
 
 from staffcast.operators.curation import latest_version
 
-LOG_SUFFIX = "__applied_loads"
-
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -53,8 +43,12 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str],
     w.format(fmt).save(path)
 
 
-def read_table_at(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    if not path_exists(spark, path):
+def read_table_at(spark: SparkSession, path: str | None, schema=None) -> DataFrame | None:
+    """The table at ``path``, or None if there is none yet.
+
+    Without a ``schema`` the columns of partition folders get inferred types.
+    """
+    if path is None or not path_exists(spark, path):
         return None
     reader = spark.read
     if schema is not None:
@@ -65,55 +59,19 @@ def read_table_at(spark: SparkSession, path: str, schema=None) -> DataFrame | No
         return None
 
 
-def merge_latest(
-    batch: DataFrame,
-    path: str,
-    key: str | list[str],
-    order_col: str,
-    partition_col: str,
-    partition_expr: Column,
-) -> None:
-    """Upsert ``batch`` into the table at ``path``: per key, the greatest ``order_col`` wins.
+def merge_latest(batch: DataFrame, root: str, key: str, order_col: str) -> DataFrame:
+    """Upsert ``batch`` into the table under ``root``: per key, the greatest ``order_col`` wins.
 
-    Only the partitions the batch touches are read and rewritten. Merging the
-    same batch twice, or batches in any order, gives the same table. Each key
-    must map to one partition value (for the headcount fact, an id's week).
+    The current version and the batch are read once each and written as a new
+    version. Merging a batch twice, or batches in any order, gives the same
+    table. Returns the merged table.
     """
     spark = batch.sparkSession
-    staged = batch.withColumn(partition_col, partition_expr)
-    existing = read_table_at(spark, path)
-    if existing is not None:
-        old = existing.where(partition_filter(staged, partition_col))
-        staged = staged.unionByName(old.select(*staged.columns))
-    merged = latest_version(staged, key, order_col).checkpoint(eager=True)
-    replace_partitions(merged, path, [partition_col])
-
-
-def partition_filter(df: DataFrame, partition_col: str) -> Column:
-    """A filter on ``partition_col`` selecting exactly the partition values present in ``df``.
-
-    Partition values are weeks or hash buckets, so the distinct list is small
-    whatever the data volume; a literal list lets the reader prune folders.
-    """
-    values = [r[0] for r in df.select(partition_col).distinct().collect()]
-    present = [v for v in values if v is not None]
-    cond = F.col(partition_col).isin(present) if present else F.lit(False)
-    if len(present) < len(values):
-        cond = cond | F.col(partition_col).isNull()
-    return cond
-
-
-def applied_loads(spark: SparkSession, path: str) -> set[str]:
-    log = read_table_at(spark, path + LOG_SUFFIX)
-    if log is None:
-        return set()
-    return {r.load_id for r in log.select("load_id").distinct().collect()}
-
-
-def record_load(spark: SparkSession, path: str, load_id: str) -> None:
-    spark.createDataFrame([(load_id,)], "load_id string").withColumn(
-        "applied_at", F.current_timestamp()
-    ).write.mode("append").parquet(path + LOG_SUFFIX)
+    current = read_table_at(spark, latest_version_path(spark, root), batch.schema)
+    rows = batch if current is None else current.unionByName(batch)
+    path = new_version_path(root)
+    latest_version(rows, key, order_col).write.mode("errorifexists").parquet(path)
+    return spark.read.schema(batch.schema).parquet(path)
 
 
 def register(spark: SparkSession, name: str, path: str, partitioned: bool = False) -> None:
@@ -138,15 +96,18 @@ def new_version_path(root: str) -> str:
 
 
 def latest_version_path(spark: SparkSession, root: str) -> str | None:
-    """The newest version folder under ``root`` (see :func:`new_version_path`)."""
+    """The newest finished version folder under ``root`` (see :func:`new_version_path`)."""
     jvm = spark.sparkContext._jvm
     hroot = jvm.org.apache.hadoop.fs.Path(root)
     fs = hroot.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hroot):
         return None
-    names = [st.getPath().getName() for st in fs.listStatus(hroot) if st.isDirectory()]
-    names = sorted(n for n in names if n.startswith("v"))
-    return f"{root.rstrip('/')}/{names[-1]}" if names else None
+    names = sorted((st.getPath().getName() for st in fs.listStatus(hroot) if st.isDirectory()), reverse=True)
+    for name in names:
+        path = f"{root.rstrip('/')}/{name}"
+        if name.startswith("v") and path_exists(spark, f"{path}/_SUCCESS"):
+            return path
+    return None
 
 
 def publish_snapshot(
@@ -155,14 +116,15 @@ def publish_snapshot(
 ) -> str:
     """Publish ``new_rows`` to the catalog table ``name`` as a new snapshot folder.
 
-    Rows of the current snapshot matching ``keep`` are carried over; the
-    rest are replaced by ``new_rows``. The table name is then pointed at the
+    Rows of the newest snapshot folder matching ``keep`` are carried over; the
+    rest are replaced by ``new_rows``. The folders decide what is current, so
+    a lost catalog entry loses no rows; the table name is then pointed at the
     new folder (an external table, so dropping the old definition removes
     metadata only). Returns the new folder.
     """
     rows = new_rows
-    if keep is not None and spark.catalog.tableExists(name):
-        current = spark.table(name)
+    current = read_table_at(spark, latest_version_path(spark, root), new_rows.schema)
+    if keep is not None and current is not None:
         rows = current.where(keep).select(*new_rows.columns).unionByName(new_rows)
     path = new_version_path(root)
     writer = rows.write.mode("errorifexists")
@@ -179,11 +141,11 @@ def publish_snapshot(
 def append_new(df: DataFrame, path: str, key: str, partition_col: str) -> None:
     """Append the rows of ``df`` whose ``key`` is not yet in the table at ``path``.
 
-    Only the partitions that ``df`` touches are read for the check.
+    The semi-join on ``partition_col`` lets Spark read only the partitions that
+    ``df`` touches, however many there are.
     """
-    spark = df.sparkSession
-    existing = read_table_at(spark, path)
-    if existing is not None:
-        seen = existing.where(partition_filter(df, partition_col)).select(key)
-        df = df.join(seen, key, "left_anti")
+    stored = read_table_at(df.sparkSession, path, df.schema)
+    if stored is not None:
+        touched = stored.join(df.select(partition_col).distinct(), partition_col, "left_semi")
+        df = df.join(touched.select(key), key, "left_anti")
     df.write.mode("append").partitionBy(partition_col).parquet(path)

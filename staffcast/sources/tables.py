@@ -8,7 +8,8 @@ filter pushdown still reach the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 SCHEMAS: dict[str, str] = {
     "weekly_headcount": (
@@ -66,11 +67,17 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one table of a folder of Parquet tables with its declared schema."""
-    reader = spark.read
+    """Read one table of a folder of Parquet tables with its declared schema.
+
+    A declared column that the files lack would read as null; for the headcount
+    fact's required columns that is an error instead.
+    """
+    reader, path = spark.read, table_path(base_dir, name)
+    if name == "weekly_headcount":
+        require_columns(reader.parquet(path))
     if name in SCHEMAS:
-        reader = reader.schema(schema_of(name))
-    return reader.parquet(table_path(base_dir, name))
+        reader = spark.read.schema(schema_of(name))
+    return reader.parquet(path)
 
 
 def read_files(spark: SparkSession, path: str, name: str, fmt: str = "parquet", **options) -> DataFrame:
@@ -86,6 +93,35 @@ def read_files(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
     return reader.load(path)
 
 
+# The warehouse's names of the headcount columns, as its extracts carry them.
+EXTRACT_COLUMNS = {
+    "id": "ID", "date": "Date", "employee_id": "EmployeeId", "job_profile": "JobProfile", "job_family": "JobFamily",
+    "cost_center": "CostCenter", "worker_type": "WorkerType", "management_level": "ManagementLevel",
+    "time_type": "TimeType", "location": "Location", "location_state": "LocationState", "hire_date": "HireDate",
+    "termination_date": "TerminationDate", "tenure": "LengthOfServiceInMonthsFromHireDate",
+    "is_active": "IsActiveHC", "is_terminated": "IsTerminatedHC",
+}
+
+
+def read_extract(spark: SparkSession, path: str, column_map: dict[str, str], needed: list[str]) -> DataFrame:
+    """Read the ``needed`` headcount columns of a CSV extract with a header line.
+
+    ``column_map`` gives the file's name of each column; their order in the
+    file doesn't matter. Text stays as it is, with empty quotes for an empty
+    text and nothing for null, and quotes inside a text doubled.
+    """
+    options = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true"}
+    header = spark.read.options(**options).csv(path).columns
+    missing = [column_map.get(c, c) for c in needed if column_map.get(c, c) not in header]
+    if missing:
+        raise ValueError(f"the extract lacks required columns: {', '.join(missing)}")
+    types = {f.name: f.dataType for f in schema_of("weekly_headcount").fields}
+    names = {column_map.get(c, c): c for c in dict.fromkeys(needed)}
+    schema = StructType([StructField(h, types[names[h]] if h in names else StringType()) for h in header])
+    rows = spark.read.schema(schema).options(**options).csv(path)
+    return rows.select(*[F.col(f"`{h}`").alias(c) for h, c in names.items()])
+
+
 def require_columns(df: DataFrame, columns=REQUIRED_FACT_COLUMNS) -> DataFrame:
     """Fail fast when a column the rates depend on is missing."""
     missing = [c for c in columns if c not in df.columns]

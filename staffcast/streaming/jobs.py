@@ -2,13 +2,9 @@
 
 Sources are file streams: new files landing in a folder are picked up once
 each (the file source records processed files in its checkpoint). Sinks are
-exactly-once in one of two ways:
-
-* Spark's own file sink with its commit log (process exports), or
-* ``foreachBatch`` writes that are idempotent per micro-batch: partials are
-  written under the batch id, merges keep the latest version, and ingestion
-  appends only unseen lines, so a batch replayed after a crash leaves the
-  same tables.
+``foreachBatch`` writes that are idempotent per micro-batch: counts are written
+under the batch id, and ingestion appends only unseen rows, so a batch replayed
+after a crash leaves the same tables.
 
 Every query runs with a checkpoint location; restarting with the same
 checkpoint and output paths resumes where the last run stopped.
@@ -20,13 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffcast.functions.columns import rate
-from staffcast.operators.rates import turnover_rates
-from staffcast.operators.uploads import PARSED_COLUMNS
+from staffcast.operators.curation import latest_version
+from staffcast.operators.uploads import parse_uploads
 from staffcast.plans.publishing import ingest_uploads
+from staffcast.session import tables_root
 from staffcast.sources import store
 from staffcast.sources.tables import schema_of
 
-RATE_COLUMNS = ["segment", "date", "active", "terminated", "turnover_rate"]
+
+PROCESS_BUCKETS = 64
 
 
 def file_stream(
@@ -54,34 +52,71 @@ def stream_turnover_rates(
 ) -> DataFrame:
     """Keep weekly turnover rates current as headcount loads stream in.
 
-    Each micro-batch is merged into the curated fact by id (the greatest
-    ``loaded_at`` wins, so a restated row replaces its earlier version and
-    withdraws its contribution); then the rates of exactly the weeks the
-    batch touched are recomputed from the curated fact and replace those
-    weeks in the published rate table. Both steps are idempotent, so a
-    replayed batch never double counts.
+    Each micro-batch adds the counts of its rows and withdraws those of the
+    versions they replace, wherever these counted: a restatement may move a row
+    to another week or segment, or out of all. Only the few columns that count
+    are kept of each version. The rates of the groups that changed are then
+    published. Everything is written under the batch id and reads earlier
+    batches only, so a replayed batch leaves the same tables.
     """
     spark = source.sparkSession
-    curated = f"{out_dir}/curated"
-    published = f"{out_dir}/rates"
+    versions, changes, published = f"{out_dir}/versions", f"{out_dir}/changes", f"{out_dir}/rates"
+    counted = ["segment", "date", "active", "terminated"]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        if batch.isEmpty():
-            batch.unpersist()
+        new = latest_version(batch, "id", "loaded_at").select(
+            "id", "loaded_at", F.col(variable).cast("string").alias("segment"), "date",
+            F.coalesce(F.col("is_active"), F.lit(0)).cast("bigint").alias("active"),
+            F.coalesce(F.col("is_terminated"), F.lit(0)).cast("bigint").alias("terminated"),
+        )
+        new = new.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        before = store.read_table_at(spark, versions, new.schema)
+        if before is None:
+            old, winners = new.limit(0), new
+        else:
+            earlier = before.where(F.col("batch_id") < batch_id).join(new.select("id"), "id", "left_semi")
+            old = latest_version(earlier, "id", "loaded_at").select(*new.columns)
+            replaced = old.select("id", F.col("loaded_at").alias("old_loaded_at"))
+            winners = new.join(replaced, "id", "left").where(
+                F.col("old_loaded_at").isNull() | (F.col("loaded_at") > F.col("old_loaded_at"))
+            ).select(*new.columns)
+        store.replace_partitions(winners, versions, ["batch_id"])
+        winners = spark.read.schema(new.schema).parquet(versions).where(F.col("batch_id") == batch_id)
+        withdrawn = old.join(winners.select("id"), "id", "left_semi")
+        signed = winners.select(*counted, F.lit(1).cast("bigint").alias("n")).unionByName(
+            withdrawn.select("segment", "date", (-F.col("active")).alias("active"),
+                             (-F.col("terminated")).alias("terminated"), F.lit(-1).cast("bigint").alias("n"))
+        ).where(F.col("segment").isNotNull() & F.col("date").isNotNull())
+        delta = _sum_counts(signed).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        store.replace_partitions(delta, changes, ["batch_id"])
+        if not store.path_exists(spark, f"{changes}/batch_id={batch_id}"):
             return
-        store.merge_latest(batch, curated, "id", "loaded_at", "week", F.col("date"))
-        weeks = batch.select(F.col("date").alias("week")).where(F.col("week").isNotNull())
-        current = spark.read.parquet(curated).where(store.partition_filter(weeks, "week")).drop("week")
-        fresh = turnover_rates(current, variable).withColumn("week", F.col("date"))
-        store.replace_partitions(fresh, published, ["week"])
-        batch.unpersist()
+        so_far = spark.read.schema(delta.schema).parquet(changes).where(F.col("batch_id") <= batch_id)
+        touched = so_far.where(F.col("batch_id") == batch_id).select("segment", "date")
+        fresh = _sum_counts(so_far.join(touched, ["segment", "date"], "left_semi"))
+        store.replace_partitions(fresh.withColumn("batch_id", F.lit(batch_id).cast("bigint")), published, ["batch_id"])
 
     _run(
         source.writeStream.foreachBatch(apply).option("checkpointLocation", f"{out_dir}/_checkpoint"),
         available_now,
     )
-    return spark.read.parquet(published).select(*RATE_COLUMNS)
+    return current_rates(spark, published)
+
+
+def _sum_counts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("segment", "date").agg(*[F.sum(c).alias(c) for c in ("active", "terminated", "n")])
+
+
+def current_rates(spark: SparkSession, path: str) -> DataFrame:
+    """The rates last published for each segment and week; groups left without rows are gone."""
+    schema = "segment STRING, date DATE, active BIGINT, terminated BIGINT, n BIGINT, batch_id BIGINT"
+    rows = store.read_table_at(spark, path, schema)
+    if rows is None:
+        rows = spark.createDataFrame([], schema)
+    last = rows.groupBy("segment", "date").agg(F.max_by(F.struct("active", "terminated", "n"), "batch_id").alias("r"))
+    return last.where(F.col("r.n") > 0).select("segment", "date", "r.active", "r.terminated").withColumn(
+        "turnover_rate", rate(F.col("terminated"), F.col("active"))
+    )
 
 
 def stream_turnover_rates_on_time(
@@ -180,64 +215,63 @@ def stream_headcount_uploads(source: DataFrame, out_dir: str, available_now: boo
         source.writeStream.foreachBatch(apply).option("checkpointLocation", f"{out_dir}/_checkpoint"),
         available_now,
     )
-    good = spark.read.parquet(curated).withColumn("error", F.lit(None).cast("string"))
-    parts = [good.select(*PARSED_COLUMNS)]
-    if store.path_exists(spark, quarantine):
-        parts.append(spark.read.parquet(quarantine).select(*PARSED_COLUMNS))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    schema = parse_uploads(spark.createDataFrame([], schema_of("headcount_uploads"))).schema
+    out = spark.createDataFrame([], schema)
+    for path in (curated, quarantine):
+        # The declared schema keeps file names such as "007" as text.
+        part = store.read_table_at(spark, path, schema)
+        out = out if part is None else out.unionByName(part)
     return out
 
 
 def stream_business_processes(source: DataFrame, out_dir: str, available_now: bool = True) -> DataFrame:
     """Keep each business process once in a clean table, however often it is re-exported.
 
-    Streaming deduplication on ``process_id`` keeps the seen ids in the
-    checkpointed state store, and the file sink commits each batch exactly
-    once, so a restart adds no process twice.
+    Each micro-batch is compared with the clean table, which is partitioned by
+    a hash of ``process_id``, so no state grows with the processes seen, and a
+    restart or a replayed batch adds no process twice.
     """
     spark = source.sparkSession
     clean = f"{out_dir}/clean"
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        bucket = F.pmod(F.xxhash64("process_id"), F.lit(PROCESS_BUCKETS)).cast("int")
+        store.append_new(batch.dropDuplicates(["process_id"]).withColumn("bucket", bucket), clean, "process_id", "bucket")
+
     _run(
-        source.dropDuplicates(["process_id"])
-        .writeStream.format("parquet")
-        .option("path", clean)
-        .option("checkpointLocation", f"{out_dir}/_checkpoint")
-        .outputMode("append"),
-        available_now,
+        source.writeStream.foreachBatch(apply).option("checkpointLocation", f"{out_dir}/_checkpoint"), available_now
     )
-    return spark.read.schema(schema_of("business_processes")).parquet(clean)
+    schema = schema_of("business_processes")
+    out = store.read_table_at(spark, clean, schema)
+    return spark.createDataFrame([], schema) if out is None else out.select(*schema.names)
 
 
 # --------------------------------------------------------------------------
 # Jobs over a folder of tables: the folder is the landing zone of the stream.
 
 
-def _stream_dir(spark: SparkSession, name: str) -> str:
-    from staffcast.session import scratch_path
-
-    return scratch_path(spark, name)
+def _stream_dir(spark: SparkSession, base_dir: str, name: str) -> str:
+    return f"{tables_root(spark, base_dir)}/{name}"
 
 
 def stream_turnover_rates_job(spark: SparkSession, base_dir: str) -> DataFrame:
     src = file_stream(spark, base_dir, "weekly_headcount", "weekly_headcount*.parquet")
-    return stream_turnover_rates(src, _stream_dir(spark, "stream_rates"))
+    return stream_turnover_rates(src, _stream_dir(spark, base_dir, "stream_rates"))
 
 
 def stream_turnover_rates_on_time_job(spark: SparkSession, base_dir: str) -> DataFrame:
     src = file_stream(spark, base_dir, "weekly_headcount", "weekly_headcount*.parquet")
-    return stream_turnover_rates_on_time(src, _stream_dir(spark, "stream_rates_on_time"))
+    return stream_turnover_rates_on_time(src, _stream_dir(spark, base_dir, "stream_rates_on_time"))
 
 
 def stream_headcount_uploads_job(spark: SparkSession, base_dir: str) -> DataFrame:
     src = file_stream(spark, base_dir, "headcount_uploads", "headcount_uploads*.parquet")
-    return stream_headcount_uploads(src, _stream_dir(spark, "stream_uploads"))
+    return stream_headcount_uploads(src, _stream_dir(spark, base_dir, "stream_uploads"))
 
 
 def stream_business_processes_job(spark: SparkSession, base_dir: str) -> DataFrame:
     src = file_stream(spark, base_dir, "business_processes", "business_processes*.parquet")
-    return stream_business_processes(src, _stream_dir(spark, "stream_processes"))
+    return stream_business_processes(src, _stream_dir(spark, base_dir, "stream_processes"))
 
 
 STREAM_TURNOVER_RATES_ON_TIME_SQL = """

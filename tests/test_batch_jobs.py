@@ -36,6 +36,7 @@ CASES = [
     (reports.headcount_reconciliation_job, roster.HEADCOUNT_RECONCILIATION_SQL),
     (reports.employee_segment_spells_job, roster.EMPLOYEE_SEGMENT_SPELLS_SQL),
     (reports.roster_change_history_job, roster.ROSTER_CHANGE_HISTORY_SQL),
+    (reports.retention_curves_job, roster.RETENTION_CURVES_SQL),
     (reports.enrich_business_processes_job, proc.ENRICH_BUSINESS_PROCESSES_SQL),
     (reports.process_attributes_asof_job, proc.PROCESS_ATTRIBUTES_ASOF_SQL),
     (reports.process_volume_job, proc.PROCESS_VOLUME_SQL),

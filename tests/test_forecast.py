@@ -80,3 +80,31 @@ def test_year_overlay_and_backtest(spark, run):
     assert ov.where("kind = 'actual'").count() == run.history.count()
     bt = fc.backtest(_rates(spark, [("A", 2.0, 1)]), orders=ORDERS).collect()
     assert len(bt) == 1 and bt[0].n_test > 0 and bt[0].rmse >= 0
+
+
+def test_weeks_without_terminations_count(spark):
+    # A made-up sparse series: one leaver in every fourth week, one week missing.
+    start = dt.date(2020, 1, 6)
+    rows = [("S", start + dt.timedelta(days=7 * i), 100, int(i % 4 == 0), 1.0 if i % 4 == 0 else 0.0)
+            for i in range(160) if i != 50]
+    sparse = spark.createDataFrame(rows, "segment string, date date, active long, terminated long, turnover_rate double")
+    run = fc.ForecastRun(sparse, orders=ORDERS, every_week=True)
+    dates = [r.date for r in run.history.orderBy("date").collect()]
+    assert all((b - a).days == 7 for a, b in zip(dates, dates[1:])) and len(dates) == 158
+    first = fc.forecast_report_corrected(run, "x").orderBy("date").first()
+    assert first.date == rows[-1][1] and first.turnover_rate == rows[-1][4]  # observed already
+    test = fc.backtest(sparse, orders=ORDERS).first()
+    assert test.n_test == 52
+
+
+def test_forecast_from_csv_extract(spark, tmp_path):
+    # A made-up extract under other column names, with quotes, commas and leading zeros in its text.
+    site = 'Depot "North", 007'
+    rows = [(i % 9 + 60, dt.date(2021, 1, 4) + dt.timedelta(days=7 * w), 0, site) for w in range(60) for i in range(1, 2 + w % 3)]
+    frame = spark.createDataFrame(rows, "Months int, Week date, Left int, Site string").withColumn("Here", F.lit(1))
+    frame.write.option("header", True).option("escape", '"').csv(str(tmp_path / "x"))
+    names = {"date": "Week", "is_active": "Here", "is_terminated": "Left", "location": "Site"}
+    got = fc.forecast_extract(spark, str(tmp_path / "x"), names, feature=site, run_date="x")
+    assert "active" in got.columns and {r.feature for r in got.collect()} == {site}
+    with pytest.raises(ValueError, match="Gone"):
+        fc.forecast_extract(spark, str(tmp_path / "x"), names | {"date": "Gone"}, feature=site)

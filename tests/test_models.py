@@ -191,3 +191,11 @@ def test_filter_agrees_with_dense_gaussian_calculation():
         assert mean[k] == pytest.approx(fit.mu + row @ np.linalg.solve(Snn, dev), abs=1e-8)
         mse = S[n + k, n + k] - row @ np.linalg.solve(Snn, row)
         assert se[k] == pytest.approx(math.sqrt(mse), rel=1e-6)
+
+
+def test_larger_orders_never_fit_worse_than_nested_ones():
+    z = np.diff(_simulate(0.6, 0.3))[:150]  # differenced too often, so roots lie near 1
+    orders = [(p, 1, q) for p in range(4) for q in range(4)]
+    fits = {(f.p, f.q): f.loglik for f in arima.fit_orders(z, orders)}
+    for (p, q), value in fits.items():
+        assert value >= max(v for (a, b), v in fits.items() if a <= p and b <= q) - 1e-4

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from staffcast.operators import curation, processes as proc, rates, roster, uploads
+from staffcast.functions.columns import parse_date_text
 from staffcast.plans import publishing as pub
+from staffcast.sources import store
 from staffcast.sources.tables import read_table
 
 from conftest import assert_same_rows
@@ -94,18 +97,71 @@ def test_report_publish_appends_one_run_per_call(spark, tmp_path):
     assert spark.read.parquet(path).count() == 2 * report.count()
 
 
-def test_merge_is_order_independent_and_resumable(spark, small_dir, tmp_path):
-    fact = read_table(spark, small_dir, "weekly_headcount")
-    expected = sorted(map(tuple, curation.curated_headcount(fact).collect()))
-    a = str(tmp_path / "a")
-    pub.merge_headcount_loads(fact, a)
-    # Applying everything again changes nothing; applied loads are skipped.
-    got = pub.merge_headcount_loads(fact, a).select(*fact.columns)
-    assert sorted(map(tuple, got.collect())) == expected
-    # Loads in reverse order (keyed by a descending label) give the same table.
-    b = str(tmp_path / "b")
-    rev = pub.merge_headcount_loads(fact, b, load_col=F.lit(3000) - F.year("loaded_at")).select(*fact.columns)
-    assert sorted(map(tuple, rev.collect())) == expected
+def _rows(df):
+    return sorted(map(repr, df.collect()))
+
+
+@pytest.mark.parametrize("table,merge,latest,order", [
+    ("weekly_headcount", pub.merge_headcount_loads, curation.curated_headcount, "loaded_at"),
+    ("employees", pub.upsert_roster, curation.current_roster, "updated_at"),
+])
+def test_merge_in_parts_equals_latest_versions(spark, small_dir, tmp_path, table, merge, latest, order):
+    rows = read_table(spark, small_dir, table)
+    middle = rows.selectExpr(f"percentile_approx(unix_micros(cast({order} as timestamp)), 0.5)").first()[0]
+    early = rows.where(F.expr(f"unix_micros(cast({order} as timestamp))") < middle)
+    expected = _rows(latest(rows))
+    root = str(tmp_path / "merged")
+    merge(early, root)
+    assert _rows(merge(rows, root)) == expected  # the rest of the year arrives
+    assert _rows(merge(early, root)) == expected  # an old load comes again
+    # A write that stopped before it was finished is not looked at.
+    unfinished = store.new_version_path(root)
+    early.limit(3).write.parquet(unfinished)
+    os.remove(os.path.join(unfinished, "_SUCCESS"))
+    assert _rows(merge(early, root)) == expected
+
+
+def test_restated_date_leaves_one_row(spark, small_dir, tmp_path):
+    fact = read_table(spark, small_dir, "weekly_headcount").where("date is not null").limit(1)
+    moved = fact.withColumn("date", F.date_add("date", 7)).withColumn("loaded_at", F.expr("loaded_at + interval 1 day"))
+    pub.merge_headcount_loads(fact, str(tmp_path / "m"))
+    merged = pub.merge_headcount_loads(moved, str(tmp_path / "m"))
+    assert _rows(merged) == _rows(moved)
+
+
+def test_jobs_called_twice_give_the_same_tables(spark, small_dir):
+    for job in (pub.ingest_headcount_uploads_job, pub.merge_headcount_restatements_job, pub.roster_upsert_job,
+                pub.roster_validation_job, pub.publish_turnover_rates_job):
+        assert _rows(job(spark, small_dir)) == _rows(job(spark, small_dir))
+
+
+def test_publishing_survives_a_lost_catalog_entry(spark, small_dir, tmp_path):
+    fact, root = read_table(spark, small_dir, "weekly_headcount"), str(tmp_path / "rates")
+    pub.publish_turnover_rates(fact, root, "published_then_lost", "time_type")
+    spark.sql("DROP TABLE published_then_lost")
+    pub.publish_turnover_rates(fact, root, "published_then_lost", "management_level")
+    assert spark.table("published_then_lost").where("segment_column = 'time_type'").count() > 0
+
+
+def test_empty_segment_text_is_not_null(spark, tmp_path):
+    rows = [("", dt.date(2024, 1, 1), 2, 1, 50.0), ("007", dt.date(2024, 1, 1), 4, 1, 25.0)]
+    table = spark.createDataFrame(rows, pub.RATE_SCHEMA)
+    assert _rows(pub.split_segments(table, str(tmp_path / "s"))) == _rows(table)
+    assert pub.read_segments(spark, str(tmp_path / "s"), "").count() == 1
+
+
+def test_only_midnight_is_accepted_as_a_time(spark):
+    # Made-up week texts.
+    texts = spark.createDataFrame([("2023-01-09 00:00:00",), ("2023-01-09 08:30:00",)], "t string")
+    assert [r[0] for r in texts.select(parse_date_text(F.col("t"))).collect()] == [dt.date(2023, 1, 9), None]
+
+
+def test_equal_labels_of_different_keys_stay_apart(spark, small_dir):
+    fact = read_table(spark, small_dir, "weekly_headcount").where("date is not null").limit(1)
+    one = fact.withColumns({"location": F.lit("a | b"), "time_type": F.lit("c")})
+    other = fact.withColumns({"location": F.lit("a"), "time_type": F.lit("b | c")})
+    got = rates.turnover_rates_by_keys(one.unionByName(other), ["location", "time_type"])
+    assert [r.segment for r in got.collect()] == ["a | b | c"] * 2
 
 
 def test_upload_parsing_odd_lines(spark):
@@ -148,3 +204,11 @@ def test_load_fails_without_required_column(spark, small_dir):
     fact.createOrReplaceTempView("headcount_missing_flag")
     with pytest.raises(ValueError):
         pub.load_weekly_headcount(spark, "headcount_missing_flag")
+
+
+@pytest.mark.parametrize("job", [pub.load_weekly_headcount_job, pub.publish_turnover_rates_job])
+def test_jobs_fail_on_files_without_required_column(spark, small_dir, tmp_path, job):
+    fact = read_table(spark, small_dir, "weekly_headcount").drop("is_terminated")
+    fact.write.parquet(str(tmp_path / "weekly_headcount.parquet"))
+    with pytest.raises(ValueError, match="is_terminated"):
+        job(spark, str(tmp_path))

@@ -48,6 +48,26 @@ def test_stream_rates_restated_loads_across_files_and_restart(spark, small_dir,
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
 
 
+def test_stream_withdraws_replaced_versions(spark, small_dir, tmp_path):
+    fact = read_table(spark, small_dir, "weekly_headcount").where("date is not null and management_level is not null")
+    rows = fact.dropDuplicates(["id"]).orderBy("id").limit(40)
+    later = F.expr("loaded_at + interval 1 day")
+    # Restatements that move a row to another week, and that leave it without a segment.
+    moved = rows.where("id % 3 = 0").withColumn("date", F.date_add("date", 7)).withColumn("loaded_at", later)
+    gone = rows.where("id % 3 = 1").withColumn("management_level", F.lit(None).cast("string")).withColumn("loaded_at", later)
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    for name, load in (("a", rows), ("b", moved), ("c", gone)):
+        _land(load, landing, name)
+        got = streams.stream_turnover_rates(streams.file_stream(spark, landing + "/*", "weekly_headcount"), out)
+    expected = rates.curated_turnover_rates(rows.unionByName(moved).unionByName(gone))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_stream_jobs_called_twice_add_nothing(spark, small_dir):
+    for job, _ in CASES:
+        assert sorted(map(repr, job(spark, small_dir).collect())) == sorted(map(repr, job(spark, small_dir).collect()))
+
+
 def test_stream_processes_restart_adds_nothing(spark, small_dir, tmp_path):
     procs = read_table(spark, small_dir, "business_processes")
     landing = str(tmp_path / "landing")
