@@ -23,6 +23,7 @@ from staffcast.sources.tables import read_table
 
 def unit(vectors: np.ndarray) -> np.ndarray:
     """Rows scaled to length 1 in double precision."""
+    vectors = vectors.astype(float)
     scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     return scaled / np.sqrt((scaled * scaled).sum(axis=1, keepdims=True))
 
@@ -68,7 +69,7 @@ def visits(left: np.ndarray, right: np.ndarray, reach: float) -> tuple[np.ndarra
 
 
 def near_vectors(vectors: DataFrame, threshold: float = 0.98, id_col: str = "vec_id", vector_col: str = "embedding",
-                 label_col: str = "label", sigmas: float = 4.0, sample_rows: int = 20_000, cell_rows: int = 200,
+                 label_col: str = "label", sigmas: float = 4.0, sample_rows: int = 20_000, cell_rows: int = 500,
                  block_rows: int = 1000) -> DataFrame:
     """Link vectors of equal label whose cosine is at least ``threshold``, and group what is linked.
 
@@ -86,7 +87,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98, id_col: str = "vec
     different lengths are not compared. Repeated ids are not expected.
     """
     rows = vectors.select(F.col(id_col).alias("vec_id"), F.col(label_col).cast("string").alias("label"),
-                          F.col(vector_col).cast("array<double>").alias("vector"))
+                          F.col(vector_col).alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.col("label").isNotNull() & finite & F.exists("vector", lambda x: x != 0)
     keyed = rows.select("vec_id", F.when(usable, F.struct("label", "vector")).alias("key"))
@@ -118,23 +119,24 @@ def _links(single: DataFrame, threshold: float, sigmas: float, sample_rows: int,
     points = unit(np.array([v for v in sample if len(v) == width]))
     half, codes = width // 2 or 1, int(min(1024, max(1, round(sqrt(total / cell_rows)))))
     books = codebook(points[:, :half], codes), codebook(points[:, half:], codes)
-    reach = 2 * (1 - threshold) * min(1.0, sigmas ** 2 / width)
+    # Half of it is enough, since either neighbour may visit the other's cell.
+    reach = (1 - threshold) * min(1.0, sigmas ** 2 / width)
 
     def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for start in range(0, len(frame), 2000):
                 part = frame.iloc[start:start + 2000]
                 same = np.array([len(v) == width for v in part["vector"]])
-                cells = [[f"other {len(v)}"] for v in part["vector"]]
+                cells = [[-len(v)] for v in part["vector"]]
                 if same.any():
                     points = unit(np.stack(part["vector"][same]))
                     left, right = margins(points[:, :half], books[0]), margins(points[:, half:], books[1])
                     for at, a, b in zip(np.flatnonzero(same), left, right):
                         i, j = visits(a, b, reach)
-                        cells[at] = [f"{x} {y}" for x, y in zip(i.tolist(), j.tolist())]
+                        cells[at] = (i * len(books[1]) + j).tolist()
                 yield part.assign(cells=cells)
 
-    placed = stored(single.mapInPandas(place, "rep long, copies long, label string, vector array<double>, cells array<string>"), "cells")
+    placed = stored(single.mapInPandas(place, f"rep long, copies long, label string, vector {dict(single.dtypes)['vector']}, cells array<int>"), "cells")
     sizes = placed.groupBy("label", F.col("cells")[0].alias("cell")).agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
     visiting = placed.withColumn("cell", F.explode("cells")).join(sizes, ["label", "cell"])
     own = F.pmod(F.xxhash64("rep"), F.col("blocks"))
