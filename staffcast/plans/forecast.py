@@ -48,8 +48,8 @@ class ForecastRun:
 
     Building it computes the history and the leaderboard once; every report,
     score and chart of the run reads from it. With ``every_week`` the history
-    has one row for each calendar week, those at zero included (at half the
-    segment's smallest positive value, as zero has no log); planning needs
+    has one row for each calendar week, those at zero included (raised by the
+    segment's mean, as zero has no log; ``raised`` holds it); planning needs
     this, since a model of the other weeks alone forecasts too high.
     """
 
@@ -71,10 +71,12 @@ class ForecastRun:
         if every_week:
             weeks = calendar_weeks(rates, metric).checkpoint(eager=True)
             self.observed = weeks.where("observed").select("segment", "date", F.col("value").alias(metric))
-            rates = weeks.withColumnRenamed("value", metric)
+            self.raised = _mean_level(weeks)
+            rates = weeks.join(self.raised, "segment").withColumn(metric, F.col("value") + F.col("raised"))
         else:
+            self.raised = rates.select("segment", F.lit(0.0).alias("raised")).distinct()
             self.observed = rates.select("segment", "date", F.col(metric).cast("double").alias(metric))
-        self.history = prepare_history(rates, metric, "floor" if every_week else "drop").checkpoint(eager=True)
+        self.history = prepare_history(rates, metric).checkpoint(eager=True)
         self.board = M.search_arima(self.history, orders)
         self.best = M.best_models(self.board)
         self._forecast = None
@@ -93,6 +95,17 @@ class ForecastRun:
         return self._fitted
 
 
+def _mean_level(weeks: DataFrame) -> DataFrame:
+    """Each segment's mean value, by which its series is raised before taking logs; 1 if all are zero."""
+    mean = F.avg("value")
+    return weeks.groupBy("segment").agg(F.when(mean > 0, mean).otherwise(1.0).alias("raised"))
+
+
+def _lowered(value: Column) -> Column:
+    """A forecast of a raised series on the metric's own scale, which ends at zero."""
+    return F.greatest(value - F.col("raised"), F.lit(0.0))
+
+
 def _fact_rates(fact: DataFrame, variable: str) -> DataFrame:
     return turnover_rates(fact, variable)
 
@@ -244,7 +257,7 @@ def forecast_report_corrected(run: ForecastRun, run_date: dt.date | str | None =
     level_se = F.col("stderr_level")
     se = _level_stderr(run)
     j = j.join(se, ["segment", "step"], "left")
-    j = j.join(run.observed, ["segment", "date"], "left")
+    j = j.join(run.observed, ["segment", "date"], "left").join(run.raised, "segment")
     r2 = corrected_r2(run.history, run.fitted, run.best)
     labels = run.best.select("segment", "version", F.bround("aic", 3).alias("aic"))
     j = j.join(labels, "segment").join(r2.select("segment", "r2_score"), "segment", "left")
@@ -253,7 +266,7 @@ def forecast_report_corrected(run: ForecastRun, run_date: dt.date | str | None =
         "date",
         F.year("date").cast("int").alias("year_num"),
         iso_week(F.col("date")).alias("week_num"),
-        F.bround(F.exp(log_pred), 3).alias("predicted_value"),
+        F.bround(_lowered(F.exp(log_pred)), 3).alias("predicted_value"),
         F.col(run.metric).cast("double").alias(run.metric),
         F.col("segment").alias("feature"),
         "version",
@@ -261,8 +274,8 @@ def forecast_report_corrected(run: ForecastRun, run_date: dt.date | str | None =
         F.bround("r2_score", 3).alias("r2_score"),
         _stamp(j, run_date).alias("run_date"),
         "step",
-        F.bround(F.exp(log_pred - 1.959964 * level_se), 3).alias("lower_value"),
-        F.bround(F.exp(log_pred + 1.959964 * level_se), 3).alias("upper_value"),
+        F.bround(_lowered(F.exp(log_pred - 1.959964 * level_se)), 3).alias("lower_value"),
+        F.bround(_lowered(F.exp(log_pred + 1.959964 * level_se)), 3).alias("upper_value"),
         weight.alias("weight"),
     )
 
@@ -321,8 +334,10 @@ def backtest(
     weeks = calendar_weeks(rates, metric).checkpoint(eager=True)
     cut = weeks.groupBy("segment").agg(F.date_sub(F.max("date"), 7 * holdout_weeks).alias("cutoff"))
     split = weeks.join(cut, "segment")
-    known = split.where(F.col("date") <= F.col("cutoff")).withColumnRenamed("value", metric)
-    train = prepare_history(known, metric, "floor").checkpoint(eager=True)
+    known = split.where(F.col("date") <= F.col("cutoff"))
+    raised = _mean_level(known)
+    lifted = known.join(raised, "segment").withColumn(metric, F.col("value") + F.col("raised"))
+    train = prepare_history(lifted, metric).checkpoint(eager=True)
     test = split.where((F.col("date") > F.col("cutoff")) & F.col("observed")).select(
         "segment", "date", F.col("value").alias("actual"))
     steps = holdout_weeks + 1  # the history ends a week before the cutoff
@@ -337,13 +352,14 @@ def backtest(
         fc.withColumn("cum", F.sum("forecast").over(w))
         .join(origin.select("segment", F.col("log_value").alias("lo")), "segment")
         .join(dates, ["segment", "step"])
+        .join(raised, "segment")
         .join(integ, ["segment", "step"], "left")
         .select(
             "segment",
             "date",
-            F.exp(F.col("lo") + F.col("cum")).alias("predicted"),
-            F.exp(F.col("lo") + F.col("cum") - 1.959964 * F.col("se")).alias("lower"),
-            F.exp(F.col("lo") + F.col("cum") + 1.959964 * F.col("se")).alias("upper"),
+            _lowered(F.exp(F.col("lo") + F.col("cum"))).alias("predicted"),
+            _lowered(F.exp(F.col("lo") + F.col("cum") - 1.959964 * F.col("se"))).alias("lower"),
+            _lowered(F.exp(F.col("lo") + F.col("cum") + 1.959964 * F.col("se"))).alias("upper"),
         )
     )
     scored = test.join(path, ["segment", "date"])
