@@ -99,7 +99,7 @@ def pieces(docs: DataFrame, capacity: int, end_id: int, path: str, id_col: str,
     """Token pieces of every document: whole if it fits, else cut so that only the first may be short."""
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cache = piece_cache(("ids", path), lambda: PieceCache(path, ids_bytes, b"".join, limit=300_000))
+        cache = piece_cache(("ids", path), lambda: PieceCache(path, np.ndarray.tobytes, b"".join))
         end = ids_bytes([end_id])
         for frame in frames:
             ids, texts = frame["doc_id"].tolist(), frame["text"].tolist()

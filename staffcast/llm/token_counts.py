@@ -28,8 +28,7 @@ def frequent_pieces(docs: DataFrame, text: str, path: str, rows: int, chars: int
     for t in taken:
         counts.update(t.split(" ")[1:])
     common = [p for p, _ in counts.most_common(pieces) if len(p) <= 64]
-    cache = PieceCache(path, len, sum)
-    return dict(zip(common, cache.encode([" " + p for p in common])))
+    return PieceCache(path, len, sum).encode_pieces(common)
 
 
 def token_counts(docs: DataFrame, limit: int = 1024, tokenizer: str | None = None, id_col: str = "doc_id",
