@@ -137,6 +137,47 @@ def pay_change_by_level(processes: DataFrame, employees: DataFrame) -> DataFrame
     )
 
 
+def attribute_change_audit(fact: DataFrame, processes: DataFrame) -> DataFrame:
+    """Changes of job profile or cost center without a business process, and processes without a change.
+
+    A change is a week whose value differs from the employee's last known one.
+    A completed process explains it if employee, attribute, old and new value
+    agree and it took effect after the earlier week and no later than the
+    change's own week. One full join on those keys leaves what has no
+    counterpart on either side (``issue``). Weeks without a date and missing
+    values are passed over.
+    """
+    weeks = Window.partitionBy("employee_id").orderBy("date", "id").rowsBetween(Window.unboundedPreceding, -1)
+    tracked = ["job_profile", "cost_center"]
+    history = curated_headcount(fact).where(F.col("date").isNotNull()).select("employee_id", "date", "id", *tracked)
+    steps = [
+        F.struct(
+            F.lit(c).alias("attribute"),
+            F.last(F.when(F.col(c).isNotNull(), F.struct("date", F.col(c).alias("value"))), ignorenulls=True).over(weeks).alias("old"),
+            F.col(c).alias("to_value"))
+        for c in tracked
+    ]
+    changed = F.filter("steps", lambda s: s["old"]["value"] != s["to_value"])
+    changes = history.withColumn("steps", F.array(*steps)).select("employee_id", "date", F.explode(changed).alias("s")).select(
+        "employee_id", "s.attribute", "date", F.col("s.old.date").alias("since"),
+        F.col("s.old.value").alias("from_value"), "s.to_value")
+    attribute = F.when(F.col("process_type").isin("Promotion", "Job Change"), "job_profile").when(
+        F.col("process_type") == "Transfer", "cost_center")
+    done = distinct_processes(processes).where(
+        (F.col("status") == COMPLETED) & (F.col("from_value") != F.col("to_value")) & attribute.isNotNull()
+    ).select("employee_id", attribute.alias("attribute"), "effective_date", "from_value", "to_value", "process_id")
+    c, p = changes.alias("c"), done.alias("p")
+    same = [F.col(f"c.{k}") == F.col(f"p.{k}") for k in ("employee_id", "attribute", "from_value", "to_value")]
+    timely = F.col("p.effective_date").between(F.date_add("c.since", 7), F.date_add("c.date", 6))
+    alone = c.join(p, [*same, timely], "full").where("c.attribute is null or p.attribute is null")
+    either = {k: F.coalesce(f"c.{k}", f"p.{k}").alias(k) for k in ("employee_id", "attribute", "from_value", "to_value")}
+    return alone.select(
+        either["employee_id"], either["attribute"], F.coalesce("c.date", "p.effective_date").alias("date"),
+        either["from_value"], either["to_value"],
+        F.when(F.col("p.attribute").isNull(), "change_without_process").otherwise("process_without_change").alias("issue"),
+        "p.process_id")
+
+
 ENRICH_BUSINESS_PROCESSES_SQL = """
 WITH r AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY employee_id ORDER BY updated_at DESC) AS rn
@@ -198,3 +239,27 @@ SELECT CAST(year(p.effective_date) AS INTEGER) AS year_num,
        count(*) AS raises, avg(p.pay_change_pct) AS avg_pct, max(p.pay_change_pct) AS max_pct
 FROM p LEFT JOIN r ON p.employee_id = r.employee_id GROUP BY 1, 2
 """
+
+ATTRIBUTE_CHANGE_AUDIT_SQL = """
+WITH cur AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY loaded_at DESC) AS rn
+                 FROM weekly_headcount) WHERE rn = 1 AND date IS NOT NULL),
+v AS (SELECT employee_id, date, id, 'job_profile' AS attribute, job_profile AS val FROM cur WHERE job_profile IS NOT NULL
+      UNION ALL SELECT employee_id, date, id, 'cost_center', cost_center FROM cur WHERE cost_center IS NOT NULL),
+l AS (SELECT *, lag(val) OVER w AS old, lag(date) OVER w AS since FROM v
+      WINDOW w AS (PARTITION BY employee_id, attribute ORDER BY date, id)),
+c AS (SELECT * FROM l WHERE old <> val),
+p AS (SELECT *, CASE WHEN process_type = 'Transfer' THEN 'cost_center' ELSE 'job_profile' END AS attribute
+      FROM (SELECT DISTINCT ON (process_id) * FROM business_processes)
+      WHERE status = 'Successfully Completed' AND from_value <> to_value
+        AND process_type IN ('Promotion', 'Job Change', 'Transfer')),
+m AS (SELECT c.id, c.attribute, p.process_id FROM c JOIN p ON c.employee_id = p.employee_id
+        AND c.attribute = p.attribute AND c.old = p.from_value AND c.val = p.to_value
+        AND p.effective_date BETWEEN c.since + 7 AND c.date + 6)
+SELECT employee_id, attribute, date, old AS from_value, val AS to_value, 'change_without_process' AS issue,
+       CAST(NULL AS BIGINT) AS process_id
+FROM c WHERE NOT EXISTS (SELECT 1 FROM m WHERE m.id = c.id AND m.attribute = c.attribute)
+UNION ALL
+SELECT employee_id, attribute, effective_date, from_value, to_value, 'process_without_change', process_id
+FROM p WHERE process_id NOT IN (SELECT process_id FROM m)
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staffcast.operators import processes as proc
-from staffcast.operators import quality, rates, roster, stats
+from staffcast.operators import drivers, quality, rates, roster, stats
 from staffcast.sources.tables import read_table
 
 
@@ -180,3 +180,11 @@ def headcount_movement_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def retention_curves_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return roster.retention_curves(read_table(spark, base_dir, "employees"))
+
+
+def attribute_change_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return proc.attribute_change_audit(_fact(spark, base_dir), read_table(spark, base_dir, "business_processes"))
+
+
+def turnover_drivers_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return drivers.turnover_drivers(_fact(spark, base_dir))

@@ -39,6 +39,7 @@ CASES = [
     (reports.retention_curves_job, roster.RETENTION_CURVES_SQL),
     (reports.enrich_business_processes_job, proc.ENRICH_BUSINESS_PROCESSES_SQL),
     (reports.process_attributes_asof_job, proc.PROCESS_ATTRIBUTES_ASOF_SQL),
+    (reports.attribute_change_audit_job, proc.ATTRIBUTE_CHANGE_AUDIT_SQL),
     (reports.process_volume_job, proc.PROCESS_VOLUME_SQL),
     (reports.transfer_flows_job, proc.TRANSFER_FLOWS_SQL),
     (reports.pay_change_by_level_job, proc.PAY_CHANGE_BY_LEVEL_SQL),
