@@ -1,9 +1,9 @@
 """Main text of web pages by the distribution of text over their lines.
 
 A page becomes a list of lines, one for each block of text. Sums over a sliding
-window of lines surge where the article begins and dive where it ends; the text
-between is kept. Blocks that are marked as something else than the article,
-such as menus, adverts or comments, count as empty lines.
+window of lines surge within the article and dive to none between its parts and
+the rest of the page; every part that surges is kept. Blocks that are marked as
+something else than the article, such as menus, adverts or comments, are left out.
 """
 
 from __future__ import annotations
@@ -68,8 +68,6 @@ class Lines(HTMLParser):
         hides = (tag in SKIPPED or tag == "header" and not self.articles or "hidden" in given
                  or tag not in ("html", "body", "article", "main") and bool(MARKS.search(marks))
                  or bool(HIDDEN.search(given.get("style") or "")))
-        if hides and not self.hidden:
-            self.lines.append(("", 0, False))
         self.open.append((tag, hides))
         self.tags[tag] += 1
         self.hidden += hides
@@ -101,12 +99,11 @@ class Lines(HTMLParser):
 def main_text(html: str | None, window: int = 3, surge: int = 80) -> str:
     """The article of a page: its lines in order, joined by one space.
 
-    The article starts where a window of ``window`` lines surges to ``surge``
-    characters outside links, and ends where it dives to none. Of several such
-    stretches the one with the most text is kept; a page that never surges
-    keeps all its lines. If the page marks its article, only lines inside
-    ``article`` or ``main`` elements count, any text there is a surge, and all
-    stretches are kept.
+    If the page marks its article, these are the lines inside ``article`` or
+    ``main`` elements. Otherwise ``window`` lines in a row without text outside
+    links cut the page into stretches, and every stretch is kept in which as
+    many lines surge to ``surge`` characters outside links, with the short
+    lines around them. A page that never surges keeps all its lines.
     """
     if not html:
         return ""
@@ -114,24 +111,21 @@ def main_text(html: str | None, window: int = 3, surge: int = 80) -> str:
     page.feed(html)
     page.close()
     page.end_line()
-    lines = page.lines
-    marked = any(inside for text, _, inside in lines if text)
-    if marked:
-        lines, surge = [x if x[2] else ("", 0, False) for x in lines], 1
-    lengths = [len(text) if marked else plain for text, plain, _ in lines]
-    sums = [sum(lengths[i:i + window]) for i in range(len(lengths))]
-    stretches, start = [], None
-    for i, total in enumerate([*sums, 0]):
-        if start is None and total >= surge and lengths[i]:
-            start = i
-        elif start is not None and total == 0:
-            stretches.append((start, i))
-            start = None
-    if not stretches:
-        stretches = [(0, len(lines))]
-    elif not marked:
-        stretches = [max(stretches, key=lambda x: sum(lengths[x[0]:x[1]]))]
-    return " ".join(text for start, stop in stretches for text, _, _ in lines[start:stop] if text)
+    lines = [text for text, _, inside in page.lines if inside]
+    return " ".join(lines or surging(page.lines, window, surge) or [text for text, _, _ in page.lines])
+
+
+def surging(lines: list[tuple[str, int, bool]], window: int, surge: int) -> list[str]:
+    """The lines of all stretches that surge, without the links at their ends."""
+    lengths = [plain for _, plain, _ in lines]
+    filled = [i for i, n in enumerate(lengths) if n]
+    cuts = [k for k in range(1, len(filled)) if filled[k] - filled[k - 1] > window]
+    kept = []
+    for first, last in zip([0, *cuts], [*cuts, len(filled)]):
+        at = filled[first:last]
+        if any(sum(lengths[i:i + window]) >= surge for i in at):
+            kept += [text for text, _, _ in lines[at[0]:at[-1] + 1]]
+    return kept
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

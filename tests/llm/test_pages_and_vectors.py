@@ -83,6 +83,15 @@ def test_main_text(spark):
     assert got[1:3] == ["", ""] and got[4:] == ["just text", "deep"]
 
 
+def test_main_text_keeps_all_parts_of_an_unmarked_article():
+    long, links = "<p>" + "long sentence " * 12, "".join(f"<li><a href=x>Link {i}</a>" for i in range(4))
+    adverts = "<div class=ad>Buy!</div><div class=newsletter>Sign up</div><div class=related>More</div>"
+    page = f"<ul>{links}</ul><h1>Headline</h1><div><a href=x>A. Writer</a></div><div>1 May</div>{long}1{adverts}<p>Short.{long}2<ul>{links}</ul>{long}3<ul>{links}</ul>"
+    text = html_text.main_text(page)
+    assert text.startswith("Headline A. Writer 1 May long") and "1 Short. long" in text and text.endswith("3")
+    assert "Link" not in text and "Buy" not in text and text.count("long sentence") == 36
+
+
 def test_archives_round_trip(spark, tmp_path):
     rows = [("http://a/1", "<p>one</p>"), ("http://a/2", None), (None, "<p>é\r\n\r\nWARC/1.1</p>"), ("http://a/3\r\nX: y", "<p>one</p>"),
             ("u", ""), ("u", "x" * 300_000), ("u", "<p>one</p>")]
