@@ -22,7 +22,7 @@ from staffcast.sources.tables import read_table
 
 # Elements that never hold article text.
 SKIPPED = frozenset("""
-aside button canvas datalist dialog footer form head iframe math menu nav noscript object script select style svg template textarea title
+aside button canvas datalist dialog footer head iframe math menu nav noscript object script select style svg template textarea title
 """.split())
 # Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -39,7 +39,11 @@ HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
 class Lines(HTMLParser):
-    """Collects a page's lines as (text, letters outside links, whether inside an article)."""
+    """Collects a page's lines as (text, letters outside links, whether inside an article).
+
+    A form's fields and labels are left out, and so is the rest of it, unless
+    the form contains an article or most of the page's text.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -49,13 +53,37 @@ class Lines(HTMLParser):
         self.open: list[tuple[str, bool]] = []  # tag, and whether it hides its content
         self.tags: Counter[str] = Counter()  # of the open elements
         self.hidden = self.links = self.articles = 0
+        self.forms = [0]  # numbers of the open forms; 0 is the page
+        self.outer = [0]  # the form around each form
+        self.within: list[int] = []  # each line's form
+        self.wrapping: set[int] = set()  # forms that contain an article
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
             self.lines.append((text, self.plain, self.articles > 0))
+            self.within.append(self.forms[-1])
         self.parts, self.plain = [], 0
 
+    def close(self) -> None:
+        super().close()
+        self.end_line()
+        inner = range(1, len(self.outer))
+        letters = [plain for _, plain, _ in self.lines]
+        if not any(letters):
+            letters = [len(text) for text, _, _ in self.lines]
+        held = [0] * len(self.outer)
+        for form, n in zip(self.within, letters):
+            held[form] += n
+        for form in reversed(inner):
+            held[self.outer[form]] += held[form]
+            if form in self.wrapping:
+                self.wrapping.add(self.outer[form])
+        kept = [True]
+        for form in inner:
+            kept.append(kept[self.outer[form]] and (form in self.wrapping or 2 * held[form] > held[0]))
+        self.lines = [line for line, form in zip(self.lines, self.within) if kept[form]]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.end_line()
@@ -67,12 +95,17 @@ class Lines(HTMLParser):
         marks = " ".join(filter(None, (given.get("class"), given.get("id"), given.get("role"))))
         hides = (tag in SKIPPED or tag == "header" and not self.articles or "hidden" in given
                  or tag not in ("html", "body", "article", "main") and bool(MARKS.search(marks))
-                 or bool(HIDDEN.search(given.get("style") or "")))
+                 or tag in ("label", "legend") and len(self.forms) > 1 or bool(HIDDEN.search(given.get("style") or "")))
         self.open.append((tag, hides))
         self.tags[tag] += 1
         self.hidden += hides
         self.links += tag == "a"
-        self.articles += tag in ("article", "main")
+        if tag in ("article", "main"):
+            self.articles += 1
+            self.wrapping.add(self.forms[-1])
+        elif tag == "form":
+            self.outer.append(self.forms[-1])
+            self.forms.append(len(self.outer) - 1)
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -89,6 +122,8 @@ class Lines(HTMLParser):
             self.hidden -= hides
             self.links -= last == "a"
             self.articles -= last in ("article", "main")
+            if last == "form":
+                self.forms.pop()
 
     def handle_data(self, data: str) -> None:
         if not self.hidden:
@@ -110,7 +145,6 @@ def main_text(html: str | None, window: int = 3, surge: int = 80) -> str:
     page = Lines()
     page.feed(html)
     page.close()
-    page.end_line()
     lines = [text for text, _, inside in page.lines if inside]
     return " ".join(lines or surging(page.lines, window, surge) or [text for text, _, _ in page.lines])
 

@@ -92,6 +92,15 @@ def test_main_text_keeps_all_parts_of_an_unmarked_article():
     assert "Link" not in text and "Buy" not in text and text.count("long sentence") == 36
 
 
+def test_main_text_inside_a_form_around_the_page():
+    fields = "<form><p>Tell us more</p><label>Name</label><input><select><option>One</select></form>"
+    page = "<body><form id=form1><div><a href=x>Home</a></div>{}<label>Search</label><input></form>"
+    assert html_text.main_text(page.format(f"<article><p>Marked text.</p>{fields}<p>End.</article>")) == "Marked text. End."
+    plain = html_text.main_text(page.format(f"<h1>Headline</h1><p>{'long sentence ' * 12}{fields}<p>End."))
+    assert plain == "Headline " + "long sentence " * 12 + "End."
+    assert html_text.main_text(f"<p>{'long sentence ' * 12}{fields}") == ("long sentence " * 12).strip()
+
+
 def test_archives_round_trip(spark, tmp_path):
     rows = [("http://a/1", "<p>one</p>"), ("http://a/2", None), (None, "<p>é\r\n\r\nWARC/1.1</p>"), ("http://a/3\r\nX: y", "<p>one</p>"),
             ("u", ""), ("u", "x" * 300_000), ("u", "<p>one</p>")]
