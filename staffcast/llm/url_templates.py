@@ -3,7 +3,8 @@
 Each host's paths form a tree. Segments that vary (numbers, ids, rare names)
 become wildcards; a branch whose share of blocked urls can't be told from its
 parent's is merged with it. A url's template is judged by that share, smoothed
-down the tree from the host's root. All steps are SQL expressions.
+down the tree from the host's root. A branch that no rule has judged isn't held
+against its blocked siblings. All steps are SQL expressions.
 """
 
 from __future__ import annotations
@@ -59,7 +60,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, id_co
     its depth stays in the templates, others become wildcards. A branch counts
     on its own if its share of blocked urls lies at least ``distinct`` standard
     errors from its parent's; each share is smoothed by ``weight`` urls of the
-    parent's. From ``limit`` on the template is blocked.
+    parent's. From ``limit`` on the template is blocked. A branch without
+    judged urls takes its parent's share without those blocked branches that
+    lie as far from the rest of the parent's urls.
 
     Returns ``page_id``, ``host``, ``path``, ``rule`` (null if none fits),
     ``verdict``, ``template`` and ``purity``, the smoothed share. Null urls and
@@ -92,19 +95,38 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, id_co
     keys = F.aggregate(
         F.split("template", "/"), F.array(F.xxhash64("host")),
         lambda done, s: F.concat(done, F.array(F.xxhash64(F.element_at(done, -1), s))))
-    nodes = leaves.select("host", "template", "n", "blocked", F.posexplode(keys).alias("depth", "node"))
-    counts = nodes.groupBy("node").agg(F.sum("n").alias("n"), F.sum("blocked").alias("blocked"))
+    nodes = leaves.withColumn("keys", keys).select("host", "template", "n", "blocked", "keys", F.posexplode("keys").alias("depth", "node"))
+    counts = nodes.groupBy("node").agg(
+        F.sum("n").alias("n"), F.sum("blocked").alias("blocked"), F.min(F.get("keys", F.col("depth") - 1)).alias("above"))
+    # At most 1 / common_share segments and the wildcards branch off a node.
+    branches = counts.where((F.col("blocked") > 0) & (F.col("blocked") >= limit * F.col("n"))).groupBy(F.col("above").alias("node")).agg(
+        F.collect_list(F.struct("n", "blocked")).alias("bad"))
+    counts = counts.join(branches, "node", "left").withColumn("bad", F.coalesce("bad", F.array().cast("array<struct<n:bigint,blocked:bigint>>")))
     chain = nodes.select("host", "template", "depth", "node").join(counts, "node").groupBy("host", "template").agg(
-        F.sort_array(F.collect_list(F.struct("depth", "n", "blocked"))).alias("chain"))
+        F.sort_array(F.collect_list(F.struct("depth", "n", "blocked", "bad"))).alias("chain"))
     overall = leaves.agg(((F.sum("blocked") + 0.5) / (F.sum("n") + 1)).alias("overall"))
 
+    def differs(n: Column, blocked: Column, share: Column) -> Column:
+        return (n > 0) & (F.abs(blocked - n * share) >= distinct * F.sqrt(n * share * (1 - share)))
+
+    def smoothed(n: Column, blocked: Column, share: Column) -> Column:
+        return (blocked + weight * share) / (n + weight)
+
+    def share(n: Column, blocked: Column, parent: Column) -> Column:
+        return F.when(differs(n, blocked, parent), smoothed(n, blocked, parent)).otherwise(parent)
+
     def down(parent: Column, node: Column) -> Column:
-        gap = F.abs(node["blocked"] - node["n"] * parent)
-        own = gap >= distinct * F.sqrt(node["n"] * parent * (1 - parent))
-        return F.when(own & (node["n"] > 0), (node["blocked"] + weight * parent) / (node["n"] + weight)).otherwise(parent)
+        n, blocked, unjudged = node["n"], node["blocked"], parent["unjudged"]
+        apart = F.filter(node["bad"], lambda x: differs(
+            x["n"], x["blocked"], smoothed(n - x["n"], blocked - x["blocked"], unjudged)))
+        left = F.aggregate(apart, F.struct(n.alias("n"), blocked.alias("blocked")), lambda rest, x: F.struct(
+            (rest["n"] - x["n"]).alias("n"), (rest["blocked"] - x["blocked"]).alias("blocked")))
+        return F.struct(F.when(n > 0, share(n, blocked, parent["share"])).otherwise(unjudged).alias("share"),
+                        share(left["n"], left["blocked"], unjudged).alias("unjudged"))
 
     start = F.coalesce(F.lit(overall.first()["overall"]), F.lit(0.5)).cast("double")
-    judged = chain.select("host", "template", F.aggregate("chain", start, down).alias("purity"))
+    judged = chain.select("host", "template", F.aggregate(
+        "chain", F.struct(start.alias("share"), start.alias("unjudged")), down, lambda last: last["share"]).alias("purity"))
     verdict = F.coalesce("ruled", F.when(F.col("purity") >= limit, "block").otherwise("allow"))
     return placed.join(judged, ["host", "template"]).select(
         "page_id", "host", "path", "rule", verdict.alias("verdict"), "template", "purity")

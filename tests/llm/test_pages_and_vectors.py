@@ -63,6 +63,15 @@ def test_unruled_urls_follow_their_template(spark):
     assert len(got) == 80 and all(r.verdict == ("block" if r.path.startswith("/ad/") else "allow") for r in got)
 
 
+def test_unjudged_branches_are_not_held_against_blocked_siblings(spark):
+    rules = [("block", "com/de/"), ("allow", "com/fr/"), ("allow", "org/"), ("block", "bad.com/a/"), ("block", "bad.com/b/"), ("block", "bad.com/c/")]
+    counts = {"one.com": {"de": 60, "fr": 20, "en": 30}, "two.com": {"de": 8, "fr": 2, "en": 5}, "three.com": {"de": 40, "es": 5},
+              "bad.com": {"a": 20, "b": 20, "c": 20, "d": 5}, "good.org": {"en": 300}}
+    rows = [(f"http://{host}/{kind}/{i}", "") for host, kinds in counts.items() for kind, n in kinds.items() for i in range(n)]
+    got = url_templates.judge_urls(pages(spark, rows), rules).where("rule is null").collect()
+    assert len(got) == 45 and all(r.verdict == ("block" if r.host == "bad.com" else "allow") for r in got)
+
+
 # Made-up pages.
 ARTICLE = """<html><head><title>T</title><style>p{}</style></head><body><header>Site name</header>
 <div class="cookie-notice">We use cookies</div><nav><ul><li><a href="/">Home</a></ul></nav>
