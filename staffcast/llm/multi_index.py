@@ -3,12 +3,14 @@
 Each unit vector is cut into halves with a codebook of their own; the pairs of
 nearest codewords form the cells of a grid. A vector lies in one cell and visits
 further cells in order of their distance, until the cells left out can hardly
-hold a neighbour. Within a cell every visitor is compared exactly.
+hold a neighbour. Within a cell every visitor is compared exactly; large cells are
+cut into blocks of members, past which the cell's vectors stream.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
 from math import sqrt
 
 import numpy as np
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffcast.llm.components import components
-from staffcast.llm.streams import runs, spanning_edges, stored
+from staffcast.llm.streams import spanning_edges, stored
 from staffcast.sources.tables import read_table
 
 
@@ -147,44 +149,80 @@ def _links(single: DataFrame, threshold: float, sigmas: float, sample_rows: int,
     dealt = dealt.withColumn("block", F.xxhash64("label", "cell", "at")).drop("label", "blocks", "at")
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block in runs(frames, "block"):
-            members = block[block["member"]]
-            if len(members) and len(block) > 1:
-                yield from _compare(block, members, threshold)
+        return meetings(frames, threshold)
 
-    sort = dealt.repartition("block").sortWithinPartitions("block", "rep")
+    sort = dealt.repartition("block").sortWithinPartitions("block", F.desc("member"), "rep")
     return stored(sort.mapInPandas(compare, "rep long, other long, links long"), "links")
 
 
-def _compare(block: pd.DataFrame, members: pd.DataFrame, threshold: float) -> Iterator[pd.DataFrame]:
-    """Compare all rows of a block with its members, counting each link of two vectors once on either side.
+def pieces(frames: Iterable[pd.DataFrame], rows: int = 1000) -> Iterator[tuple[int, bool, pd.DataFrame]]:
+    """Cut sorted frames into pieces of at most ``rows`` members or other rows of one block."""
+    for frame in frames:
+        block, member = frame["block"].to_numpy(), frame["member"].to_numpy()
+        cuts = np.flatnonzero((block[1:] != block[:-1]) | (member[1:] != member[:-1])) + 1
+        for first, last in zip([0, *cuts], [*cuts, len(frame)]):
+            for start in range(first, last, rows):
+                yield block[start], member[start], frame.iloc[start:min(start + rows, last)]
+
+
+def meetings(frames: Iterable[pd.DataFrame], threshold: float) -> Iterator[pd.DataFrame]:
+    """Links between each block's members and all its rows, which are sorted by block, members first.
+
+    Only the members are held; the other rows pass by, however many there are.
+    """
+    for _, block in groupby(pieces(frames), key=lambda x: x[0]):
+        members = None
+        for member, parts in groupby(block, key=lambda x: x[1]):
+            found = (part for _, _, part in parts)
+            if member:
+                held = list(found)
+                members, found = Members(pd.concat(held)), iter(held)
+            if members is None:
+                break
+            for part in found:
+                yield from members.meet(part, threshold)
+        if members is not None:
+            yield from members.met_alone()
+
+
+class Members:
+    """A block's members, which count each link of two vectors once on either side.
 
     Vectors at home in one cell meet there in both orders. A visitor meets a
     member in the member's cell; if the member visits the visitor's cell too,
     each of the meetings counts for the visitor alone.
     """
-    ids, copies = members["rep"].to_numpy(), members["copies"].to_numpy()
-    targets = unit(np.stack(members["vector"]))
-    visited = [set(c) for c in members["cells"]]
-    extra = np.zeros(len(members), np.int64)
-    for start in range(0, len(block), 1000):
-        part = block.iloc[start:start + 1000]
-        reps, home = part["rep"].to_numpy(), part["home"].to_numpy()
-        hit = (unit(np.stack(part["vector"])) @ targets.T >= threshold) & (reps[:, None] != ids)
+
+    def __init__(self, members: pd.DataFrame) -> None:
+        self.ids, self.copies = members["rep"].to_numpy(), members["copies"].to_numpy()
+        self.targets = unit(np.stack(members["vector"]))
+        self.visited = [set(c) for c in members["cells"]]
+        self.extra = np.zeros(len(members), np.int64)
+
+    def meet(self, part: pd.DataFrame, threshold: float) -> Iterator[pd.DataFrame]:
+        """Links and connecting edges of some rows of the block with its members."""
+        reps, home, ids = part["rep"].to_numpy(), part["home"].to_numpy(), self.ids
+        hit = (unit(np.stack(part["vector"])) @ self.targets.T >= threshold) & (reps[:, None] != ids)
+        linked = hit.any(1)
+        if not linked.any():
+            return
         cells = part["cells"].tolist()
         for cell in {c[0] for c, own in zip(cells, home) if not own}:
             rows = np.flatnonzero([c[0] == cell and not own for c, own in zip(cells, home)])
-            alone = np.array([cell not in v for v in visited])
-            extra += (hit[rows] * part["copies"].to_numpy()[rows][:, None]).sum(0) * alone
+            alone = np.array([cell not in v for v in self.visited])
+            self.extra += (hit[rows] * part["copies"].to_numpy()[rows][:, None]).sum(0) * alone
         nodes, at = np.unique(np.concatenate([reps, ids]), return_inverse=True)
         edges = spanning_edges(hit, at[:len(reps)], at[len(reps):], len(nodes))
-        linked = hit.any(1)
-        yield pd.DataFrame({"rep": reps[linked], "other": None, "links": (hit * copies).sum(1)[linked]}).astype({"other": "Int64"})
+        yield pd.DataFrame({"rep": reps[linked], "other": None, "links": (hit * self.copies).sum(1)[linked]}).astype({"other": "Int64"})
         if edges:
             a, b = np.array(edges).T
             yield pd.DataFrame({"rep": nodes[a], "other": pd.array(nodes[b], "Int64"), "links": 0})
-    if extra.any():
-        yield pd.DataFrame({"rep": ids[extra > 0], "other": None, "links": extra[extra > 0]}).astype({"other": "Int64"})
+
+    def met_alone(self) -> Iterator[pd.DataFrame]:
+        """Links of members with visitors whose own cells they don't visit."""
+        more = self.extra > 0
+        if more.any():
+            yield pd.DataFrame({"rep": self.ids[more], "other": None, "links": self.extra[more]}).astype({"other": "Int64"})
 
 
 def near_vectors_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ import gzip
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 
 import corpus_pipeline
@@ -43,6 +44,19 @@ def test_near_vectors_equal_brute_force(spark, block_rows):
     assert multi_index.near_vectors(table.limit(0)).count() == 0
 
 
+def test_large_cells_stream_past_their_members():
+    vectors = list(np.random.default_rng(4).normal(size=(40, 8)) * 0.01 + 1)
+    rows = [(7, i, 1, i < 4, True, v, [0]) for i, v in enumerate(vectors)] + [(8, 50, 1, False, True, vectors[0], [1])]
+    table = pd.DataFrame(rows, columns=["block", "rep", "copies", "member", "home", "vector", "cells"])
+    taken = []
+    frames = (taken.append(i) or table.iloc[i:i + 3] for i in range(0, len(table), 3))
+    found = multi_index.meetings(frames, 0.98)
+    first = next(found)
+    assert len(taken) < 4
+    got = pd.concat([first, *found])
+    assert got["links"].sum() == 4 * 39 and set(got["rep"]) == set(range(40)) and len(taken) == 14
+
+
 def test_url_rules_and_templates(spark):
     rules = [("allow", "org/"), ("block", "example.org/es/"), ("block", "shop.com/ad/"), ("allow", "shop.com/item/")]
     rows = [("http://A.Example.ORG/es/1?x", ""), ("https://example.org/en/2#t", ""), (None, ""), ("no scheme", ""),
