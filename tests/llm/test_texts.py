@@ -186,6 +186,22 @@ def test_fingerprints():
     assert len(spotsigs.signatures("the of and")) == 1 and len(spotsigs.signatures(None)) == 0
 
 
+@pytest.mark.parametrize("block_rows", [4, 200])
+def test_near_copies_by_fingerprint_equal_brute_force(spark, block_rows):
+    rng, texts = random.Random(8), [*ODD]
+    for text in invented(9, 12, 150):
+        words = text.split()
+        texts += [text] + [" ".join(words[:rng.randint(90, 150)] + words[:rng.randint(0, 9)]) for _ in range(8)]
+    got = {r.doc_id: r for r in spotsigs.near_copies(frame(spark, texts), block_rows=block_rows).collect()}
+    sets = [spotsigs.signatures(t) for t in texts]
+    near = [[j for j, b in enumerate(sets) if i != j and len(a) and spotsigs.likeness(a, b, 0.8) >= 0.8] for i, a in enumerate(sets)]
+    assert [got[i].n_links for i in range(len(texts))] == [len(n) for n in near] and sum(map(len, near)) > 100
+    assert all(got[i].class_id == min([got[j].class_id for j in n], default=i) for i, n in enumerate(near))
+    assert all(r.kept == (r.doc_id == r.class_id) and r.class_id <= r.doc_id for r in got.values())
+    sizes = np.arange(35, dtype=np.uint32)
+    assert spotsigs.likeness(sizes[:28], sizes, 0.8) == 0.8
+
+
 def test_toxicity_of_held_out_texts_and_neutral_mentions(spark):
     # Made-up sentences: "blarg" stands for an insult and mostly appears next to one group.
     rng, rows = random.Random(2), []
