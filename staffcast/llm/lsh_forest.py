@@ -1,9 +1,9 @@
-"""Similarity join of texts on word shingles through a forest of MinHash prefix tries.
+"""Similarity join of texts on word shingles through MinHash prefixes.
 
-Every tree holds the texts sorted by a signature of its own; texts under one
-node share a prefix of it. Matches start from the longest prefixes, which are
-shortened until pairs at the threshold are met with the target recall. Pairs
-under one node are then compared exactly on their shingles.
+Every tree gives each text one key: the first minimum hashes of a signature of
+its own. Their number is the same for all texts, the longest at which pairs at
+the threshold are met with the target recall. Texts with a key in common are
+then compared exactly on their shingles.
 """
 
 from __future__ import annotations
