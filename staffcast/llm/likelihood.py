@@ -78,6 +78,21 @@ def fit_pieces(lattice: Lattice, counts: DataFrame, rounds: int, trust: float) -
     return lattice
 
 
+def most_frequent(counts: DataFrame, size: int) -> DataFrame:
+    """The words above the least count that no more than ``size`` words exceed.
+
+    Counts are told apart by sixteenths of a power of two, so one row for each reaches the driver.
+    """
+    level = F.floor(16 * F.log2("count"))
+    chosen, total = None, 0
+    for row in counts.where("count > 0").groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        total += row["count"]
+        if total > size:
+            break
+        chosen = row["level"]
+    return counts.where(F.lit(False) if chosen is None else (F.col("count") > 0) & (level >= chosen))
+
+
 def text_likelihood(docs: DataFrame, held_out: Column, vocabulary: str, rounds: int = 1, trust: float = 1000.0,
                     concentration: float = 1200.0, table_size: int = 100_000, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
@@ -89,7 +104,7 @@ def text_likelihood(docs: DataFrame, held_out: Column, vocabulary: str, rounds:
     discounts go to all words by their pieces. A text's own words count
     against ``concentration`` words of the model.
 
-    Counts of the ``table_size`` most frequent words are sent to tasks; rarer
+    Weights of at most ``table_size`` most frequent words are sent to tasks; rarer
     words meet theirs in a join, so neither a frequent word nor the size of the
     vocabulary burdens one task.
 
@@ -122,7 +137,7 @@ def text_likelihood(docs: DataFrame, held_out: Column, vocabulary: str, rounds:
                                 "base": np.log10((count + 0.5) / (total + 0.5 * (distinct + 1)))})
 
     weights = stored(counts.mapInPandas(weigh, "word binary, count long, log_prior double, base double"), "word-weights")
-    frequent = weights.where("count > 0").orderBy(F.desc("count"), "word").limit(table_size).toPandas()
+    frequent = most_frequent(weights, table_size).toPandas()
     table = spark.sparkContext.broadcast({
         bytes(w): (b, p, 10 ** p) for w, b, p in zip(frequent["word"], frequent["base"], frequent["log_prior"])})
 
