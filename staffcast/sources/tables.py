@@ -8,9 +8,10 @@ filter pushdown still reach the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from staffcast.sources.csv_files import read_csv
+
 SCHEMAS: dict[str, str] = {
     "weekly_headcount": (
         "id BIGINT, date DATE, employee_id BIGINT, job_profile STRING, job_family STRING, "
@@ -80,19 +81,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return reader.parquet(path)
 
 
-def read_files(spark: SparkSession, path: str, name: str, fmt: str = "parquet", **options) -> DataFrame:
-    """Read a table from Parquet, CSV, JSON or ORC files with the table's declared schema.
-
-    CSV is read with a header line; other options pass through to the reader.
-    """
-    reader = spark.read.schema(schema_of(name)).format(fmt)
-    if fmt == "csv":
-        reader = reader.option("header", "true")
-    for k, v in options.items():
-        reader = reader.option(k, v)
-    return reader.load(path)
-
-
 # The warehouse's names of the headcount columns, as its extracts carry them.
 EXTRACT_COLUMNS = {
     "id": "ID", "date": "Date", "employee_id": "EmployeeId", "job_profile": "JobProfile", "job_family": "JobFamily",
@@ -104,22 +92,23 @@ EXTRACT_COLUMNS = {
 
 
 def read_extract(spark: SparkSession, path: str, column_map: dict[str, str], needed: list[str]) -> DataFrame:
-    """Read the ``needed`` headcount columns of a CSV extract with a header line.
+    """Read the ``needed`` headcount columns of CSV extracts with a header line.
 
-    ``column_map`` gives the file's name of each column; their order in the
-    file doesn't matter. Text stays as it is, with empty quotes for an empty
-    text and nothing for null, and quotes inside a text doubled.
+    ``column_map`` gives the files' name of each column; their order may differ
+    from file to file. Text stays as it is, with empty quotes for an empty
+    text and nothing for null, and quotes inside a text doubled. Large files are
+    read by many tasks (see :func:`staffcast.sources.csv_files.read_csv`).
     """
-    options = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true"}
-    header = spark.read.options(**options).csv(path).columns
-    missing = [column_map.get(c, c) for c in needed if column_map.get(c, c) not in header]
-    if missing:
-        raise ValueError(f"the extract lacks required columns: {', '.join(missing)}")
-    types = {f.name: f.dataType for f in schema_of("weekly_headcount").fields}
+    types = {column_map.get(f.name, f.name): f.dataType for f in schema_of("weekly_headcount").fields}
     names = {column_map.get(c, c): c for c in dict.fromkeys(needed)}
-    schema = StructType([StructField(h, types[names[h]] if h in names else StringType()) for h in header])
-    rows = spark.read.schema(schema).options(**options).csv(path)
-    return rows.select(*[F.col(f"`{h}`").alias(c) for h, c in names.items()])
+
+    def schema(header: list[str]) -> StructType:
+        missing = [n for n in names if n not in header]
+        if missing:
+            raise ValueError(f"the extract lacks required columns: {', '.join(missing)}")
+        return StructType([StructField(h, types[h] if h in names else StringType()) for h in header])
+
+    return read_csv(spark, path, schema, names)
 
 
 def require_columns(df: DataFrame, columns=REQUIRED_FACT_COLUMNS) -> DataFrame:
