@@ -194,6 +194,89 @@ def kalman(ar: np.ndarray, ma: np.ndarray, x: np.ndarray, keep_path: bool = Fals
     return out
 
 
+def _first_column(r_ar: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
+    """First column of the stationary state covariance, from autocovariances.
+
+    Those of the autoregressive part follow from its partial autocorrelations
+    ``r_ar``, which stays accurate close to a unit root.
+    """
+    b, p = ar.shape
+    q = ma.shape[1]
+    r = max(p, q + 1)
+    g = np.zeros((b, r + q + 2))
+    var = 1.0 / np.prod(1.0 - r_ar**2, axis=1)
+    g[:, 0] = var
+    a = np.zeros((b, 0))
+    for k in range(1, r + q + 2):
+        g[:, k] = np.sum(a * g[:, k - 1 : k - 1 - a.shape[1] : -1] if a.shape[1] < k else a * g[:, k - 1 :: -1], axis=1)
+        if k <= p:
+            rk = r_ar[:, k - 1]
+            g[:, k] += rk * var
+            a = np.concatenate([a - rk[:, None] * a[:, ::-1], rk[:, None]], axis=1)
+            var = var * (1.0 - rk**2)
+    theta = np.zeros((b, r + 1))
+    theta[:, 0], theta[:, 1 : q + 1] = 1.0, ma
+    phi = np.zeros((b, r + 1))
+    phi[:, :p] = ar
+    cov = np.zeros((b, r + 1))
+    psi = np.zeros((b, r + 1))
+    for k in range(r + 1):
+        for i in range(q + 1):
+            cov[:, k] += theta[:, i] * np.sum(theta[:, : q + 1] * g[:, np.abs(k + i - np.arange(q + 1))], axis=1)
+        psi[:, k] = theta[:, k] + np.sum(phi[:, :k] * psi[:, k - 1 :: -1][:, :k], axis=1) if k else 1.0
+    out = np.zeros((b, r))
+    out[:, 0] = cov[:, 0]
+    for i in range(1, r):
+        out[:, i] = np.sum(phi[:, i:r] * cov[:, 1 : r - i + 1] + theta[:, i:r] * psi[:, : r - i], axis=1)
+    return out
+
+
+def quick_loglik(r_ar: np.ndarray, ar: np.ndarray, ma: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """The log-likelihood of :func:`kalman` for the search, with vectors in place of covariance matrices.
+
+    From the stationary start the state covariance changes by a matrix of rank
+    one each step (Morf, Sidhu and Kailath, 1974), so only that is carried.
+    """
+    n = x.shape[0]
+    with np.errstate(all="ignore"):
+        # The batch is the last axis, so that each step works on long contiguous rows.
+        first = np.ascontiguousarray(_first_column(r_ar, ar, ma).T)
+        phi = np.zeros(first.shape)
+        phi[: ar.shape[1]] = ar.T
+        f = first[0].copy()
+        g = phi * first[0]
+        g[:-1] += first[1:]
+        w, m = g.copy(), -1.0 / f
+        ax, a1 = np.zeros((2, *first.shape))  # states for the data and for a column of ones
+        moved, ahead, gain = np.empty((3, *first.shape))
+        slog, sxx, s1x, s11 = np.zeros((4, f.size))
+        for t in range(n):
+            np.divide(g, f, out=gain)
+            slog += np.log(f)
+            vx, v1 = x[t] - ax[0], 1.0 - a1[0]
+            scaled = v1 / f
+            sxx += vx * vx / f
+            s1x += vx * scaled
+            s11 += v1 * scaled
+            for state, v in ((ax, vx), (a1, v1)):
+                np.multiply(phi, state[0], out=ahead)
+                ahead[:-1] += state[1:]
+                np.multiply(gain, v, out=state)
+                state += ahead
+            top = w[0].copy()
+            np.multiply(phi, top, out=moved)
+            moved[:-1] += w[1:]
+            scaled = m * top
+            after = f + scaled * top
+            np.multiply(gain, top, out=gain)
+            np.subtract(moved, gain, out=w)
+            moved *= scaled
+            g += moved
+            m, f = m * f / after, after
+        sigma2 = (sxx - s1x * s1x / s11) / n
+        return -0.5 * n * (LOG_2PI + np.log(sigma2) + 1.0) - 0.5 * slog
+
+
 # --------------------------------------------------------------------------
 # Fitting
 
@@ -215,8 +298,8 @@ def _closed_form(x: np.ndarray, p: int, d: int, q: int) -> ArimaFit:
 
 def _objective(u, ps, qs, kp, kq, x):
     ar, ma = unpack(u, ps, qs, kp, kq)
-    res = kalman(ar, ma, x)
-    f = -res["loglik"] / x.size
+    r_ar = np.tanh(np.clip(u[:, :kp], -_U_BOUND, _U_BOUND)) * (np.arange(kp) < ps[:, None])
+    f = -quick_loglik(r_ar, ar, ma, x) / x.size
     return np.where(np.isfinite(f), f, np.inf)
 
 
@@ -389,6 +472,29 @@ def _bfgs_batch(x, ps, qs, objective=None, U0=None, max_iter=60, ftol=1e-9, gtol
     return U, f, kp, kq
 
 
+def _best_of_starts(x, ps, qs, kp, kq, U0, starts, kept=3, many=10):
+    """The best maximum found from ``U0`` and from further starts, of which the ``kept`` most promising go on.
+
+    Orders with more than ``many`` coefficients start from ``U0`` only, and later
+    from the orders nested in them. An order's starts depend on the order
+    alone, so a lone fit has the same.
+    """
+    m, K = U0.shape
+    U = np.zeros((m, starts, K))
+    U[:, 0] = U0
+    f = np.full((m, starts), np.inf)
+    for i in range(m):
+        spread = np.random.default_rng([int(ps[i]), int(qs[i])]).normal(size=(starts - 1, ps[i] + qs[i]))
+        U[i, 1:, : ps[i]], U[i, 1:, kp : kp + qs[i]] = spread[:, : ps[i]], spread[:, ps[i] :]
+    row, start = np.nonzero((np.arange(starts) == 0) | (ps + qs <= many)[:, None])
+    U[row, start], f[row, start], _, _ = _bfgs_batch(x, ps[row], qs[row], U0=U[row, start], max_iter=12)
+    rank = np.argsort(np.argsort(f, axis=1, kind="stable"), axis=1)
+    row, start = np.nonzero((rank < kept) & np.isfinite(f))
+    U[row, start], f[row, start], _, _ = _bfgs_batch(x, ps[row], qs[row], U0=U[row, start], max_iter=60)
+    best = f.argmin(axis=1)
+    return U[np.arange(m), best], f[np.arange(m), best]
+
+
 def _improve_from_nested(x, U, f, ps, qs, kp, kq, rounds=3, max_iter=20):
     """Restart every order that fits worse than a smaller one nested in it from that one's optimum.
 
@@ -419,52 +525,76 @@ def _improve_from_nested(x, U, f, ps, qs, kp, kq, rounds=3, max_iter=20):
     return U
 
 
-def fit_orders(z, orders) -> list[ArimaFit]:
-    """Fit every (p, d, q) in ``orders`` to the series ``z``; failures are recorded."""
+def fit_starts(z, orders, starts: int = 12) -> list[tuple[np.ndarray, float] | None]:
+    """Each order's best parameters found from its own starts, in unconstrained form, with their objective.
+
+    Every order is fitted as if alone, so orders may be dealt to any number of
+    tasks; :func:`finish_orders` then compares them. None stands for orders that
+    need no search or can't be fitted.
+    """
     z = np.asarray(z, dtype=float)
-    fits: dict[tuple, ArimaFit] = {}
-    by_d: dict[int, list[tuple]] = {}
-    for o in orders:
-        by_d.setdefault(o[1], []).append(tuple(int(v) for v in o))
-    for d, group in by_d.items():
+    out: list[tuple[np.ndarray, float] | None] = [None] * len(orders)
+    for d in {d for _, d, _ in orders}:
         x = difference(z, d)
-        n = x.size
-        general = []
-        for p, _, q in group:
-            if n < p + q + 2:
-                fits[(p, d, q)] = ArimaFit(p, d, q, n)
-            elif p == 0 and q == 0:
-                fits[(p, d, q)] = _closed_form(x, p, d, q)
-            else:
-                general.append((p, q))
-        if not general:
-            continue
-        if np.ptp(x) == 0:
-            for p, q in general:
-                fits[(p, d, q)] = ArimaFit(p, d, q, n)
+        at = [i for i, (p, di, q) in enumerate(orders) if di == d and p + q and x.size >= p + q + 2]
+        if not at or np.ptp(x) == 0:
             continue
-        ps = np.array([g[0] for g in general])
-        qs = np.array([g[1] for g in general])
+        ps, qs = np.array([(orders[i][0], orders[i][2]) for i in at]).T
         # Cheap conditional-sum-of-squares phase, then exact maximum likelihood.
         U, _, kp, kq = _bfgs_batch(x, ps, qs, objective=_css_objective, max_iter=80, ftol=1e-10)
-        U, f, kp, kq = _bfgs_batch(x, ps, qs, U0=U, max_iter=40)
+        U, f = _best_of_starts(x, ps, qs, kp, kq, U, starts)
+        for i, u, fi, p, q in zip(at, U, f, ps, qs):
+            out[i] = np.concatenate([u[:p], u[kp : kp + q]]), float(fi)
+    return out
+
+
+def finish_orders(z, orders, found) -> list[ArimaFit]:
+    """The fits of all ``orders`` from what :func:`fit_starts` found; failures are recorded."""
+    z = np.asarray(z, dtype=float)
+    fits = [ArimaFit(p, d, q, max(z.size - d, 0)) for p, d, q in orders]
+    for d in {d for _, d, _ in orders}:
+        x = difference(z, d)
+        for i, (p, di, q) in enumerate(orders):
+            if di == d and p == q == 0:
+                fits[i] = _closed_form(x, p, d, q)
+        at = [i for i, (_, di, _) in enumerate(orders) if di == d and found[i] is not None]
+        if not at:
+            continue
+        ps, qs = np.array([(orders[i][0], orders[i][2]) for i in at]).T
+        kp, kq = int(ps.max()), int(qs.max())
+        U = np.zeros((len(at), kp + kq))
+        for u, i, p, q in zip(U, at, ps, qs):
+            u[:p], u[kp : kp + q] = found[i][0][:p], found[i][0][p:]
+        f = np.array([found[i][1] for i in at])
         U = _improve_from_nested(x, U, f, ps, qs, kp, kq)
         ar, ma = unpack(U, ps, qs, kp, kq)
         # Extended precision for what is reported: near a unit root double precision loses digits.
         res = kalman(ar.astype(np.longdouble), ma.astype(np.longdouble), x.astype(np.longdouble))
-        for i, (p, q) in enumerate(general):
-            fit = ArimaFit(p, d, q, n)
-            ll = res["loglik"][i]
+        for row, i in enumerate(at):
+            fit = fits[i]
+            ll = res["loglik"][row]
             if np.isfinite(ll):
                 fit.status = "ok"
-                fit.mu = float(res["mu"][i])
-                fit.sigma2 = float(res["sigma2"][i])
-                fit.ar = [float(v) for v in ar[i, :p]]
-                fit.ma = [float(v) for v in ma[i, :q]]
+                fit.mu = float(res["mu"][row])
+                fit.sigma2 = float(res["sigma2"][row])
+                fit.ar = [float(v) for v in ar[row, : fit.p]]
+                fit.ma = [float(v) for v in ma[row, : fit.q]]
                 fit.loglik = float(ll)
-                fit.aic = -2.0 * fit.loglik + 2.0 * (p + q + 2)
-            fits[(p, d, q)] = fit
-    return [fits[tuple(int(v) for v in o)] for o in orders]
+                fit.aic = -2.0 * fit.loglik + 2.0 * (fit.p + fit.q + 2)
+    return fits
+
+
+def nested_orders(orders) -> list[tuple[int, int, int]]:
+    """The orders and all smaller ones nested in them, on which their fits depend."""
+    return sorted({(p, d, q) for top_p, d, top_q in orders for p in range(top_p + 1) for q in range(top_q + 1)})
+
+
+def fit_orders(z, orders) -> list[ArimaFit]:
+    """Fit every (p, d, q) in ``orders`` to the series ``z``; failures are recorded."""
+    orders = [tuple(int(v) for v in o) for o in orders]
+    every = nested_orders(orders)
+    fits = dict(zip(every, finish_orders(z, every, fit_starts(z, every))))
+    return [fits[o] for o in orders]
 
 
 def exact_loglik(z, p, d, q, mu, sigma2, ar, ma) -> float:

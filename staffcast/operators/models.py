@@ -4,14 +4,14 @@ The relational work (rates, history, ranking, joins) stays in Spark SQL; only
 the numerical fitting leaves the JVM, through Arrow-batched ``mapInPandas``.
 The unit of work is one segment's series (a few hundred weekly values) and a
 slice of the candidate orders. Work units are spread with an explicit
-``repartition`` on (segment, slice), so a small number of segments still
-occupies every core, and no task ever sees more than one series per unit.
+``repartition``, so a small number of segments still occupies every core.
 The data volume of the fact never reaches Python: only the per-segment
 series do, and their length is bounded by the number of weeks.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Sequence
 
@@ -31,7 +31,8 @@ from pyspark.sql.types import (
 from staffcast.functions import arima
 from staffcast.functions.columns import model_version
 from staffcast.operators.series import series_arrays
-from staffcast.session import task_slots, work_dir
+from staffcast.session import tables_root, task_slots, work_dir
+from staffcast.sources import store
 
 MODEL_FIELDS = [
     StructField("segment", StringType()),
@@ -48,6 +49,7 @@ MODEL_FIELDS = [
     StructField("status", StringType()),
 ]
 MODEL_SCHEMA = StructType(MODEL_FIELDS)
+BOARD_SCHEMA = StructType([*MODEL_FIELDS, StructField("rank", IntegerType())])
 
 FORECAST_SCHEMA = StructType(
     [
@@ -96,8 +98,12 @@ def fit_models(
 ) -> DataFrame:
     """Fit every candidate order to every segment's log-difference series.
 
-    A segment's orders are fitted together, as larger orders start from the
-    smaller ones nested in them; so the fits don't depend on the cluster.
+    The search runs as rows of segment and slice of the orders, with more slices
+    the fewer segments there are for all tasks; each order is fitted from starts
+    of its own, so its slice doesn't matter.
+    Then a segment's orders meet, and those that fit worse than a smaller one
+    nested in them start again from it. Smaller orders are therefore fitted
+    with each order, so a lone one gets the same fit as in a search.
 
     A failed fit (too few values, a degenerate series, a diverging
     optimizer) yields a row with status ``'failed'`` and null estimates; it
@@ -105,28 +111,50 @@ def fit_models(
     """
     spark = history.sparkSession
     orders = [tuple(int(v) for v in o) for o in orders]
-    slots = task_slots(spark)
+    every = arima.nested_orders(orders)
+    # Large orders first, each slice with some of every size.
+    heavy = sorted((i for i, (p, _, q) in enumerate(every) if p + q), key=lambda i: -every[i][0] - every[i][2])
     # The per-segment series table is tiny (segments x weeks values); writing
-    # it to the shared checkpoint folder lets the unit count and the range
-    # sampling below read it instead of recomputing the rates from the fact.
+    # it to the shared checkpoint folder lets both steps read it instead of
+    # recomputing the rates from the fact.
     work_dir(spark)
     arrays = series_arrays(history).select("segment", "z").checkpoint(eager=True)
-    # One task for each segment while there are few, so that heavy series never
-    # queue behind each other.
-    partitions = int(min(max(arrays.count(), 1), slots * 16))
-    units = arrays.repartitionByRange(partitions, "segment")
+    segments, slots = max(arrays.count(), 1), task_slots(spark)
+    count = min(-(-2 * slots // segments), len(heavy))
+    slices = [heavy[i::count] for i in range(count)]
+    partitions = int(min(segments * max(count, 1), slots * 16))
     field_names = [f.name for f in MODEL_FIELDS]
 
-    def fit_partition(batches):
+    def search(batches):
         for pdf in batches:
             rows = []
-            for seg, z in zip(pdf["segment"], pdf["z"]):
-                series = np.asarray(z if z is not None else [], dtype=float)
-                for fit in arima.fit_orders(series, orders):
-                    rows.append(_fit_to_row(seg, fit))
+            for seg, z, part in zip(pdf["segment"], pdf["z"], pdf["part"]):
+                at = slices[part]
+                for i, found in zip(at, arima.fit_starts(z, [every[i] for i in at])):
+                    if found is not None:
+                        rows.append((seg, i, found[0], found[1]))
+            yield pd.DataFrame(rows, columns=["segment", "at", "u", "f"])
+
+    def finish(batches):
+        for pdf in batches:
+            rows = []
+            for seg, z, starts in zip(pdf["segment"], pdf["z"], pdf["starts"]):
+                found = [None] * len(every)
+                for s in starts if starts is not None else []:
+                    found[s["at"]] = np.asarray(s["u"], dtype=float), s["f"]
+                fits = dict(zip(every, arima.finish_orders(z, every, found)))
+                rows += [_fit_to_row(seg, fits[o]) for o in orders]
             yield pd.DataFrame(rows, columns=field_names)
 
-    return units.mapInPandas(fit_partition, schema=MODEL_SCHEMA)
+    if count:
+        units = arrays.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+        starts = units.repartitionByRange(partitions, "part", "segment").mapInPandas(
+            search, "segment string, at int, u array<double>, f double")
+        starts = starts.groupBy("segment").agg(F.collect_list(F.struct("at", "u", "f")).alias("starts"))
+        series = arrays.join(starts.checkpoint(eager=True), "segment", "left")
+    else:
+        series = arrays.withColumn("starts", F.lit(None).cast("array<struct<at:int,u:array<double>,f:double>>"))
+    return series.repartitionByRange(int(min(segments, slots * 16)), "segment").mapInPandas(finish, schema=MODEL_SCHEMA)
 
 
 def rank_models(models: DataFrame) -> DataFrame:
@@ -139,9 +167,8 @@ def rank_models(models: DataFrame) -> DataFrame:
     )
 
 
-# Checkpointed leaderboards of the running application, keyed by the
-# application, the fingerprint of the fitted series and the candidate orders.
-_BOARDS: dict[tuple, DataFrame] = {}
+# Part of a stored leaderboard's name; to be raised when fits change, so that none of the old ones is used.
+FIT_METHOD = 2
 
 
 def series_fingerprint(history: DataFrame) -> tuple[int, int, int]:
@@ -167,26 +194,23 @@ def search_arima(
 ) -> DataFrame:
     """The ranked leaderboard of all candidate orders for every segment.
 
-    The leaderboard is checkpointed to the shared work folder so that the
-    forecast, scoring and labelling steps reuse the fits instead of refitting,
-    and so a lost executor does not trigger a new search. Reports built in the
-    same application from the same series (the plain and the corrected report,
-    the backtest's scores) read the checkpoint of the first search.
+    The leaderboard is stored under the fingerprint of the fitted series and
+    the orders. Whatever needs it again reads it instead of fitting: the
+    forecasts, scores and labels of a report, other reports over the same
+    series, and later applications if ``spark.staffcast.tables.dir`` is set
+    (see :func:`staffcast.session.tables_root`). A changed series has another
+    fingerprint.
     """
     if not checkpoint:
         return rank_models(fit_models(history, orders))
     spark = history.sparkSession
-    key = (
-        spark.sparkContext.applicationId,
-        series_fingerprint(history),
-        tuple(tuple(int(v) for v in o) for o in orders),
-    )
-    board = _BOARDS.get(key)
-    if board is None:
-        work_dir(spark)
-        board = rank_models(fit_models(history, orders)).checkpoint(eager=True)
-        _BOARDS[key] = board
-    return board
+    key = repr((FIT_METHOD, series_fingerprint(history), [tuple(int(v) for v in o) for o in orders]))
+    root = f"{tables_root(spark, 'leaderboards')}/{hashlib.sha1(key.encode()).hexdigest()}"
+    path = store.latest_version_path(spark, root)
+    if path is None:
+        path = store.new_version_path(root)
+        rank_models(fit_models(history, orders)).write.parquet(path)
+    return spark.read.schema(BOARD_SCHEMA).parquet(path)
 
 
 def best_models(board: DataFrame) -> DataFrame:

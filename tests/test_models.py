@@ -101,16 +101,16 @@ def test_hand_worked_aic_and_best_model(spark):
 def test_equal_series_share_one_search(spark):
     values = [1, 2, 4, 2, 8, 1, 3, 5]
     orders = [(0, 0, 0), (0, 1, 0), (1, 1, 0)]
-    first = M.search_arima(series.prepare_history(_rates(spark, values)), orders)
-    again = M.search_arima(series.prepare_history(_rates(spark, values)), orders)
-    assert again is first
+
+    def files(values, orders=orders):
+        return set(M.search_arima(series.prepare_history(_rates(spark, values)), orders).inputFiles())
+
+    first = files(values)
+    assert files(values) == first
     # The last week is trimmed from the fitted series, so changing it changes nothing.
-    last = M.search_arima(series.prepare_history(_rates(spark, values[:-1] + [4])), orders)
-    assert last is first
-    changed = M.search_arima(series.prepare_history(_rates(spark, values[:3] + [6] + values[4:])), orders)
-    assert changed is not first
-    fewer = M.search_arima(series.prepare_history(_rates(spark, values)), orders[:2])
-    assert fewer is not first and fewer.count() == 2
+    assert files(values[:-1] + [4]) == first
+    assert not files(values[:3] + [6] + values[4:]) & first
+    assert not files(values, orders[:2]) & first
     assert M.series_fingerprint(series.prepare_history(_rates(spark, values, "B"))) != M.series_fingerprint(
         series.prepare_history(_rates(spark, values))
     )
@@ -199,3 +199,20 @@ def test_larger_orders_never_fit_worse_than_nested_ones():
     fits = {(f.p, f.q): f.loglik for f in arima.fit_orders(z, orders)}
     for (p, q), value in fits.items():
         assert value >= max(v for (a, b), v in fits.items() if a <= p and b <= q) - 1e-4
+
+
+def test_no_start_beats_the_search():
+    z = np.diff(_simulate(0.6, 0.3))[:160]
+    x, orders = np.diff(z), [(p, 1, q) for p in range(4) for q in range(4) if p + q]
+    found = np.array([f.loglik for f in arima.fit_orders(z, orders)])
+    ps, qs = np.array([(p, q) for p, _, q in orders for _ in range(8)]).T
+    start = np.random.default_rng(99).normal(size=(len(ps), 6)) * np.hstack([np.arange(3) < ps[:, None], np.arange(3) < qs[:, None]])
+    _, f, _, _ = arima._bfgs_batch(x, ps, qs, U0=start, max_iter=80)
+    assert (-x.size * f.reshape(-1, 8).min(axis=1) - found).max() < 0.01
+
+
+def test_lone_fit_equals_the_search(spark):
+    history = series.prepare_history(_rates(spark, np.exp(np.cumsum(_simulate(0.5, 0.4)[:90]) / 9)))
+    search = {(r.p, r.q): r.loglik for r in M.fit_models(history, [(p, 1, q) for p in range(4) for q in range(3)]).collect()}
+    lone = M.fit_models(history, [(3, 1, 2)]).collect()
+    assert [(r.p, r.q) for r in lone] == [(3, 2)] and lone[0].loglik == pytest.approx(search[3, 2], abs=0.01)
