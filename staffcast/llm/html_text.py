@@ -3,7 +3,8 @@
 A page becomes a list of lines, one for each block of text. Sums over a sliding
 window of lines surge within the article and dive to none between its parts and
 the rest of the page; every part that surges is kept. Blocks that are marked as
-something else than the article, such as menus, adverts or comments, are left out.
+something else than the article, such as menus, adverts or comments, are left
+out, unless they are a box around the article.
 """
 
 from __future__ import annotations
@@ -34,55 +35,41 @@ a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s sam
 MARKS = re.compile(
     r"(?:^|\s|(?<!has)(?<!with)(?<!no)[_-])(?:ads?|adsbygoogle|adslot|advert\w*|alert|banner|breadcrumbs?|comments?|commentlist|consent|contentinfo|cookies?|disqus|footer|"
     r"gdpr|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|replies|respond|"
-    r"search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+    r"sharing|sidebar|signup|social|sponsor\w*|subscribe|teasers?|toolbar|widget)(?:$|[\s_-])"
+    # These words also end the names of subjects, such as a job search.
+    r"|(?:^|\s|(?:^|\s)(?:site|page|header|top|quick|social)[_-])(?:search|share)(?:$|[\s_-])", re.I)
 HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
 class Lines(HTMLParser):
-    """Collects a page's lines as (text, letters outside links, whether inside an article).
+    """Collects a page's lines as (text, letters outside links, part, box).
 
-    A form's fields and labels are left out, and so is the rest of it, unless
-    the form contains an article or most of the page's text.
+    A part is an ``article`` or ``main`` element, a box is a form or an element
+    marked as something else than the article; 0 stands for neither. Which of
+    them count is known only at the end of the page.
     """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, bool]] = []
-        self.parts: list[str] = []
+        self.lines: list[tuple[str, int, int, int]] = []
+        self.pieces: list[str] = []
         self.plain = 0
-        self.open: list[tuple[str, bool]] = []  # tag, and whether it hides its content
+        self.open: list[tuple[str, bool, bool, bool]] = []  # tag, and whether it hides its content, is a part or a box
         self.tags: Counter[str] = Counter()  # of the open elements
-        self.hidden = self.links = self.articles = 0
-        self.forms = [0]  # numbers of the open forms; 0 is the page
-        self.outer = [0]  # the form around each form
-        self.within: list[int] = []  # each line's form
-        self.wrapping: set[int] = set()  # forms that contain an article
+        self.hidden = self.links = 0
+        self.parts, self.boxes = [0], [0]  # the open ones
+        self.part_around, self.box_around = [0], [0]  # what each part or box lies in
+        self.box_of_part = [0]
 
     def end_line(self) -> None:
-        text = " ".join("".join(self.parts).split())
+        text = " ".join("".join(self.pieces).split())
         if text:
-            self.lines.append((text, self.plain, self.articles > 0))
-            self.within.append(self.forms[-1])
-        self.parts, self.plain = [], 0
+            self.lines.append((text, self.plain, self.parts[-1], self.boxes[-1]))
+        self.pieces, self.plain = [], 0
 
     def close(self) -> None:
         super().close()
         self.end_line()
-        inner = range(1, len(self.outer))
-        letters = [plain for _, plain, _ in self.lines]
-        if not any(letters):
-            letters = [len(text) for text, _, _ in self.lines]
-        held = [0] * len(self.outer)
-        for form, n in zip(self.within, letters):
-            held[form] += n
-        for form in reversed(inner):
-            held[self.outer[form]] += held[form]
-            if form in self.wrapping:
-                self.wrapping.add(self.outer[form])
-        kept = [True]
-        for form in inner:
-            kept.append(kept[self.outer[form]] and (form in self.wrapping or 2 * held[form] > held[0]))
-        self.lines = [line for line, form in zip(self.lines, self.within) if kept[form]]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
@@ -93,19 +80,21 @@ class Lines(HTMLParser):
             self.close_through("p")  # a paragraph ends where the next block begins
         given = dict(attrs)
         marks = " ".join(filter(None, (given.get("class"), given.get("id"), given.get("role"))))
-        hides = (tag in SKIPPED or tag == "header" and not self.articles or "hidden" in given
-                 or tag not in ("html", "body", "article", "main") and bool(MARKS.search(marks))
-                 or tag in ("label", "legend") and len(self.forms) > 1 or bool(HIDDEN.search(given.get("style") or "")))
-        self.open.append((tag, hides))
+        hides = (tag in SKIPPED or tag == "header" and len(self.parts) == 1 or "hidden" in given
+                 or tag in ("label", "legend") and self.tags["form"] > 0 or bool(HIDDEN.search(given.get("style") or "")))
+        box = tag == "form" or tag not in ("html", "body", "main") and bool(MARKS.search(marks))
+        part = tag in ("article", "main")
+        self.open.append((tag, hides, part, box))
         self.tags[tag] += 1
         self.hidden += hides
         self.links += tag == "a"
-        if tag in ("article", "main"):
-            self.articles += 1
-            self.wrapping.add(self.forms[-1])
-        elif tag == "form":
-            self.outer.append(self.forms[-1])
-            self.forms.append(len(self.outer) - 1)
+        if box:
+            self.box_around.append(self.boxes[-1])
+            self.boxes.append(len(self.box_around) - 1)
+        if part:
+            self.part_around.append(self.parts[-1])
+            self.parts.append(len(self.part_around) - 1)
+            self.box_of_part.append(self.boxes[-1])
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -117,48 +106,90 @@ class Lines(HTMLParser):
         """Close the innermost ``tag`` and whatever was left open inside it."""
         last = ""
         while last != tag:
-            last, hides = self.open.pop()
+            last, hides, part, box = self.open.pop()
             self.tags[last] -= 1
             self.hidden -= hides
             self.links -= last == "a"
-            self.articles -= last in ("article", "main")
-            if last == "form":
-                self.forms.pop()
+            if part:
+                self.parts.pop()
+            if box:
+                self.boxes.pop()
 
     def handle_data(self, data: str) -> None:
         if not self.hidden:
-            self.parts.append(data)
+            self.pieces.append(data)
             self.plain += 0 if self.links else len(data.strip())
 
 
+def with_outer(chosen: set[int], around: list[int]) -> set[int]:
+    """The chosen elements and all that they lie in."""
+    for i in reversed(range(len(around))):
+        if i in chosen:
+            chosen.add(around[i])
+    return chosen
+
+
 def main_text(html: str | None, window: int = 3, surge: int = 80) -> str:
     """The article of a page: its lines in order, joined by one space.
 
-    If the page marks its article, these are the lines inside ``article`` or
-    ``main`` elements. Otherwise ``window`` lines in a row without text outside
-    links cut the page into stretches, and every stretch is kept in which as
-    many lines surge to ``surge`` characters outside links, with the short
-    lines around them. A page that never surges keeps all its lines.
+    ``window`` lines in a row without text outside links cut a page into
+    stretches. A stretch counts in which as many lines surge to ``surge``
+    characters outside links, with the short lines around them.
+
+    The ``article`` or ``main`` element with the most text in such stretches is
+    the page's article, and so are others with half as much; shorter ones are
+    teasers or comments. One in a box that is marked as something else, such as
+    a sidebar, only counts if there is none outside and less text. Without such
+    elements all stretches that count are kept. Boxes are left out, unless they
+    lie around the article or hold most of the page's text. A page that never
+    surges keeps all its lines.
     """
     if not html:
         return ""
     page = Lines()
     page.feed(html)
     page.close()
-    lines = [text for text, _, inside in page.lines if inside]
-    return " ".join(lines or surging(page.lines, window, surge) or [text for text, _, _ in page.lines])
-
-
-def surging(lines: list[tuple[str, int, bool]], window: int, surge: int) -> list[str]:
-    """The lines of all stretches that surge, without the links at their ends."""
-    lengths = [plain for _, plain, _ in lines]
+    letters = [plain for _, plain, _, _ in page.lines]
+    if not any(letters):
+        letters = [len(text) for text, _, _, _ in page.lines]
+    held = [0] * len(page.box_around)
+    for (_, _, _, box), n in zip(page.lines, letters):
+        held[box] += n
+    outside = held[0]
+    for box in range(len(held) - 1, 0, -1):
+        held[page.box_around[box]] += held[box]
+    boxes = {0} | {box for box in range(1, len(held)) if 2 * held[box] > held[0]}
+
+    size: Counter[int] = Counter()
+    for part in {part for _, _, part, _ in page.lines if part}:
+        # Boxes within the part don't count as its text.
+        own = [(text, plain) for text, plain, p, box in page.lines if p == part and box == page.box_of_part[part]]
+        size[part] = sum(plain for _, plain in surging(own, window, surge)) or min(sum(plain for _, plain in own), surge - 1)
+    free = {part: n for part, n in size.items() if page.box_of_part[part] in boxes}
+    if not free or max(free.values()) < surge:
+        free |= {part: n for part, n in size.items() if n > outside}
+    parts: set[int] = set()
+    if free:
+        most = max(free.values())
+        parts = {part for part, n in free.items() if 2 * n >= most}
+        boxes |= {page.box_of_part[part] for part in parts}
+        parts = with_outer(parts, page.part_around)
+    boxes = with_outer(boxes, page.box_around)
+    lines = [line for line in page.lines if line[3] in boxes]
+    chosen = [text for text, _, part, _ in lines if part and part in parts]
+    return " ".join(chosen or [text for text, _ in surging([line[:2] for line in lines], window, surge)] or [line[0] for line in lines])
+
+
+def surging(lines: list[tuple[str, int]], window: int, surge: int) -> list[tuple[str, int]]:
+    """The lines, as (text, letters outside links), of all stretches that surge, without the links at their ends."""
+    lengths = [plain for _, plain in lines]
     filled = [i for i, n in enumerate(lengths) if n]
     cuts = [k for k in range(1, len(filled)) if filled[k] - filled[k - 1] > window]
     kept = []
     for first, last in zip([0, *cuts], [*cuts, len(filled)]):
         at = filled[first:last]
         if any(sum(lengths[i:i + window]) >= surge for i in at):
-            kept += [text for text, _, _ in lines[at[0]:at[-1] + 1]]
+            kept += lines[at[0]:at[-1] + 1]
     return kept
 
 

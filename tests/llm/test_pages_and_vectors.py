@@ -152,3 +152,32 @@ def test_pipeline_stages_keep_the_columns(spark, small_dir):
         docs = stage(spark, docs, small_dir)
         assert docs.columns == columns and docs.count() > 0
     assert corpus_pipeline.run(spark, small_dir).count() > 0
+
+
+LONG = "".join(f"<p>{'long sentence ' * 12}{i}</p>" for i in range(3))
+
+
+@pytest.mark.parametrize("mark", ["right-sidebar", "layout sidebar-left", "job-search", "widget", "page-with-comments comments"])
+def test_a_box_around_the_article_does_not_hide_it(mark):
+    article = f"<article><h1>Headline</h1>{LONG}<div class='ad'>Buy!</div></article>"
+    text = html_text.main_text(f"<body><nav>Home</nav><div class='{mark}'>{article}</div><div class='sidebar'>More</div></body>")
+    assert text.startswith("Headline long") and text.endswith("2") and "Buy" not in text and text.count("long sentence") == 36
+    assert html_text.main_text(f"<body><div class='{mark}'>{LONG}</div><p>Short</p></body>").count("long sentence") == 36
+
+
+def test_marks_on_paragraphs_of_other_subjects():
+    page = f"<article>{LONG}<p class='market-share'>Its share grew.<p id='job-search'>They seek work.<p class='site-search'>Find</article>"
+    assert html_text.main_text(page).endswith("2 Its share grew. They seek work.")
+
+
+def test_comments_and_teasers_in_their_own_article_element():
+    teasers = "".join(f"<article><h2><a href=x>Story {i}</a></h2><p>A few words about story {i}.</article>" for i in range(5))
+    comment = f"<article><p>I read this with {'great ' * 20} pleasure.</article>"
+    page = f"<main><h1>Headline</h1><article>{LONG}<section>{comment}</section></article>{teasers}</main>" \
+           f"<article class=comment>{LONG}</article><section id=comments><article>{LONG}</article></section>"
+    text = html_text.main_text(page)
+    assert text.startswith("Headline long") and text.endswith("2") and text.count("long sentence") == 36
+
+
+def test_pages_without_rows(spark):
+    assert html_text.extract_text(pages(spark, [])).count() == 0
