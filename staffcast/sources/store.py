@@ -2,9 +2,11 @@
 
 Without a transactional table format, the safe Spark idioms are used:
 
-* **version**: a merged or published table is written whole into a new folder;
-  readers take the newest folder that Spark has finished, so a stop in the
-  middle of a write loses nothing and no earlier file is deleted;
+* **version**: a published table is written whole into a new folder; readers
+  take the newest folder that Spark has finished, so a stop in the middle of a
+  write loses nothing and no earlier file is deleted;
+* **merge**: a merged table lies in hash buckets; a merge writes new files for the
+  buckets it touches and then, as a version of its own, a manifest of all buckets;
 * **replace**: dynamic partition overwrite, so a write replaces exactly the
   partitions present in the new data and a rerun never appends twice;
 * **append-new**: rows whose key already exists are skipped, so a rerun adds
@@ -23,6 +25,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from staffcast.operators.curation import latest_version
@@ -59,19 +62,54 @@ def read_table_at(spark: SparkSession, path: str | None, schema=None) -> DataFra
         return None
 
 
-def merge_latest(batch: DataFrame, root: str, key: str, order_col: str) -> DataFrame:
+MANIFEST = "bucket INT, buckets INT, path STRING, rows BIGINT"
+
+
+def merge_latest(batch: DataFrame, root: str, key: str, order_col: str, bucket_rows: int = 2_000_000) -> DataFrame:
     """Upsert ``batch`` into the table under ``root``: per key, the greatest ``order_col`` wins.
 
-    The current version and the batch are read once each and written as a new
-    version. Merging a batch twice, or batches in any order, gives the same
-    table. Returns the merged table.
+    The table lies in buckets by a hash of the key. Only buckets that the batch
+    has keys of are read and written anew; a manifest then names the folder of
+    every bucket, old or new, and is what readers see once it is finished. The
+    table starts with buckets of about ``bucket_rows`` rows and is dealt to more
+    of them when they have doubled.
+
+    Merging a batch twice, or batches in any order, gives the same table; merge
+    one at a time. Returns the merged table.
     """
     spark = batch.sparkSession
-    current = read_table_at(spark, latest_version_path(spark, root), batch.schema)
-    rows = batch if current is None else current.unionByName(batch)
-    path = new_version_path(root)
-    latest_version(rows, key, order_col).write.mode("errorifexists").parquet(path)
-    return spark.read.schema(batch.schema).parquet(path)
+    version = latest_version_path(spark, root)
+    entries = [] if version is None else spark.read.schema(MANIFEST).parquet(version).collect()
+    buckets = entries[0].buckets if entries else 0
+    total = sum(e.rows for e in entries) + batch.count()
+    if total > 2 * bucket_rows * buckets:
+        buckets = max(1, -(-total // bucket_rows))
+        touched = {e.bucket for e in entries}
+    else:
+        touched = {r.bucket for r in batch.select(_bucket(key, buckets)).distinct().collect()}
+    rows = batch
+    if old := [e.path for e in entries if e.bucket in touched]:
+        rows = spark.read.schema(batch.schema).parquet(*old).unionByName(batch)
+    kept = [tuple(e) for e in entries if e.bucket not in touched]
+    if total:
+        files = f"{root.rstrip('/')}/files/{uuid.uuid4().hex}"
+        dealt = rows.withColumn("_bucket", _bucket(key, buckets)).repartition("_bucket")
+        latest_version(dealt, ["_bucket", key], order_col).write.partitionBy("_bucket").parquet(files)
+        counts = spark.read.parquet(files).groupBy("_bucket").count().collect()
+        kept += [(r[0], buckets, f"{files}/_bucket={r[0]}", r[1]) for r in counts]
+    spark.createDataFrame(kept, MANIFEST).coalesce(1).write.parquet(new_version_path(root))
+    return read_merged(spark, root, batch.schema)
+
+
+def _bucket(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int").alias("bucket")
+
+
+def read_merged(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """The table that :func:`merge_latest` keeps under ``root``, as of its last finished merge."""
+    version = latest_version_path(spark, root)
+    paths = [] if version is None else [r.path for r in spark.read.schema(MANIFEST).parquet(version).select("path").collect()]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def register(spark: SparkSession, name: str, path: str, partitioned: bool = False) -> None:

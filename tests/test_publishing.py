@@ -121,6 +121,21 @@ def test_merge_in_parts_equals_latest_versions(spark, small_dir, tmp_path, table
     assert _rows(merge(early, root)) == expected
 
 
+def test_a_small_load_rewrites_only_its_buckets(spark, small_dir, tmp_path):
+    fact, root = curation.curated_headcount(read_table(spark, small_dir, "weekly_headcount")), str(tmp_path / "m")
+    first = set(store.merge_latest(fact, root, "id", "loaded_at", bucket_rows=200).inputFiles())
+    ids = [r.id for r in fact.select("id").limit(2).collect()]
+    load = fact.where(F.col("id").isin(ids)).withColumn("loaded_at", F.expr("loaded_at + interval 1 day"))
+    merged = store.merge_latest(load, root, "id", "loaded_at", bucket_rows=200)
+    changed = set(merged.inputFiles()) - first
+    assert len(first) > 20 and 1 <= len(changed) <= 2
+    assert _rows(merged) == _rows(fact.where(~F.col("id").isin(ids)).unionByName(load))
+    # A table that has outgrown its buckets is dealt to more of them.
+    grown = store.merge_latest(load, root, "id", "loaded_at", bucket_rows=50)
+    assert len(grown.inputFiles()) > 2 * len(first) and _rows(grown) == _rows(merged)
+    assert store.merge_latest(fact.limit(0), str(tmp_path / "none"), "id", "loaded_at").count() == 0
+
+
 def test_restated_date_leaves_one_row(spark, small_dir, tmp_path):
     fact = read_table(spark, small_dir, "weekly_headcount").where("date is not null").limit(1)
     moved = fact.withColumn("date", F.date_add("date", 7)).withColumn("loaded_at", F.expr("loaded_at + interval 1 day"))
