@@ -1,10 +1,11 @@
 """Structured Streaming jobs for headcount loads, uploads and process exports.
 
 Sources are file streams: new files landing in a folder are picked up once
-each (the file source records processed files in its checkpoint). Sinks are
-``foreachBatch`` writes that are idempotent per micro-batch: counts are written
-under the batch id, and ingestion appends only unseen rows, so a batch replayed
-after a crash leaves the same tables.
+each (the file source records processed files in its checkpoint). What a job
+must remember of earlier rows is Spark's keyed streaming state, of which a batch
+reads and writes its own keys only. Sinks are idempotent per micro-batch: totals
+are written under the batch id, and ingestion appends only unseen rows, so a
+batch replayed after a crash leaves the same tables.
 
 Every query runs with a checkpoint location; restarting with the same
 checkpoint and output paths resumes where the last run stopped.
@@ -12,11 +13,10 @@ checkpoint and output paths resumes where the last run stopped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffcast.functions.columns import rate
-from staffcast.operators.curation import latest_version
 from staffcast.operators.uploads import parse_uploads
 from staffcast.plans.publishing import ingest_uploads
 from staffcast.session import tables_root
@@ -24,9 +24,6 @@ from staffcast.sources import store
 from staffcast.sources.tables import schema_of
 
 
-PROCESS_BUCKETS = 64
-
-
 def file_stream(
     spark: SparkSession, folder: str, table: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -47,76 +44,94 @@ def _run(writer, available_now: bool = True):
     return query
 
 
+TOTALS = "segment STRING, date DATE, active BIGINT, terminated BIGINT, n BIGINT"
+
+
+def count_changes(touched: DataFrame) -> DataFrame:
+    """What the newest batch changes in the counts: each id's latest version comes in, the one before goes out.
+
+    Takes ``id`` and ``versions``, all versions of the row with the time of the batch that each arrived in.
+    """
+    # Versions compare by their first field, when they were loaded.
+    now = touched.select(
+        F.array_max("versions").alias("new"),
+        F.expr("array_max(filter(versions, v -> v.arrived < array_max(versions.arrived)))").alias("old"),
+    ).where("old IS NULL OR new.loaded_at > old.loaded_at")
+    signed = F.explode(F.array(F.struct("new.*", F.lit(1).alias("n")), F.struct("old.*", F.lit(-1).alias("n")))).alias("v")
+    rows = now.select(signed).select("v.*").where(F.col("segment").isNotNull() & F.col("date").isNotNull())
+    return rows.groupBy("segment", "date").agg(
+        F.sum(F.col("active") * F.col("n")).alias("active"), F.sum(F.col("terminated") * F.col("n")).alias("terminated"),
+        F.sum("n").alias("n"))
+
+
 def stream_turnover_rates(
     source: DataFrame, out_dir: str, variable: str = "management_level", available_now: bool = True
 ) -> DataFrame:
     """Keep weekly turnover rates current as headcount loads stream in.
 
-    Each micro-batch adds the counts of its rows and withdraws those of the
-    versions they replace, wherever these counted: a restatement may move a row
-    to another week or segment, or out of all. Only the few columns that count
-    are kept of each version. The rates of the groups that changed are then
-    published. Everything is written under the batch id and reads earlier
-    batches only, so a replayed batch leaves the same tables.
+    The versions of each row are kept as streaming state under its id, so a
+    batch looks up its own ids only. Its rows add their counts and withdraw
+    those of the versions they replace, wherever these counted: a restatement
+    may move a row to another week or segment, or out of all. The totals that
+    changed are then published under the batch id; a replayed batch starts from
+    the same state and earlier batches, so it leaves the same tables.
+
+    For state beyond the executors' memory, set Spark's RocksDB state store.
     """
     spark = source.sparkSession
-    versions, changes, published = f"{out_dir}/versions", f"{out_dir}/changes", f"{out_dir}/rates"
-    counted = ["segment", "date", "active", "terminated"]
+    published = f"{out_dir}/rates"
+    rows = source.select(
+        "id", "loaded_at", F.col(variable).cast("string").alias("segment"), "date",
+        F.coalesce(F.col("is_active"), F.lit(0)).cast("bigint").alias("active"),
+        F.coalesce(F.col("is_terminated"), F.lit(0)).cast("bigint").alias("terminated"),
+    )
+    # In a stream the current time is that of the batch, also when it is replayed.
+    version = F.struct("loaded_at", F.current_timestamp().alias("arrived"), "segment", "date", "active", "terminated")
+    versions = rows.dropDuplicates(["id", "loaded_at"]).select("id", version.alias("version")).groupBy("id").agg(
+        F.collect_list("version").alias("versions"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        new = latest_version(batch, "id", "loaded_at").select(
-            "id", "loaded_at", F.col(variable).cast("string").alias("segment"), "date",
-            F.coalesce(F.col("is_active"), F.lit(0)).cast("bigint").alias("active"),
-            F.coalesce(F.col("is_terminated"), F.lit(0)).cast("bigint").alias("terminated"),
-        )
-        new = new.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        before = store.read_table_at(spark, versions, new.schema)
-        if before is None:
-            old, winners = new.limit(0), new
-        else:
-            earlier = before.where(F.col("batch_id") < batch_id).join(new.select("id"), "id", "left_semi")
-            old = latest_version(earlier, "id", "loaded_at").select(*new.columns)
-            replaced = old.select("id", F.col("loaded_at").alias("old_loaded_at"))
-            winners = new.join(replaced, "id", "left").where(
-                F.col("old_loaded_at").isNull() | (F.col("loaded_at") > F.col("old_loaded_at"))
-            ).select(*new.columns)
-        store.replace_partitions(winners, versions, ["batch_id"])
-        winners = spark.read.schema(new.schema).parquet(versions).where(F.col("batch_id") == batch_id)
-        withdrawn = old.join(winners.select("id"), "id", "left_semi")
-        signed = winners.select(*counted, F.lit(1).cast("bigint").alias("n")).unionByName(
-            withdrawn.select("segment", "date", (-F.col("active")).alias("active"),
-                             (-F.col("terminated")).alias("terminated"), F.lit(-1).cast("bigint").alias("n"))
-        ).where(F.col("segment").isNotNull() & F.col("date").isNotNull())
-        delta = _sum_counts(signed).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        store.replace_partitions(delta, changes, ["batch_id"])
-        if not store.path_exists(spark, f"{changes}/batch_id={batch_id}"):
-            return
-        so_far = spark.read.schema(delta.schema).parquet(changes).where(F.col("batch_id") <= batch_id)
-        touched = so_far.where(F.col("batch_id") == batch_id).select("segment", "date")
-        fresh = _sum_counts(so_far.join(touched, ["segment", "date"], "left_semi"))
-        store.replace_partitions(fresh.withColumn("batch_id", F.lit(batch_id).cast("bigint")), published, ["batch_id"])
+        delta = count_changes(batch)
+        before = current_totals(spark, published, TOTALS, batch_id)
+        both = delta.select("*", F.lit(True).alias("new")).unionByName(before.select("*", F.lit(False).alias("new")))
+        totals = both.groupBy("segment", "date").agg(
+            *[F.sum(c).alias(c) for c in ("active", "terminated", "n")], F.max("new").alias("new"))
+        publish_totals(totals, published, batch_id)
 
     _run(
-        source.writeStream.foreachBatch(apply).option("checkpointLocation", f"{out_dir}/_checkpoint"),
+        versions.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", f"{out_dir}/_checkpoint"),
         available_now,
     )
-    return current_rates(spark, published)
+    return current_totals(spark, published, TOTALS).where("n > 0").select("segment", "date", "active", "terminated").withColumn(
+        "turnover_rate", rate(F.col("terminated"), F.col("active"))
+    )
+
 
+# Every so many batches the totals are published whole, so readers never need more batches than that.
+WHOLE_EVERY = 50
 
-def _sum_counts(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("segment", "date").agg(*[F.sum(c).alias(c) for c in ("active", "terminated", "n")])
 
+def publish_totals(totals: DataFrame, path: str, batch_id: int) -> None:
+    """Write the totals marked ``new`` under the batch id, or all of them if it is time."""
+    rows = totals if batch_id % WHOLE_EVERY == 0 else totals.where("new")
+    store.replace_partitions(rows.drop("new").withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, ["batch_id"])
 
-def current_rates(spark: SparkSession, path: str) -> DataFrame:
-    """The rates last published for each segment and week; groups left without rows are gone."""
-    schema = "segment STRING, date DATE, active BIGINT, terminated BIGINT, n BIGINT, batch_id BIGINT"
-    rows = store.read_table_at(spark, path, schema)
+
+def current_totals(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
+    """Each segment's and week's totals as last published, or as they were before a batch."""
+    rows = store.read_table_at(spark, path, f"{schema}, batch_id BIGINT")
     if rows is None:
-        rows = spark.createDataFrame([], schema)
-    last = rows.groupBy("segment", "date").agg(F.max_by(F.struct("active", "terminated", "n"), "batch_id").alias("r"))
-    return last.where(F.col("r.n") > 0).select("segment", "date", "r.active", "r.terminated").withColumn(
-        "turnover_rate", rate(F.col("terminated"), F.col("active"))
-    )
+        return spark.createDataFrame([], schema)
+    if before is None:
+        before = (rows.agg(F.max("batch_id")).first()[0] or 0) + 1
+    first = max(before - 1, 0) // WHOLE_EVERY * WHOLE_EVERY
+    rows = rows.where((F.col("batch_id") >= first) & (F.col("batch_id") < before))
+    values = [c for c in rows.columns if c not in ("segment", "date", "batch_id")]
+    last = rows.groupBy("segment", "date").agg(F.max_by(F.struct(*values), "batch_id").alias("r"))
+    return last.select("segment", "date", "r.*")
+
+
+ON_TIME = "segment STRING, date DATE, active BIGINT, terminated BIGINT, late_rows BIGINT, seen_until TIMESTAMP_NTZ"
 
 
 def stream_turnover_rates_on_time(
@@ -129,73 +144,56 @@ def stream_turnover_rates_on_time(
     """Weekly rates that close each week after an allowed lateness; later rows are only counted.
 
     A row is too late when it was loaded at or after midnight starting day
-    ``date + 7 + lateness_days``. Each micro-batch writes its partial sums
-    under its batch id (replaced on replay), advances the stream clock (the
-    latest load time seen), and publishes the weeks whose deadline passed
-    since the previous clock as closed, reading only their partials. The
-    final table sums the partials.
+    ``date + 7 + lateness_days``. Spark keeps the sums of each segment and week
+    as streaming state, so a batch only touches its own. The stream's clock is
+    the latest load time seen; weeks whose deadline it has passed are closed
+    (see :func:`closed_weeks`). Files may land in any order: a load that lands
+    after a newer one still changes the weeks it belongs to, closed or not.
     """
     spark = source.sparkSession
-    partials = f"{out_dir}/partials"
-    closed = f"{out_dir}/closed_weeks"
-    clock = f"{out_dir}/_clock"
+    published = f"{out_dir}/totals"
+    late = F.col("loaded_at") >= _deadline(lateness_days)
+    sums = source.where(F.col(variable).isNotNull() & F.col("date").isNotNull()).groupBy(
+        F.col(variable).alias("segment"), "date"
+    ).agg(
+        F.sum(F.when(~late, F.col("is_active").cast("bigint")).otherwise(0)).alias("active"),
+        F.sum(F.when(~late, F.coalesce(F.col("is_terminated"), F.lit(0)).cast("bigint")).otherwise(0)).alias("terminated"),
+        F.sum(late.cast("bigint")).alias("late_rows"),
+        F.max("loaded_at").alias("seen_until"),
+    )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col(variable).isNotNull() & F.col("date").isNotNull())
-        deadline = F.date_add("date", 7 + lateness_days).cast("timestamp_ntz")
-        late = F.col("loaded_at") >= deadline
-        part = rows.groupBy(F.col(variable).alias("segment"), "date").agg(
-            F.sum(F.when(~late, F.col("is_active").cast("bigint")).otherwise(0)).alias("active"),
-            F.sum(F.when(~late, F.coalesce(F.col("is_terminated"), F.lit(0)).cast("bigint")).otherwise(0)).alias(
-                "terminated"
-            ),
-            F.sum(late.cast("bigint")).alias("late_rows"),
-            F.max("loaded_at").alias("max_loaded_at"),
-        )
-        store.replace_partitions(part.withColumn("batch_id", F.lit(batch_id)), partials, ["batch_id"])
-        # The stream's clock is the latest load time seen; it is kept per batch
-        # so that a replayed batch finds the same previous value.
-        before = store.read_table_at(spark, clock)
-        prev = None
-        if before is not None:
-            prev = before.where(F.col("batch_id") < batch_id).agg(F.max("now").alias("now")).first()["now"]
-        seen = part.agg(F.max("max_loaded_at").alias("now")).first()["now"]
-        now = max([t for t in (prev, seen) if t is not None], default=None)
-        if now is None:
-            return
-        spark.createDataFrame([(batch_id, now)], "batch_id long, now timestamp_ntz").write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch_id").parquet(clock)
-        # Weeks whose deadline passed between the previous clock and now close in this batch;
-        # only their partial sums are read.
-        deadline = F.date_add("date", 7 + lateness_days).cast("timestamp_ntz")
-        window = deadline <= F.lit(now)
-        if prev is not None:
-            window = window & (deadline > F.lit(prev))
-        upto = spark.read.parquet(partials).where((F.col("batch_id") <= batch_id) & window)
-        store.replace_partitions(
-            _sum_partials(upto).withColumn("closed_in_batch", F.lit(batch_id)), closed, ["closed_in_batch"]
-        )
+        totals = batch.withColumn("new", F.lit(True))
+        if batch_id % WHOLE_EVERY == 0:
+            others = current_totals(spark, published, ON_TIME, batch_id).join(batch.select("segment", "date"), ["segment", "date"], "left_anti")
+            totals = totals.unionByName(others.withColumn("new", F.lit(False)))
+        publish_totals(totals, published, batch_id)
 
     _run(
-        source.writeStream.foreachBatch(apply).option("checkpointLocation", f"{out_dir}/_checkpoint"),
+        sums.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", f"{out_dir}/_checkpoint"),
         available_now,
     )
-    return _sum_partials(spark.read.parquet(partials))
+    return _on_time_rates(current_totals(spark, published, ON_TIME))
 
 
-def _sum_partials(partials: DataFrame) -> DataFrame:
-    t = partials.groupBy("segment", "date").agg(
-        F.sum("active").cast("bigint").alias("active"),
-        F.sum("terminated").cast("bigint").alias("terminated"),
-        F.sum("late_rows").cast("bigint").alias("late_rows"),
-    )
-    return t.select(
+def _deadline(lateness_days: int) -> Column:
+    return F.date_add("date", 7 + lateness_days).cast("timestamp_ntz")
+
+
+def _on_time_rates(totals: DataFrame) -> DataFrame:
+    return totals.select(
         "segment", "date", "active", "terminated",
         rate(F.col("terminated"), F.col("active")).alias("turnover_rate"), "late_rows",
     )
 
 
+def closed_weeks(spark: SparkSession, out_dir: str, lateness_days: int = 28) -> DataFrame:
+    """The rates of all weeks whose deadline the on-time stream's clock has passed."""
+    totals = current_totals(spark, f"{out_dir}/totals", ON_TIME)
+    clock = totals.agg(F.max("seen_until").alias("clock"))
+    return _on_time_rates(totals.join(F.broadcast(clock), _deadline(lateness_days) <= F.col("clock")))
+
+
 def stream_headcount_uploads(source: DataFrame, out_dir: str, available_now: bool = True) -> DataFrame:
     """Ingest upload files as they land: valid lines to the curated table, bad lines to quarantine.
 
@@ -227,23 +225,22 @@ def stream_headcount_uploads(source: DataFrame, out_dir: str, available_now: boo
 def stream_business_processes(source: DataFrame, out_dir: str, available_now: bool = True) -> DataFrame:
     """Keep each business process once in a clean table, however often it is re-exported.
 
-    Each micro-batch is compared with the clean table, which is partitioned by
-    a hash of ``process_id``, so no state grows with the processes seen, and a
-    restart or a replayed batch adds no process twice.
+    The ids seen are Spark's streaming state: a batch looks up its own ids only
+    and appends the processes that are new. A restart or a replayed batch adds
+    no process twice.
+
+    For state beyond the executors' memory, set Spark's RocksDB state store.
     """
     spark = source.sparkSession
     clean = f"{out_dir}/clean"
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        bucket = F.pmod(F.xxhash64("process_id"), F.lit(PROCESS_BUCKETS)).cast("int")
-        store.append_new(batch.dropDuplicates(["process_id"]).withColumn("bucket", bucket), clean, "process_id", "bucket")
-
+    new = source.dropDuplicates(["process_id"])
     _run(
-        source.writeStream.foreachBatch(apply).option("checkpointLocation", f"{out_dir}/_checkpoint"), available_now
+        new.writeStream.format("parquet").option("path", clean).option("checkpointLocation", f"{out_dir}/_checkpoint"),
+        available_now,
     )
     schema = schema_of("business_processes")
     out = store.read_table_at(spark, clean, schema)
-    return spark.createDataFrame([], schema) if out is None else out.select(*schema.names)
+    return spark.createDataFrame([], schema) if out is None else out
 
 
 # --------------------------------------------------------------------------

@@ -79,19 +79,22 @@ def test_stream_processes_restart_adds_nothing(spark, small_dir, tmp_path):
     assert got.count() == procs.select("process_id").distinct().count()
 
 
-def test_on_time_weeks_close_once(spark, small_dir, tmp_path):
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_closed_weeks_are_final_for_any_order_of_files(spark, small_dir, tmp_path, monkeypatch, newest_first):
+    monkeypatch.setattr(streams, "WHOLE_EVERY", 3)
     fact = read_table(spark, small_dir, "weekly_headcount")
-    landing = str(tmp_path / "landing")
-    out = str(tmp_path / "out")
-    years = sorted(r.y for r in fact.select(F.year("loaded_at").alias("y")).distinct().collect())
-    for y in years:
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    years = sorted((r.y for r in fact.select(F.year("loaded_at").alias("y")).distinct().collect()), reverse=newest_first)
+    for i, y in enumerate(years):
         _land(fact.where(F.year("loaded_at") == y), landing, f"load_{y}")
+        if i in (0, 2):
+            streams.stream_turnover_rates_on_time(streams.file_stream(spark, landing + "/*", "weekly_headcount"), out)
     src = streams.file_stream(spark, landing + "/*", "weekly_headcount", max_files_per_trigger=1)
     final = streams.stream_turnover_rates_on_time(src, out)
-    closed = spark.read.parquet(out + "/closed_weeks")
-    # Every closed week is closed once, and a closed week's figures are final.
-    assert closed.groupBy("segment", "date").count().where("count > 1").count() == 0
-    joined = closed.join(final, ["segment", "date"]).where(
-        (closed.active != final.active) | (closed.terminated != final.terminated)
-    )
-    assert joined.count() == 0
+    whole = streams.stream_turnover_rates_on_time(
+        streams.file_stream(spark, landing + "/*", "weekly_headcount"), str(tmp_path / "whole"))
+    assert sorted(map(repr, final.collect())) == sorted(map(repr, whole.collect()))
+    clock = fact.where("date is not null and management_level is not null").agg(F.max("loaded_at")).first()[0]
+    passed = final.where(F.date_add("date", 35).cast("timestamp_ntz") <= F.lit(clock))
+    closed = streams.closed_weeks(spark, out).collect()
+    assert len(closed) > 100 and sorted(map(repr, closed)) == sorted(map(repr, passed.collect()))
