@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from staffcast.llm import lsh_forest, mixture, packing, spotsigs, token_counts, toxicity
-from staffcast.llm.components import components
+from staffcast.llm.components import _nearest, components
 from staffcast.llm.tokens import PieceCache, tokenizer_file
 from staffcast.llm.words import shingles, word_hashes
 
@@ -174,6 +174,15 @@ def test_components_equal_union_by_hand(spark):
     assert len(got) == len({r.node for r in got})
 
 
+def test_neighbours_of_a_hub_stay_in_their_tasks(spark):
+    edges = spark.range(1, 40_000).selectExpr("id AS a", "IF(id % 4 = 0, id - 1, 0L) AS b")
+    got = components(edges).groupBy("component").count().collect()
+    assert [tuple(r) for r in got] == [(0, 40_000)]
+    pairs = edges.selectExpr("b AS node", "a AS other")
+    sizes = _nearest(pairs, 100).where("node = 0").groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) > 1 and sum(r["count"] for r in sizes) == 30_000
+
+
 def test_fingerprints():
     a, b, c = invented(6, 3, 200)
     own = spotsigs.signatures(a)
