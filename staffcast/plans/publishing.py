@@ -22,6 +22,7 @@ from staffcast.session import scratch_path, tables_root
 from staffcast.sources import store
 from staffcast.sources.tables import (
     REPORTING_COLUMNS,
+    REQUIRED_FACT_COLUMNS,
     SCHEMAS,
     read_table,
     require_columns,
@@ -41,16 +42,20 @@ RATE_SCHEMA = "segment STRING, date DATE, active BIGINT, terminated BIGINT, turn
 # Loading the fact from a database table
 
 
-def load_weekly_headcount(spark: SparkSession, table: str) -> DataFrame:
+def load_weekly_headcount(spark: SparkSession, table: str, column_map: dict[str, str] | None = None) -> DataFrame:
     """Read the headcount fact from a catalog table with its declared schema.
 
-    Fails when a required column is missing; the sixteen reporting columns
-    are cast to their declared types and returned unchanged otherwise.
+    ``column_map`` gives the table's name of each column where it differs from
+    ours, such as :data:`~staffcast.sources.tables.EXTRACT_COLUMNS` for the
+    warehouse's own table. Fails when a required column is missing; others that
+    the table lacks are null. The sixteen reporting columns are cast to their
+    declared types and returned unchanged otherwise.
     """
     df = spark.table(table)
-    require_columns(df)
+    names = {c: (column_map or {}).get(c, c) for c in REPORTING_COLUMNS}
+    require_columns(df, [names[c] for c in REQUIRED_FACT_COLUMNS])
     fields = {f.name: f.dataType for f in schema_of("weekly_headcount").fields}
-    return df.select(*[F.col(c).cast(fields[c]).alias(c) for c in REPORTING_COLUMNS])
+    return df.select(*[(F.col(f"`{n}`") if n in df.columns else F.lit(None)).cast(fields[c]).alias(c) for c, n in names.items()])
 
 
 def register_source_table(spark: SparkSession, base_dir: str, name: str) -> str:

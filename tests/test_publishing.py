@@ -12,7 +12,7 @@ from staffcast.operators import curation, processes as proc, rates, roster, uplo
 from staffcast.functions.columns import parse_date_text
 from staffcast.plans import publishing as pub
 from staffcast.sources import store
-from staffcast.sources.tables import read_table
+from staffcast.sources.tables import EXTRACT_COLUMNS, REPORTING_COLUMNS, read_table
 
 from conftest import assert_same_rows
 
@@ -34,6 +34,16 @@ def test_job_matches_equivalent_sql(spark, sf_dir, duck, job, sql):
     assert_same_rows(job(spark, sf_dir), duck.sql(sql).df())
 
 
+def test_table_with_other_column_names(spark, small_dir, tmp_path):
+    fact = read_table(spark, small_dir, "weekly_headcount").select(*REPORTING_COLUMNS)
+    renamed = fact.select(*[F.col(c).alias(EXTRACT_COLUMNS[c]) for c in fact.columns if c != "tenure"])
+    renamed.write.option("path", str(tmp_path / "warehouse")).saveAsTable("warehouse_headcount")
+    got = pub.load_weekly_headcount(spark, "warehouse_headcount", EXTRACT_COLUMNS)
+    assert _rows(got) == _rows(fact.withColumn("tenure", F.lit(None).cast("int")))
+    with pytest.raises(ValueError, match="required columns: IsGone"):
+        pub.load_weekly_headcount(spark, "warehouse_headcount", EXTRACT_COLUMNS | {"is_active": "IsGone"})
+
+
 def test_publish_rerun_replaces_only_its_column(spark, small_dir, tmp_path):
     fact = read_table(spark, small_dir, "weekly_headcount")
     root, name = str(tmp_path / "rates"), "published_rates_test"
