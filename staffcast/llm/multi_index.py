@@ -2,8 +2,8 @@
 
 Each unit vector is cut into halves with a codebook of their own; the pairs of
 nearest codewords form the cells of a grid. A vector lies in one cell and visits
-further cells in order of their distance, until the cells left out can hardly
-hold a neighbour. Within a cell every visitor is compared exactly; large cells are
+further cells in order of their distance, as far as a target recall needs; that
+is measured on the neighbours of some vectors in the whole table. Within a cell every visitor is compared exactly; large cells are
 cut into blocks of members, past which the cell's vectors stream.
 """
 
@@ -70,17 +70,71 @@ def visits(left: np.ndarray, right: np.ndarray, reach: float) -> tuple[np.ndarra
     return i[a[order]], j[b[order]]
 
 
+ASKED = 200  # vectors whose neighbours are measured
+STEPS = 64  # steps in which the reach is measured
+
+
+def reach_for(vectors: DataFrame, asked: np.ndarray, labels: np.ndarray, books: tuple[np.ndarray, np.ndarray],
+              threshold: float, recall: float) -> tuple[float, float]:
+    """How far vectors must visit cells for a target recall, and the recall measured there.
+
+    All neighbours of the ``asked`` vectors are found in the whole table, and
+    for each the squared distance at which one of the two visits the other's
+    cell. Every asked vector counts the same, however many neighbours it has.
+
+    Two neighbours lie on either side of the borders between their cells, one
+    border for each half, so the squared distances at which either visits the
+    other add up to no more than their own, 2 (1 - threshold); half of it always
+    suffices. That is taken where a recall of 1 is asked for, or where too few
+    vectors have neighbours.
+    """
+    limit, half = 1 - threshold, books[0].shape[1]
+    own = margins(asked[:, :half], books[0]), margins(asked[:, half:], books[1])
+    cell = distances(asked[:, :half], books[0]).argmin(axis=1), distances(asked[:, half:], books[1]).argmin(axis=1)
+    if recall >= 1:
+        return limit, 1.0
+
+    def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros((len(asked), STEPS), np.int64)
+        for frame in frames:
+            frame = frame[frame["vector"].str.len() == asked.shape[1]]
+            for start in range(0, len(frame), 2000):
+                part = frame.iloc[start:start + 2000]
+                points = unit(np.stack(part["vector"]))
+                cosine = asked @ points.T
+                near = (cosine >= threshold) & (cosine < 1 - 1e-12) & (labels[:, None] == part["label"].to_numpy()[None, :])
+                kept = np.flatnonzero(near.any(axis=0))
+                a, b = np.nonzero(near[:, kept])
+                points = points[kept]
+                theirs = margins(points[:, :half], books[0]), margins(points[:, half:], books[1])
+                at = distances(points[:, :half], books[0]).argmin(axis=1), distances(points[:, half:], books[1]).argmin(axis=1)
+                needed = np.minimum(theirs[0][b, cell[0][a]] + theirs[1][b, cell[1][a]], own[0][a, at[0][b]] + own[1][a, at[1][b]])
+                np.add.at(counts, (a, np.minimum(np.ceil(needed / limit * (STEPS - 1)), STEPS - 1).astype(int)), 1)
+        a, step = np.nonzero(counts)
+        yield pd.DataFrame({"asked": a, "step": step, "links": counts[a, step]})
+
+    found = vectors.select("label", "vector").mapInPandas(measure, "asked int, step int, links long").groupBy("asked", "step").agg(
+        F.sum("links").alias("links")).toPandas()
+    share = np.zeros((len(asked), STEPS))
+    share[found["asked"], found["step"]] = found["links"]
+    share = share[share.any(axis=1)]
+    if len(share) < 20:
+        return limit, 1.0
+    reached = (share / share.sum(axis=1, keepdims=True)).mean(axis=0).cumsum()
+    step = int(np.argmax(reached >= min(recall, reached[-1])))
+    return limit * step / (STEPS - 1), float(reached[step])
+
+
 def near_vectors(vectors: DataFrame, threshold: float = 0.98, id_col: str = "vec_id", vector_col: str = "embedding",
-                 label_col: str = "label", sigmas: float = 4.0, sample_rows: int = 20_000, cell_rows: int = 500,
+                 label_col: str = "label", recall: float = 0.999, sample_rows: int = 20_000, cell_rows: int = 500,
                  block_rows: int = 1000) -> DataFrame:
     """Link vectors of equal label whose cosine is at least ``threshold``, and group what is linked.
 
     Equal vectors are compared once. The codebooks are fitted on at most
     ``sample_rows`` vectors and grow with the table, so cells hold about
-    ``cell_rows``. The difference of two neighbours points anywhere, so only a
-    small part of it crosses a given cell border; cells further off than
-    ``sigmas`` times that part are not visited. Only vectors of at least
-    ``threshold`` are ever linked.
+    ``cell_rows``. Cells are visited as far as finds the share ``recall`` of
+    links (see :func:`reach_for`); 1 finds every link. Only vectors of at
+    least ``threshold`` are ever linked.
 
     Returns one row per vector: ``vec_id``, ``n_links`` (other vectors linked
     directly), ``component_id`` (smallest id reachable) and ``kept`` (the row
@@ -95,7 +149,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98, id_col: str = "vec
     keyed = rows.select("vec_id", F.when(usable, F.struct("label", "vector")).alias("key"))
     single = stored(keyed.where("key is not null").groupBy("key").agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies"))
                     .select("rep", "copies", "key.label", "key.vector"), "vectors")
-    found = _links(single, threshold, sigmas, sample_rows, cell_rows, block_rows)
+    found = _links(single, threshold, recall, sample_rows, cell_rows, block_rows)
     classes = single.select(F.struct("label", "vector").alias("key"), "rep", "copies")
     if found is not None:
         links = found.where("other is null").groupBy("rep").agg(F.sum("links").alias("links"))
@@ -111,18 +165,19 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98, id_col: str = "vec
     return joined.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
-def _links(single: DataFrame, threshold: float, sigmas: float, sample_rows: int, cell_rows: int, block_rows: int) -> DataFrame | None:
+def _links(single: DataFrame, threshold: float, recall: float, sample_rows: int, cell_rows: int, block_rows: int) -> DataFrame | None:
     """Numbers of links (``rep``, ``links``) and edges (``rep``, ``other``) that connect whatever is linked."""
     total = single.count()
-    sample = single.orderBy(F.xxhash64("rep")).limit(sample_rows).select("vector").toPandas()["vector"]
+    sample = single.orderBy(F.xxhash64("rep")).limit(sample_rows).select("label", "vector").toPandas()
+    labels, sample = sample["label"], sample["vector"]
     if total < 2:
         return None
     width = sample.map(len).mode()[0]
-    points = unit(np.array([v for v in sample if len(v) == width]))
+    fits = sample.map(len) == width
+    points = unit(np.stack(sample[fits]))
     half, codes = width // 2 or 1, int(min(1024, max(1, round(sqrt(total / cell_rows)))))
     books = codebook(points[:, :half], codes), codebook(points[:, half:], codes)
-    # Half of it is enough, since either neighbour may visit the other's cell.
-    reach = (1 - threshold) * min(1.0, sigmas ** 2 / width)
+    reach, _ = reach_for(single, points[:ASKED], labels[fits].to_numpy()[:ASKED], books, threshold, recall)
 
     def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

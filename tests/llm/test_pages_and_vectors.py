@@ -44,6 +44,18 @@ def test_near_vectors_equal_brute_force(spark, block_rows):
     assert multi_index.near_vectors(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("recall", [0.99, 1.0])
+def test_recall_on_vectors_that_differ_in_few_directions(spark, recall):
+    rng = np.random.default_rng(5)
+    flat = np.hstack([rng.normal(size=(3000, 4)), np.zeros((3000, 60))]) @ np.linalg.qr(rng.normal(size=(64, 64)))[0]
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(flat)], "vec_id long, embedding array<double>, label int")
+    found = multi_index.near_vectors(table, recall=recall, cell_rows=30).agg({"n_links": "sum"}).first()[0]
+    points = multi_index.unit(flat)
+    links = int((points @ points.T >= 0.98).sum()) - len(flat)
+    assert links > 10_000 and (recall - 0.01) * links <= found <= links
+    assert recall < 1 or found == links
+
+
 def test_large_cells_stream_past_their_members():
     vectors = list(np.random.default_rng(4).normal(size=(40, 8)) * 0.01 + 1)
     rows = [(7, i, 1, i < 4, True, v, [0]) for i, v in enumerate(vectors)] + [(8, 50, 1, False, True, vectors[0], [1])]
