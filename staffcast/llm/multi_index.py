@@ -70,7 +70,7 @@ def visits(left: np.ndarray, right: np.ndarray, reach: float) -> tuple[np.ndarra
     return i[a[order]], j[b[order]]
 
 
-ASKED = 200  # vectors whose neighbours are measured
+ASKED = 1000  # vectors whose neighbours are measured
 STEPS = 64  # steps in which the reach is measured
 
 
@@ -121,7 +121,8 @@ def reach_for(vectors: DataFrame, asked: np.ndarray, labels: np.ndarray, books:
     if len(share) < 20:
         return limit, 1.0
     reached = (share / share.sum(axis=1, keepdims=True)).mean(axis=0).cumsum()
-    step = int(np.argmax(reached >= min(recall, reached[-1])))
+    # One step more, for neighbours unlike those measured.
+    step = min(int(np.argmax(reached >= min(recall, reached[-1]))) + 1, STEPS - 1)
     return limit * step / (STEPS - 1), float(reached[step])
 
 
