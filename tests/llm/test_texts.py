@@ -158,6 +158,29 @@ def test_similar_texts_equal_brute_force(spark, block_rows):
         assert (got[i].n_links, got[i].class_id, got[i].kept) == (len(links[i]), min(reach), i == min(reach)), i
 
 
+def test_shorter_prefixes_join_what_longer_ones_do():
+    rng, met = np.random.default_rng(5), []
+    for _ in range(300):
+        both = rng.integers(0, 2**63, 80, np.uint64)
+        own = [rng.integers(0, 2**63, 10, np.uint64) for _ in range(2)]
+        a, b = (lsh_forest.prefixes(np.append(both, o), 4, 6, 3).reshape(4, 4) for o in own)
+        shared = a == b
+        assert (shared[1:] >= shared[:-1]).all()
+        met.append(shared.any(axis=1))
+    assert np.mean(met, axis=0) == pytest.approx([lsh_forest.chance(4, depth, 0.8) for depth in (6, 5, 4, 3)], abs=0.09)
+
+
+def test_search_ends_once_the_least_alike_pair_is_met_surely(spark, monkeypatch):
+    texts, searched, search = invented(14, 12, 300), [], lsh_forest._links
+    monkeypatch.setattr(lsh_forest, "_links", lambda sets, first, *rest: searched.append(first) or search(sets, first, *rest))
+    close = [f"{t} changed" for t in texts]
+    assert lsh_forest.similar_texts(frame(spark, texts + close)).where("n_links = 1").count() == 24
+    assert searched == [0]
+    distant = [" ".join(t.split()[:int(len(t.split()) * 0.82)]) for t in texts]
+    assert lsh_forest.similar_texts(frame(spark, texts + distant)).where("n_links = 1").count() == 24
+    assert searched == [0, 0, 20, 40]
+
+
 def test_similar_texts_without_rows(spark):
     assert lsh_forest.without_copies(frame(spark, [])).count() == 0
 
