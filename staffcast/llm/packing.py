@@ -8,7 +8,9 @@ so that the squared fill grows until the emptiest sequences are empty.
 from __future__ import annotations
 
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import combinations
 from math import ceil
 
 import numpy as np
@@ -46,21 +48,35 @@ def best_fit(sizes: np.ndarray, capacity: int) -> list[list[int]]:
     return bins
 
 
+def _choices(items: list[int], sizes: list[int]) -> tuple[dict[int, tuple[int, ...]], dict[int, tuple[int, ...]]]:
+    """Single items and pairs of a bin by their size, one for each.
+
+    Items of one size are alike, and a bin has room for few different sizes, so
+    these stay few however many items it holds.
+    """
+    by_size: dict[int, list[int]] = {}
+    for i in items:
+        by_size.setdefault(sizes[i], []).append(i)
+    singles = {size: (same[0],) for size, same in by_size.items()}
+    pairs = {2 * size: (same[0], same[1]) for size, same in by_size.items() if len(same) > 1}
+    pairs |= {a + b: singles[a] + singles[b] for a, b in combinations(by_size, 2)}
+    return singles, pairs
+
+
 def _exchange(low: list[int], other: list[int], sizes: list[int], room: int) -> bool:
-    """Make the best exchange that moves tokens from ``low`` into ``other``; False if there is none."""
+    """Make the best exchange that moves tokens from ``low`` into ``other``; False if there is none.
+
+    One item is given for none, one or two, or two for one.
+    """
     best, give, take = 0, (), ()
-    back = [((), 0), *(((j,), sizes[j]) for j in other)]
-    pairs = [((j, k), sizes[j] + sizes[k]) for n, j in enumerate(other) for k in other[n + 1:]] if len(other) < 12 else []
-    for i in low:
-        for js, size in back + pairs:
-            if best < sizes[i] - size <= room:
-                best, give, take = sizes[i] - size, (i,), js
-    if len(low) < 12:
-        for n, i in enumerate(low):
-            for k in low[n + 1:]:
-                for js, size in back[1:]:
-                    if best < sizes[i] + sizes[k] - size <= room:
-                        best, give, take = sizes[i] + sizes[k] - size, (i, k), js
+    ones, twos = _choices(low, sizes)
+    back_ones, back_twos = _choices(other, sizes)
+    for given, back in ((ones, {0: ()} | back_twos | back_ones), (twos, back_ones)):
+        sums = sorted(back)
+        for size, items in given.items():
+            at = bisect_left(sums, size - room)  # the least to take back that makes it fit
+            if at < len(sums) and size - sums[at] > best:
+                best, give, take = size - sums[at], items, back[sums[at]]
     if not best:
         return False
     low[:] = [i for i in low if i not in give] + list(take)
@@ -68,31 +84,40 @@ def _exchange(low: list[int], other: list[int], sizes: list[int], room: int) ->
     return True
 
 
-def local_search(bins: list[list[int]], sizes: np.ndarray, capacity: int, tries: int = 40) -> list[list[int]]:
-    """Empty the least filled bins by moves and swaps into the other underfull ones.
+def local_search(bins: list[list[int]], sizes: np.ndarray, capacity: int, reach: int = 200) -> list[list[int]]:
+    """Empty bins by moves and swaps between underfull ones.
 
-    Stops when the room left elsewhere can't hold the emptiest bin, or after
-    ``tries`` bins that could not be emptied.
+    Every exchange moves tokens into the fuller bin, which raises the sum of
+    squared fills. The search ends when no exchange is left or the free room
+    adds up to less than a bin. More than ``reach`` underfull bins are searched
+    in parts of that size with like fills, so time grows with their number.
     """
     size = sizes.tolist()
     fill = [sum(size[i] for i in b) for b in bins]
     order = sorted((k for k in range(len(bins)) if fill[k] < capacity), key=fill.__getitem__)
-    free = sum(capacity - fill[k] for k in order)
-    stuck = 0
+    parts = ceil(len(order) / reach)
+    for first in range(parts):
+        underfull, moved = order[first::parts], True
+        while moved and sum(capacity - fill[k] for k in underfull) >= capacity:
+            moved = _empty_bins(underfull, bins, fill, size, capacity)
+            underfull = sorted((k for k in underfull if 0 < fill[k] < capacity), key=fill.__getitem__)
+    return [b for b in bins if b]
+
+
+def _empty_bins(order: list[int], bins: list[list[int]], fill: list[int], size: list[int], capacity: int) -> bool:
+    """Move what is possible out of each bin, the emptiest first, into the fuller ones; False if nothing moved."""
+    any_moved = False
     for at, low in enumerate(order):
-        if stuck >= tries or free - (capacity - fill[low]) < fill[low]:
-            break
         moved = True
         while bins[low] and moved:
             moved = False
             for k in reversed(order[at + 1:]):
-                room = capacity - fill[k]
-                if room and bins[low] and _exchange(bins[low], bins[k], size, room):
-                    fill[k], fill[low] = sum(size[i] for i in bins[k]), sum(size[i] for i in bins[low])
-                    moved = True
-        free -= capacity - fill[low]
-        stuck += bool(bins[low])
-    return [b for b in bins if b]
+                if fill[low] <= fill[k] < capacity and bins[low] and _exchange(bins[low], bins[k], size, capacity - fill[k]):
+                    total = fill[k] + fill[low]
+                    fill[k] = sum(size[i] for i in bins[k])
+                    fill[low] = total - fill[k]
+                    moved = any_moved = True
+    return any_moved
 
 
 def pieces(docs: DataFrame, capacity: int, end_id: int, path: str, id_col: str, text_col: str) -> DataFrame:

@@ -86,6 +86,18 @@ def test_local_search_empties_bins():
     assert all(sizes[b].sum() <= 10 for b in done)
 
 
+def test_local_search_needs_fewer_bins_than_best_fit():
+    # Made-up lengths, three of which fill a bin exactly; and short ones, of which a bin holds many.
+    rng = np.random.default_rng(3)
+    first, second = rng.integers(260, 420, 400), rng.integers(260, 330, 400)
+    thirds, short = np.concatenate([first, second, 1024 - first - second]), rng.choice([67, 71, 73, 190], 3000)
+    for sizes, most in ((thirds, 430), (short, 296)):
+        start = packing.best_fit(sizes, 1024)
+        done = packing.local_search([list(b) for b in start], sizes, 1024)
+        assert len(done) <= most < len(start)
+        assert sorted(i for b in done for i in b) == list(range(len(sizes))) and all(sizes[b].sum() <= 1024 for b in done)
+
+
 def test_highest_quotients(spark):
     rng = random.Random(5)
     groups = {g: [rng.choice([0, 3, 50, 1000]) * rng.random() for _ in range(rng.randint(1, 9))] for g in range(12)}
