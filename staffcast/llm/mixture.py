@@ -134,7 +134,7 @@ def mixed_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
     words = F.split("text", r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")  # each word with the space after it
     lead = F.when(F.col("text").rlike(r"^[\x20\x09-\x0D]"), 1).otherwise(0)
     part = F.slice(words, F.col("_range.start").cast("int") + lead + 1, (F.col("_range.stop") - F.col("_range.start")).cast("int"))
-    text = F.when(whole, F.col("text")).otherwise(F.rtrim(F.array_join(part, "")))
+    text = F.when(whole, F.col("text")).otherwise(F.rtrim(F.array_join(part, ""), F.lit(" \t\n\x0b\x0c\r")))
     out = rows.withColumn("text", text)
     return out.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 

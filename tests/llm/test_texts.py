@@ -265,3 +265,27 @@ def test_toxicity_of_held_out_texts_and_neutral_mentions(spark):
     assert toxicity.score_documents(frame(spark, ODD), model).where("score between 0 and 1").count() == len(ODD)
     none = toxicity.train(docs, labels.where("toxic = 0"))
     assert toxicity.score_documents(docs, none).agg(F.max("predicted")).first()[0] == 0
+
+
+def test_toxicity_fit_is_the_least_loss_over_swapped_texts():
+    rng = np.random.default_rng(1)
+    table = (rng.random((80, 6)) < 0.4).astype(float)
+    labels, terms = (rng.random(80) < 0.2 + 0.6 * table[:, 0]).astype(float), [0, 1, 2]
+
+    def loss(weights, bias):
+        score = table @ weights + bias
+        total = np.log1p(np.exp(score)).sum() - labels @ score + 0.1 * weights @ weights
+        for text, own in zip(table, score):
+            for i in terms:
+                for k in terms:
+                    if text[i] and i != k:
+                        swapped = text.copy()
+                        swapped[i] -= 1
+                        swapped[k] += 1
+                        total += 3.0 * (swapped @ weights + bias - own) ** 2 / (len(terms) - 1)
+        return total
+
+    weights, bias = toxicity.fit(table, labels, np.array(terms), 3.0)
+    least = loss(weights, bias)
+    for _ in range(50):
+        assert loss(weights + rng.normal(0, 0.05, 6), bias + rng.normal(0, 0.05)) > least
