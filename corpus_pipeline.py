@@ -17,22 +17,34 @@ from staffcast.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that a classifier, fitted on the folder's labels, doesn't find toxic."""
+    """Documents that a classifier, fitted on the folder's labels, doesn't find toxic.
+
+    Null texts count as empty; repeated rows are judged alike.
+    """
     return docs.where(toxicity("text", train(docs, read_table(spark, sf_dir, "labels"))) < 0.5)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each class of near copies."""
+    """One document of each class of near copies.
+
+    Null, empty and wordless texts are no copies of each other and all stay.
+    """
     return without_copies(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often, or in such parts, as the sources' target weights ask for."""
+    """Documents as often, or in such parts, as the sources' target weights ask for.
+
+    Documents without words add nothing to a mix of words and go.
+    """
     return mixed_documents(docs, mix_sources(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token pieces of all documents with their places in the training sequences."""
+    """Token pieces of all documents with their places in the training sequences.
+
+    Empty texts still take their end token; repeated rows are packed as often as they occur.
+    """
     return pack_documents(docs)
 
 
