@@ -65,14 +65,17 @@ def read_table_at(spark: SparkSession, path: str | None, schema=None) -> DataFra
 MANIFEST = "bucket INT, buckets INT, path STRING, rows BIGINT"
 
 
-def merge_latest(batch: DataFrame, root: str, key: str, order_col: str, bucket_rows: int = 2_000_000) -> DataFrame:
+def merge_latest(
+    batch: DataFrame, root: str, key: str, order_col: str, bucket_rows: int = 2_000_000, task_rows: int = 500_000
+) -> DataFrame:
     """Upsert ``batch`` into the table under ``root``: per key, the greatest ``order_col`` wins.
 
     The table lies in buckets by a hash of the key. Only buckets that the batch
     has keys of are read and written anew; a manifest then names the folder of
     every bucket, old or new, and is what readers see once it is finished. The
     table starts with buckets of about ``bucket_rows`` rows and is dealt to more
-    of them when they have doubled.
+    of them when they have doubled. Several tasks write a bucket, each about
+    ``task_rows`` rows, few enough to sort in memory.
 
     Merging a batch twice, or batches in any order, gives the same table; merge
     one at a time. Returns the merged table.
@@ -93,8 +96,13 @@ def merge_latest(batch: DataFrame, root: str, key: str, order_col: str, bucket_r
     kept = [tuple(e) for e in entries if e.bucket not in touched]
     if total:
         files = f"{root.rstrip('/')}/files/{uuid.uuid4().hex}"
-        dealt = rows.withColumn("_bucket", _bucket(key, buckets)).repartition("_bucket")
-        latest_version(dealt, ["_bucket", key], order_col).write.partitionBy("_bucket").parquet(files)
+        parts = -(-total // (buckets * task_rows))
+        # The part comes from another hash than the bucket, so that it splits each bucket evenly.
+        task = (F.col("_bucket") * parts + F.pmod(F.hash(key), F.lit(parts))).cast("int")
+        dealt = rows.withColumn("_bucket", _bucket(key, buckets)).withColumn("_task", task)
+        dealt = dealt.repartitionById(buckets * parts, "_task")
+        latest = latest_version(dealt, ["_bucket", "_task", key], order_col).drop("_task")
+        latest.write.partitionBy("_bucket").parquet(files)
         counts = spark.read.parquet(files).groupBy("_bucket").count().collect()
         kept += [(r[0], buckets, f"{files}/_bucket={r[0]}", r[1]) for r in counts]
     spark.createDataFrame(kept, MANIFEST).coalesce(1).write.parquet(new_version_path(root))

@@ -131,6 +131,14 @@ def test_merge_in_parts_equals_latest_versions(spark, small_dir, tmp_path, table
     assert _rows(merge(early, root)) == expected
 
 
+def test_tasks_of_a_merge_get_few_rows(spark, tmp_path):
+    rows = spark.range(20000).selectExpr("id", "id % 7 AS loaded_at").union(spark.range(500).selectExpr("id", "9L"))
+    merged = store.merge_latest(rows, str(tmp_path / "m"), "id", "loaded_at", bucket_rows=4000, task_rows=1000)
+    assert merged.count() == 20000 and merged.where("loaded_at = 9").count() == 500
+    written = merged.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
+    assert written < 1300  # each task writes one file
+
+
 def test_a_small_load_rewrites_only_its_buckets(spark, small_dir, tmp_path):
     fact, root = curation.curated_headcount(read_table(spark, small_dir, "weekly_headcount")), str(tmp_path / "m")
     first = set(store.merge_latest(fact, root, "id", "loaded_at", bucket_rows=200).inputFiles())
