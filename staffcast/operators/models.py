@@ -92,6 +92,13 @@ def _fit_to_row(segment, fit: arima.ArimaFit) -> dict:
     }
 
 
+def _few_series(pdf: pd.DataFrame, most: int = 16):
+    """Slices of a batch with as many series as are fitted together; those of like length meet."""
+    pdf = pdf.iloc[np.argsort(pdf["z"].map(len).to_numpy(), kind="stable")]
+    for start in range(0, len(pdf), most):
+        yield pdf.iloc[start : start + most]
+
+
 def fit_models(
     history: DataFrame,
     orders: Sequence[tuple[int, int, int]] = DEFAULT_ORDERS,
@@ -100,7 +107,8 @@ def fit_models(
 
     The search runs as rows of segment and slice of the orders, with more slices
     the fewer segments there are for all tasks; each order is fitted from starts
-    of its own, so its slice doesn't matter.
+    of its own, so its slice doesn't matter. A task fits several series together,
+    which takes far less time than one after the other.
     Then a segment's orders meet, and those that fit worse than a smaller one
     nested in them start again from it. Smaller orders are therefore fitted
     with each order, so a lone one gets the same fit as in a search.
@@ -122,28 +130,32 @@ def fit_models(
     segments, slots = max(arrays.count(), 1), task_slots(spark)
     count = min(-(-2 * slots // segments), len(heavy))
     slices = [heavy[i::count] for i in range(count)]
-    partitions = int(min(segments * max(count, 1), slots * 16))
+    # Several tasks for each slot even out their times, yet leave each enough series to fit together.
+    partitions = int(min(segments * max(count, 1), slots * 8))
     field_names = [f.name for f in MODEL_FIELDS]
 
     def search(batches):
         for pdf in batches:
             rows = []
-            for seg, z, part in zip(pdf["segment"], pdf["z"], pdf["part"]):
+            for part, of_part in pdf.groupby("part"):
                 at = slices[part]
-                for i, found in zip(at, arima.fit_starts(z, [every[i] for i in at])):
-                    if found is not None:
-                        rows.append((seg, i, found[0], found[1]))
+                for some in _few_series(of_part):
+                    found = arima.fit_starts(list(some["z"]), [every[i] for i in at])
+                    for seg, own in zip(some["segment"], found):
+                        rows += [(seg, i, *best) for i, best in zip(at, own) if best is not None]
             yield pd.DataFrame(rows, columns=["segment", "at", "u", "f"])
 
     def finish(batches):
         for pdf in batches:
             rows = []
-            for seg, z, starts in zip(pdf["segment"], pdf["z"], pdf["starts"]):
-                found = [None] * len(every)
-                for s in starts if starts is not None else []:
-                    found[s["at"]] = np.asarray(s["u"], dtype=float), s["f"]
-                fits = dict(zip(every, arima.finish_orders(z, every, found)))
-                rows += [_fit_to_row(seg, fits[o]) for o in orders]
+            for some in _few_series(pdf):
+                found = [[None] * len(every) for _ in range(len(some))]
+                for own, starts in zip(found, some["starts"]):
+                    for s in starts if starts is not None else []:
+                        own[s["at"]] = np.asarray(s["u"], dtype=float), s["f"]
+                for seg, own in zip(some["segment"], arima.finish_orders(list(some["z"]), every, found)):
+                    fits = dict(zip(every, own))
+                    rows += [_fit_to_row(seg, fits[o]) for o in orders]
             yield pd.DataFrame(rows, columns=field_names)
 
     if count:
@@ -154,7 +166,7 @@ def fit_models(
         series = arrays.join(starts.checkpoint(eager=True), "segment", "left")
     else:
         series = arrays.withColumn("starts", F.lit(None).cast("array<struct<at:int,u:array<double>,f:double>>"))
-    return series.repartitionByRange(int(min(segments, slots * 16)), "segment").mapInPandas(finish, schema=MODEL_SCHEMA)
+    return series.repartitionByRange(int(min(segments, slots * 8)), "segment").mapInPandas(finish, schema=MODEL_SCHEMA)
 
 
 def rank_models(models: DataFrame) -> DataFrame:
@@ -168,7 +180,7 @@ def rank_models(models: DataFrame) -> DataFrame:
 
 
 # Part of a stored leaderboard's name; to be raised when fits change, so that none of the old ones is used.
-FIT_METHOD = 2
+FIT_METHOD = 3
 
 
 def series_fingerprint(history: DataFrame) -> tuple[int, int, int]:

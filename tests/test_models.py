@@ -216,3 +216,30 @@ def test_lone_fit_equals_the_search(spark):
     search = {(r.p, r.q): r.loglik for r in M.fit_models(history, [(p, 1, q) for p in range(4) for q in range(3)]).collect()}
     lone = M.fit_models(history, [(3, 1, 2)]).collect()
     assert [(r.p, r.q) for r in lone] == [(3, 2)] and lone[0].loglik == pytest.approx(search[3, 2], abs=0.01)
+
+
+def test_search_likelihood_is_exact_for_series_of_any_length():
+    rng = np.random.default_rng(3)
+    xs = [rng.normal(size=n) + 0.5 for n in (12, 40, 25)]
+    ps, qs = np.array([(p, q) for p in range(5) for q in range(5)] * len(xs)).T
+    who = np.repeat(np.arange(len(xs)), 25)
+    u = rng.normal(size=(ps.size, 8)) * np.hstack([np.arange(4) < ps[:, None], np.arange(4) < qs[:, None]])
+    ar, ma = arima.unpack(u, ps, qs, 4, 4)
+    found = arima._objective(u, ps, qs, 4, 4, xs, who)
+    for i, k in enumerate(who):
+        exact = arima.kalman(ar[i : i + 1].astype(np.longdouble), ma[i : i + 1].astype(np.longdouble), xs[k])["loglik"][0]
+        assert -found[i] * xs[k].size == pytest.approx(float(exact), rel=1e-8)
+
+
+def test_series_fitted_together_share_passes_and_keep_their_fits(monkeypatch):
+    many = [np.diff(_simulate(0.5, 0.3, n=50 + 10 * k, seed=k)) for k in range(6)] + [np.array([0.1, 0.3, 0.2])]
+    orders = [(p, 1, q) for p in range(3) for q in range(2)]
+    passes, quick = [], arima.quick_loglik
+    monkeypatch.setattr(arima, "quick_loglik", lambda *args: passes.append(1) or quick(*args))
+    alone = [arima.fit_orders(z, orders) for z in many]
+    one_by_one = len(passes)
+    together = arima.finish_orders(many, orders, arima.fit_starts(many, orders))
+    assert len(passes) - one_by_one < one_by_one / 2
+    for a, b in zip(alone, together):
+        assert [f.status for f in a] == [f.status for f in b]
+        assert [f.loglik for f in a if f.status == "ok"] == pytest.approx([f.loglik for f in b if f.status == "ok"], abs=1e-3)
